@@ -145,3 +145,35 @@ def top_k_share(df: DataFrame, key: str, amount_col: str, k: int = 30) -> DataFr
 def head_rows(df: DataFrame, order_col: str, n: int = 5) -> DataFrame:
     """The first n rows by ``order_col`` ascending, all columns unchanged."""
     return df.orderBy(F.col(order_col).asc_nulls_last()).limit(n)
+
+
+# Relative standard deviation of the HyperLogLog++ sketch used for estimates;
+# 1% keeps a 10% error bound ten deviations away.
+DISTINCT_RSD = 0.01
+# Estimates at or below this are replaced by an exact count, which is cheap
+# there because partial aggregation leaves at most this many values per task.
+EXACT_BELOW = 1_000
+
+
+def approx_distinct_per_column(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Estimated distinct non-null values per column: (column, n_distinct).
+
+    One HyperLogLog++ pass estimates every column; columns whose estimate is
+    small get an exact recount in a second pass, so small counts are exact and
+    large ones stay within a few percent."""
+    spark = df.sparkSession
+    cols = list(cols or df.columns)
+    est = df.agg(*[F.approx_count_distinct(F.col(c), DISTINCT_RSD).alias(c) for c in cols]).first()
+    small = [c for c in cols if est[c] <= EXACT_BELOW]
+    exact = {}
+    if small:
+        row = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first()
+        exact = {c: row[c] for c in small}
+    rows = [(c, int(exact.get(c, est[c]))) for c in cols]
+    return spark.createDataFrame(rows, "column string, n_distinct bigint")
+
+
+def approx_count_distinct(df: DataFrame, col: str) -> DataFrame:
+    """Estimated distinct non-null values of ``col`` as one row ``n``; exact
+    when the estimate is small."""
+    return approx_distinct_per_column(df, [col]).select("n_distinct").withColumnRenamed("n_distinct", "n")
