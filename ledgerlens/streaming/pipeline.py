@@ -1,0 +1,184 @@
+"""Stream stages over the raw order topic.
+
+Every stage is one Structured Streaming query with its own checkpoint under a
+work folder, run with ``availableNow`` (process what is there, then stop);
+running a stage again on the same work folder resumes where it stopped.
+
+- ``run_clean_stage``: decode and clean each message; cleaned records and
+  quarantined (malformed) messages go to per-batch folders, and cleaned
+  records are published as JSON messages to a topic.
+- ``run_score_stage``: clean, score with a fixed model, write scored records
+  through Spark's exactly-once file sink.
+- ``run_metrics_stage``: clean, score and keep running error totals in
+  Spark's state store; one metrics row per micro-batch, optionally published.
+- ``run_history_stage``: the running MSE and MAE after every scored record,
+  in (partition, offset) order within each micro-batch, carried across
+  batches and restarts through a small per-batch state table.
+
+Per-batch folders (``batch_id=<id>``) are overwritten when a micro-batch is
+retried, so retries leave no duplicates.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml import Transformer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlens.operators.ordering import running_sums
+from ledgerlens.streaming import feed, metrics, scoring
+from ledgerlens.streaming.topics import FolderTopic, KafkaTopic, Topic, read_topic, run_available, topic_writer
+
+SCORED_SCHEMA = "partition int, offset bigint, row_id bigint, sales double, prediction double"
+HISTORY_SCHEMA = "partition int, offset bigint, n bigint, mse double, mae double"
+STATE_SCHEMA = "n bigint, sum_sq decimal(38,10), sum_abs decimal(38,10)"
+
+# Weight of the partition number in the numeric key that orders
+# (partition, offset) for range cutting; offsets stay below it.
+_PARTITION_WEIGHT = float(2 ** 62)
+
+
+@dataclass(frozen=True)
+class StageFolders:
+    """Where a pipeline keeps its checkpoints and tables."""
+
+    root: str
+
+    def checkpoint(self, stage: str) -> str:
+        return f"{self.root}/checkpoints/{stage}"
+
+    def table(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+
+def publish_batch(messages: DataFrame, topic: Topic | None, batch_id: int) -> None:
+    """Publish one micro-batch of keyed messages: a Kafka batch write, or an
+    idempotent per-batch folder write."""
+    if topic is None:
+        return
+    if isinstance(topic, KafkaTopic):
+        messages.select("key", "value").write.format("kafka").options(**topic.options).option("topic", topic.name).save()
+    else:
+        metrics.write_batch(messages, topic.path, batch_id)
+
+
+def run_clean_stage(spark: SparkSession, source: Topic, folders: StageFolders, clean_topic: Topic | None = None) -> None:
+    clean_dir, quarantine_dir = folders.table("clean"), folders.table("quarantine")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        decoded = feed.with_fields(batch).persist()
+        try:
+            cleaned = feed.clean_records(decoded)
+            metrics.write_batch(cleaned, clean_dir, batch_id)
+            metrics.write_batch(feed.malformed_messages(decoded), quarantine_dir, batch_id)
+            publish_batch(feed.clean_messages(cleaned), clean_topic, batch_id)
+        finally:
+            decoded.unpersist()
+
+    writer = read_topic(spark, source).writeStream.foreachBatch(each).option(
+        "checkpointLocation", folders.checkpoint("clean")
+    )
+    run_available(writer)
+
+
+def read_clean(spark: SparkSession, folders: StageFolders) -> DataFrame:
+    return metrics.read_batches(spark, folders.table("clean"), feed.CLEAN_SCHEMA).drop("batch_id")
+
+
+def read_quarantine(spark: SparkSession, folders: StageFolders) -> DataFrame:
+    return metrics.read_batches(spark, folders.table("quarantine"), feed.MALFORMED_SCHEMA).drop("batch_id")
+
+
+def scored_stream(spark: SparkSession, source: Topic, model: Transformer | None = None) -> DataFrame:
+    cleaned, _ = feed.clean_stage(read_topic(spark, source))
+    return scoring.scored_view(scoring.score(cleaned, model))
+
+
+def run_score_stage(
+    spark: SparkSession, source: Topic, folders: StageFolders, model: Transformer | None = None,
+    only_with_target: bool = False,
+) -> None:
+    scored = scored_stream(spark, source, model)
+    if only_with_target:
+        scored = scored.where(F.col("sales").isNotNull())
+    sink = FolderTopic(folders.table("scored"))
+    run_available(topic_writer(scored, sink, folders.checkpoint("score")))
+
+
+def read_scored(spark: SparkSession, folders: StageFolders) -> DataFrame:
+    return spark.read.schema(SCORED_SCHEMA).parquet(folders.table("scored"))
+
+
+def run_metrics_stage(
+    spark: SparkSession, source: Topic, folders: StageFolders, model: Transformer | None = None,
+    metrics_topic: Topic | None = None,
+) -> None:
+    totals = metrics.error_totals(scored_stream(spark, source, model))
+    out_dir = folders.table("metrics")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        row = metrics.with_means(batch)
+        metrics.write_batch(row, out_dir, batch_id)
+        msg = row.select(F.lit("1").alias("key"), metrics.metrics_message(row).alias("value"))
+        publish_batch(msg, metrics_topic, batch_id)
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(each).option(
+        "checkpointLocation", folders.checkpoint("metrics")
+    )
+    run_available(writer)
+
+
+def read_metrics(spark: SparkSession, folders: StageFolders) -> DataFrame:
+    return metrics.read_batches(spark, folders.table("metrics"), metrics.METRICS_SCHEMA)
+
+
+def run_history_stage(spark: SparkSession, source: Topic, folders: StageFolders, model: Transformer | None = None) -> None:
+    scored = scored_stream(spark, source, model).where(F.col("sales").isNotNull())
+    history_dir, state_dir = folders.table("history"), folders.table("history_state")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        prior = metrics.read_batches(spark, state_dir, STATE_SCHEMA).where(F.col("batch_id") < batch_id)
+        carried = metrics.latest(prior, "batch_id", ["n", "sum_sq", "sum_abs"]).first()
+        n0 = carried["n"] or 0
+        sq0 = carried["sum_sq"] or 0
+        ab0 = carried["sum_abs"] or 0
+        rows = batch.persist()
+        try:
+            e = F.col("sales") - F.col("prediction")
+            keyed = rows.withColumn(
+                "_k", F.col("partition").cast("double") * _PARTITION_WEIGHT + F.col("offset").cast("double")
+            )
+            cum = running_sums(
+                keyed, "_k", [F.col("_k").asc(), F.col("partition").asc(), F.col("offset").asc()],
+                {"_sq": (e * e).cast(metrics.SUM_TYPE), "_ab": F.abs(e).cast(metrics.SUM_TYPE)}, count_col="_c",
+            )
+            n = F.lit(n0) + F.col("_c")
+            sq = F.lit(sq0).cast(metrics.SUM_TYPE) + F.col("_sq")
+            ab = F.lit(ab0).cast(metrics.SUM_TYPE) + F.col("_ab")
+            hist = cum.select(
+                "partition", "offset", n.cast("long").alias("n"),
+                (sq.cast("double") / n).alias("mse"), (ab.cast("double") / n).alias("mae"),
+            )
+            metrics.write_batch(hist, history_dir, batch_id)
+            tot = rows.select(e.alias("_e")).agg(
+                F.count(F.lit(1)).alias("n"),
+                F.sum((F.col("_e") * F.col("_e")).cast(metrics.SUM_TYPE)).alias("sq"),
+                F.sum(F.abs("_e").cast(metrics.SUM_TYPE)).alias("ab"),
+            )
+            state = tot.select(
+                (F.lit(n0) + F.col("n")).cast("long").alias("n"),
+                (F.lit(sq0).cast(metrics.SUM_TYPE) + F.coalesce("sq", F.lit(0))).cast(metrics.SUM_TYPE).alias("sum_sq"),
+                (F.lit(ab0).cast(metrics.SUM_TYPE) + F.coalesce("ab", F.lit(0))).cast(metrics.SUM_TYPE).alias("sum_abs"),
+            )
+            metrics.write_batch(state, state_dir, batch_id)
+        finally:
+            rows.unpersist()
+
+    writer = scored.writeStream.foreachBatch(each).option("checkpointLocation", folders.checkpoint("history"))
+    run_available(writer)
+
+
+def read_history(spark: SparkSession, folders: StageFolders) -> DataFrame:
+    return metrics.read_batches(spark, folders.table("history"), HISTORY_SCHEMA).drop("batch_id")
