@@ -182,24 +182,36 @@ def histogram(df: DataFrame, value_col: str, bins: int = 30) -> DataFrame:
     )
 
 
+def describe_long(long: DataFrame, group_col: str, value_col: str, groups: Sequence[str] | None = None,
+                  approximate: bool = False) -> DataFrame:
+    """Per group of a long (group, value) table: count, mean, std (sample,
+    null below two values), min, q25, q50, q75 and max of the non-null
+    values. ``groups`` lists groups to report even without values (all null,
+    count 0), in that order."""
+    vals = long.where(F.col(value_col).isNotNull()).select(group_col, F.col(value_col).cast("double").alias("value"))
+    moments = vals.groupBy(group_col).agg(
+        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+    )
+    qf = approx_quantiles if approximate else exact_quantiles
+    qs = qf(vals, "value", QUARTILES, [group_col]).drop("n")
+    if groups is not None:
+        names = long.sparkSession.createDataFrame([(g, i) for i, g in enumerate(groups)], f"{group_col} string, _i int")
+        out = names.join(moments, group_col, "left").join(qs, group_col, "left")
+    else:
+        out = moments.join(qs, group_col, "left").withColumn("_i", F.lit(0))
+    return out.orderBy("_i").select(
+        F.col(group_col).alias("column"), F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean",
+        F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "q25", "q50", "q75", "max",
+    )
+
+
 def describe(df: DataFrame, cols: Sequence[str], approximate: bool = False) -> DataFrame:
     """One row per column: count, mean, std (sample), min, q25, q50, q75 and
     max of its non-null values, all null when count is 0.
 
     Columns are unpivoted to (column, value) so one distributed pass serves
     every column; quantiles are exact unless ``approximate``."""
-    spark = df.sparkSession
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols]))
-    long = df.select(pairs.alias("p")).select("p.column", "p.value").where(F.col("value").isNotNull())
-    moments = long.groupBy("column").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"),
-    )
-    qf = approx_quantiles if approximate else exact_quantiles
-    qs = qf(long, "value", QUARTILES, ["column"]).drop("n")
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, _i int")
-    out = names.join(moments, "column", "left").join(qs, "column", "left")
-    return out.orderBy("_i").select(
-        "column", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", F.col("q25"), F.col("q50"), F.col("q75"), "max",
-    )
+    long = df.select(pairs.alias("p")).select("p.column", "p.value")
+    return describe_long(long, "column", "value", list(cols), approximate)
