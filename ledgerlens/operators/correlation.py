@@ -49,16 +49,20 @@ def _pair_sums(k: int):
             s += x0.T @ mf  # s[a, b]: sum of a where both present
             p += x0.T @ x0
             q += (x0 * x0).T @ mf
-            for b in range(k):
+            # Extremes of a over rows where b is present: the column extremes
+            # when b has no nulls in this batch, a masked pass otherwise.
+            lo_all = np.where(m, x, np.inf).min(axis=0)
+            hi_all = np.where(m, x, -np.inf).max(axis=0)
+            full = m.all(axis=0)
+            mn[:, full] = np.minimum(mn[:, full], lo_all[:, None])
+            mx[:, full] = np.maximum(mx[:, full], hi_all[:, None])
+            for b in np.flatnonzero(~full):
                 rows = m[:, b]
                 if not rows.any():
                     continue
-                sub = np.where(m[rows], x[rows], np.nan)
-                with np.errstate(all="ignore"):
-                    lo = np.nanmin(np.where(np.isnan(sub), np.inf, sub), axis=0)
-                    hi = np.nanmax(np.where(np.isnan(sub), -np.inf, sub), axis=0)
-                mn[:, b] = np.minimum(mn[:, b], lo)
-                mx[:, b] = np.maximum(mx[:, b], hi)
+                sub_m, sub_x = m[rows], x[rows]
+                mn[:, b] = np.minimum(mn[:, b], np.where(sub_m, sub_x, np.inf).min(axis=0))
+                mx[:, b] = np.maximum(mx[:, b], np.where(sub_m, sub_x, -np.inf).max(axis=0))
         if not seen:
             return
         a_idx, b_idx = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")

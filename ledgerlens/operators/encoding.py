@@ -29,11 +29,11 @@ def levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) ->
         return {}
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in cols]))
     found = df.select(pairs.alias("p")).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
-    total = found.count()
-    if total > max_levels:
-        raise ValueError(f"{total} levels exceed max_levels={max_levels}; encode fewer or coarser columns")
+    rows = found.limit(max_levels + 1).collect()
+    if len(rows) > max_levels:
+        raise ValueError(f"more than max_levels={max_levels} levels; encode fewer or coarser columns")
     out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in found.collect():
+    for r in rows:
         out[r["c"]].append(r["v"])
     # Binary (code point) order, as Spark and DuckDB compare strings.
     return {c: sorted(vs, key=lambda s: s.encode("utf-8")) for c, vs in out.items()}

@@ -110,12 +110,24 @@ def iqr_fences(df: DataFrame, value_col: str, approximate: bool = False) -> Data
     )
 
 
-def iqr_filter(df: DataFrame, value_col: str, fences: DataFrame | None = None) -> DataFrame:
+def fence_values(df: DataFrame, value_col: str, approximate: bool = False) -> tuple[float | None, float | None]:
+    """The table-wide (lo, hi) fences as two numbers (None when the column
+    has no values)."""
+    row = iqr_fences(df, value_col, approximate).select("lo", "hi").first()
+    return (row["lo"], row["hi"]) if row is not None else (None, None)
+
+
+def iqr_filter(df: DataFrame, value_col: str, fences: tuple[float | None, float | None] | None = None) -> DataFrame:
     """Rows whose value lies within the table-wide fences, both ends
-    inclusive; null values drop out. The fences are one row, broadcast."""
-    fences = fences if fences is not None else iqr_fences(df, value_col)
-    f = F.broadcast(fences.select(F.col("lo").alias("_lo"), F.col("hi").alias("_hi")))
-    return df.crossJoin(f).where(F.col(value_col).between(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi")
+    inclusive; null values drop out.
+
+    The fences are computed once (two numbers) and applied as literals, so
+    the filter reaches the Parquet scan and every later pass over the kept
+    rows is a plain pruned scan instead of a recomputation of the quartiles."""
+    lo, hi = fences if fences is not None else fence_values(df, value_col)
+    if lo is None or hi is None:
+        return df.where(F.lit(False))
+    return df.where(F.col(value_col).between(F.lit(lo), F.lit(hi)))
 
 
 def box_stats(df: DataFrame, group_col: str, value_col: str, approximate: bool = False) -> DataFrame:
@@ -155,27 +167,30 @@ def box_stats(df: DataFrame, group_col: str, value_col: str, approximate: bool =
 def histogram(df: DataFrame, value_col: str, bins: int = 30) -> DataFrame:
     """Counts in ``bins`` equal-width bins between min and max of the non-null
     values (min - 0.5 and max + 0.5 when they are equal). Bin i covers
-    [lo_i, hi_i); the last bin also holds the maximum. Empty bins are kept."""
+    [lo_i, hi_i); the last bin also holds the maximum. Empty bins are kept;
+    no rows when there are no values.
+
+    The range is one aggregation pass (two numbers); binning is then a
+    partially aggregated group-by on the bin number."""
     spark = df.sparkSession
-    v = F.col(value_col).cast("double")
-    vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
-    rng = vals.agg(F.min("_v").alias("_mn"), F.max("_v").alias("_mx")).where(F.col("_mn").isNotNull())
-    rng = rng.select(
-        F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_a"),
-        F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_b"),
-    )
+    vals = df.select(F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    rng = vals.agg(F.min("_v").alias("mn"), F.max("_v").alias("mx")).first()
+    if rng is None or rng["mn"] is None:
+        return spark.createDataFrame([], "bin int, lo double, hi double, count bigint")
+    a, b = rng["mn"], rng["mx"]
+    if a == b:
+        a, b = a - 0.5, b + 0.5
+    lo_lit, hi_lit = F.lit(a), F.lit(b)
 
     def edge(i: Column) -> Column:
-        return F.when(i >= bins, F.col("_b")).otherwise(F.col("_a") + i * (F.col("_b") - F.col("_a")) / bins)
-
-    # The range is one row: broadcast it to every task.
-    guess = F.least(F.floor((F.col("_v") - F.col("_a")) / (F.col("_b") - F.col("_a")) * bins), F.lit(bins - 1))
-    binned = vals.crossJoin(F.broadcast(rng)).withColumn("_g", guess.cast("int"))
-    fixed = F.when(F.col("_v") < edge(F.col("_g")), F.col("_g") - 1).when(
-        (F.col("_g") < bins - 1) & (F.col("_v") >= edge(F.col("_g") + 1)), F.col("_g") + 1
-    ).otherwise(F.col("_g"))
-    counts = binned.select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(rng))
+        return F.when(i >= bins, hi_lit).otherwise(lo_lit + i * (hi_lit - lo_lit) / bins)
+
+    guess = F.least(F.floor((F.col("_v") - lo_lit) / (hi_lit - lo_lit) * bins), F.lit(bins - 1)).cast("int")
+    g = F.col("_g")
+    # Settle values that rounding put one bin off their edges.
+    fixed = F.when(F.col("_v") < edge(g), g - 1).when((g < bins - 1) & (F.col("_v") >= edge(g + 1)), g + 1).otherwise(g)
+    counts = vals.withColumn("_g", guess).select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     grid = grid.select("bin", edge(F.col("bin")).alias("lo"), edge(F.col("bin") + 1).alias("hi"))
     return grid.join(counts, "bin", "left").select(
         "bin", "lo", "hi", F.coalesce("count", F.lit(0)).cast("long").alias("count")

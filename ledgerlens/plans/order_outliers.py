@@ -89,11 +89,10 @@ def approx_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 def outlier_removal_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per category: rows kept and dropped by the table-wide fences."""
     df = order_lines(spark, folder)
-    f = F.broadcast(quantiles.iqr_fences(df, "sales").select("lo", "hi"))
-    kept = F.col("sales").between(F.col("lo"), F.col("hi"))
+    lo, hi = quantiles.fence_values(df, "sales")
+    kept = F.col("sales").between(F.lit(lo).cast("double"), F.lit(hi).cast("double"))
     out = (
         df.where(F.col("category").isNotNull())
-        .crossJoin(f)
         .groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
