@@ -4,9 +4,10 @@ both are non-null (pairwise-complete).
 Each Spark partition accumulates pairwise sums with numpy matrix products on
 Arrow batches (``mapInPandas``): for columns a, b the count of rows where
 both are present, the sums of a, b, a*b, a^2, b^2 over those rows, and the
-extremes of each. Partitions emit k*k rows of sums, Spark adds them per pair,
-and the coefficient is formed from the totals. The table is read twice (once
-for column means, which centre the values so the sums keep their
+extremes of each. Text columns enter as 0/1 dummy columns built inside that
+pass. Partitions emit k*k rows of sums, Spark adds them per pair, and the
+coefficient is formed from the totals. The table is read twice (once for the
+means of the numeric columns, which centre them so the sums keep their
 precision) and never leaves its partitions.
 
 A pair gets null when fewer than two rows have both values or either column
@@ -15,20 +16,42 @@ is constant on them (so the diagonal of a constant column is null too).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The partition functions below run in Python workers; ship them by value so
+# executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAIR_SCHEMA = (
     "a int, b int, n double, sa double, sb double, sab double, saa double, sbb double, "
     "mina double, maxa double, minb double, maxb double"
 )
 
 
-def _pair_sums(k: int):
+def _design(batch: pd.DataFrame, numeric: list[str], text: dict[str, list[str]], shifts: np.ndarray) -> np.ndarray:
+    """The batch as a float matrix: shifted numeric columns, then one 0/1
+    column per listed level of each text column (null and unlisted values
+    give zeros)."""
+    parts = [batch[numeric].to_numpy(dtype=np.float64, na_value=np.nan) - shifts] if numeric else []
+    for col, lv in text.items():
+        if not lv:
+            continue
+        codes = pd.Categorical(batch[col], categories=lv).codes
+        onehot = np.zeros((len(batch), len(lv)))
+        hit = codes >= 0
+        onehot[np.flatnonzero(hit), codes[hit]] = 1.0
+        parts.append(onehot)
+    return np.hstack(parts) if parts else np.zeros((len(batch), 0))
+
+
+def _pair_sums(k: int, numeric: list[str], text: dict[str, list[str]], shifts: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n = np.zeros((k, k))
         s = np.zeros((k, k))
@@ -41,7 +64,7 @@ def _pair_sums(k: int):
             if batch.empty:
                 continue
             seen = True
-            x = batch.to_numpy(dtype=np.float64, na_value=np.nan)
+            x = _design(batch, numeric, text, shifts)
             m = ~np.isnan(x)
             x0 = np.where(m, x, 0.0)
             mf = m.astype(np.float64)
@@ -76,18 +99,35 @@ def _pair_sums(k: int):
     return run
 
 
-def correlation_matrix(df: DataFrame) -> DataFrame:
-    """Rows (col_a, col_b, corr) for every ordered pair of the columns of
-    ``df`` (all numeric), diagonal included. Columns are taken by position,
-    so names that differ only in case stay apart."""
+def correlation_matrix(df: DataFrame, levels: dict[str, list[str]] | None = None) -> DataFrame:
+    """Rows (col_a, col_b, corr) for every ordered pair of numeric columns,
+    diagonal included.
+
+    Numeric columns of ``df`` are used as they are. Each text column named in
+    ``levels`` contributes one 0/1 column ``<column>_<value>`` per listed
+    value (built inside the partition pass, so wide encodings never become
+    wide Spark plans). Columns are handled by position, so names that differ
+    only in case stay apart."""
     spark = df.sparkSession
-    cols = list(df.columns)
-    k = len(cols)
-    vals = df.toDF(*[f"c{i}" for i in range(k)])
-    vals = vals.select(*[F.col(f"c{i}").cast("double").alias(f"c{i}") for i in range(k)])
-    means = vals.agg(*[F.avg(f"c{i}").alias(f"c{i}") for i in range(k)]).first()
-    centred = vals.select(*[(F.col(f"c{i}") - F.lit(means[i] or 0.0)).alias(f"c{i}") for i in range(k)])
-    sums = centred.mapInPandas(_pair_sums(k), PAIR_SCHEMA)
+    levels = dict(levels or {})
+    text_cols = [c for c in df.columns if c in levels]
+    numeric = [c for c in df.columns if c not in levels]
+    names = numeric + [f"{c}_{v}" for c in text_cols for v in levels[c]]
+    k = len(names)
+    # Positional renames: n0.. for numbers, t0.. for text.
+    renamed = df.toDF(*[f"n{numeric.index(c)}" if c in numeric else f"t{text_cols.index(c)}" for c in df.columns])
+    num_ids = [f"n{i}" for i in range(len(numeric))]
+    txt_ids = [f"t{i}" for i in range(len(text_cols))]
+    vals = renamed.select(*[F.col(c).cast("double").alias(c) for c in num_ids], *[F.col(c).cast("string").alias(c) for c in txt_ids])
+    # Numeric columns are centred on their means (one narrow pass) so the sums
+    # keep their precision; 0/1 columns sum exactly as they are.
+    if num_ids:
+        row = vals.agg(*[F.avg(c).alias(c) for c in num_ids]).first()
+        shifts = np.array([row[c] or 0.0 for c in num_ids])
+    else:
+        shifts = np.zeros(0)
+    text = {t: list(levels[c]) for t, c in zip(txt_ids, text_cols)}
+    sums = vals.mapInPandas(_pair_sums(k, num_ids, text, shifts), PAIR_SCHEMA)
     tot = sums.groupBy("a", "b").agg(
         *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "sab", "saa", "sbb")],
         F.min("mina").alias("mina"), F.max("maxa").alias("maxa"),
@@ -101,12 +141,12 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
         F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb)))
     )
-    # The k names of the caller's columns and the k*k cells: both sized by
-    # the column count, not the data.
-    names = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "i int, name string")
+    # The k column names and the k*k cells: both sized by the column count,
+    # not the data.
+    name_df = spark.createDataFrame([(i, c) for i, c in enumerate(names)], "i int, name string")
     cells = spark.range(k * k).select((F.col("id") / k).cast("int").alias("a"), (F.col("id") % k).cast("int").alias("b"))
-    grid = cells.join(F.broadcast(names.select(F.col("i").alias("a"), F.col("name").alias("col_a"))), "a").join(
-        F.broadcast(names.select(F.col("i").alias("b"), F.col("name").alias("col_b"))), "b"
+    grid = cells.join(F.broadcast(name_df.select(F.col("i").alias("a"), F.col("name").alias("col_a"))), "a").join(
+        F.broadcast(name_df.select(F.col("i").alias("b"), F.col("name").alias("col_b"))), "b"
     )
     return grid.join(F.broadcast(tot.select("a", "b", F.when(ok, r).alias("corr"))), ["a", "b"], "left").select(
         "col_a", "col_b", "corr"

@@ -145,18 +145,15 @@ def box_stats(df: DataFrame, group_col: str, value_col: str, approximate: bool =
         group_col, "n", F.col("q25").alias("q1"), F.col("q50").alias("median"), F.col("q75").alias("q3")
     )
     lo, hi = fences_from_quartiles(F.col("q1"), F.col("q3"))
-    fences = q.select(group_col, lo.alias("_lo"), hi.alias("_hi"))
-    # One row per group: joined back to the values, broadcast by AQE when small.
-    tails = (
-        base.join(fences, group_col)
-        .groupBy(group_col)
-        .agg(
-            F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("_wl"),
-            F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("_wh"),
-            F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))).alias("n_outliers"),
-        )
+    # One row per group joined back to the values (broadcast by adaptive
+    # execution when small); the quartile table is computed once.
+    joined = base.join(q.withColumn("_lo", lo).withColumn("_hi", hi), group_col)
+    tails = joined.groupBy(group_col, "n", "q1", "median", "q3").agg(
+        F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("_wl"),
+        F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("_wh"),
+        F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))).alias("n_outliers"),
     )
-    return q.join(tails, group_col).select(
+    return tails.select(
         group_col, "n", "q1", "median", "q3",
         F.least(F.col("_wl"), F.col("q1")).alias("whisker_low"),
         F.greatest(F.col("_wh"), F.col("q3")).alias("whisker_high"),

@@ -34,9 +34,14 @@ def dummy_encode(spark: SparkSession, folder: str) -> DataFrame:
     return encoding.dummy_encode(correlation_input(order_lines(spark, folder)), list(TEXT_COLUMNS))
 
 
+def encoded_correlation(df: DataFrame) -> DataFrame:
+    """Correlation of the numeric and dummy columns of a correlation input."""
+    lv = encoding.levels(df, list(TEXT_COLUMNS))
+    return correlation.correlation_matrix(df, {c: vs[1:] for c, vs in lv.items()})
+
+
 def _matrix(spark: SparkSession, folder: str) -> DataFrame:
-    encoded = encoding.dummy_encode(correlation_input(order_lines(spark, folder)), list(TEXT_COLUMNS))
-    return correlation.correlation_matrix(encoded)
+    return encoded_correlation(correlation_input(order_lines(spark, folder)))
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +104,7 @@ def exploration_report(df: DataFrame) -> DataFrame:
         _metric_rows(reports.distinct_per_column(outlier_free_profile_table(df)), "distinct_outlier_free", "column",
                      ["n_distinct"]),
     ]
-    matrix = correlation.correlation_matrix(encoding.dummy_encode(correlation_input(df), list(TEXT_COLUMNS)))
+    matrix = encoded_correlation(correlation_input(df))
     strongest = (
         matrix.where((F.col("col_a") != F.col("col_b")) & F.col("corr").isNotNull())
         .groupBy("col_a").agg(F.max_by("col_b", F.abs("corr")).alias("partner"), F.max_by("corr", F.abs("corr")).alias("corr"))
