@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import running_sums
 
+# Fixed-point type for accumulated errors.
+SUM_TYPE = "decimal(38,10)"
+
 
 def roc_auc(df: DataFrame, label_col: str, score_col: str) -> DataFrame:
     """One row: n_pos, n_neg and auc over rows with label 0 or 1 and a
@@ -60,10 +63,13 @@ def running_errors(
         F.col("_t").isNotNull()
     )
     err = F.col("_t") - F.col("_p")
+    # Fixed-point sums: exact, so the series does not depend on how rows are
+    # cut into ranges, and matches the stream's running metrics.
     cum = running_sums(
-        scored, seq_col, [F.col(seq_col).asc()], {"_sq": err * err, "_ab": F.abs(err)}, count_col="n"
+        scored, seq_col, [F.col(seq_col).asc()],
+        {"_sq": (err * err).cast(SUM_TYPE), "_ab": F.abs(err).cast(SUM_TYPE)}, count_col="n",
     )
     return cum.select(
         F.col("n").cast("long").alias("n"), seq_col,
-        (F.col("_sq") / F.col("n")).alias("mse"), (F.col("_ab") / F.col("n")).alias("mae"),
+        (F.col("_sq").cast("double") / F.col("n")).alias("mse"), (F.col("_ab").cast("double") / F.col("n")).alias("mae"),
     )

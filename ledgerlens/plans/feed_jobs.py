@@ -121,6 +121,13 @@ def running_errors(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.running_errors(df, "row_id", "sales", pred)
 
 
+RUNNING_ERRORS_SQL = """
+SELECT row_number() OVER w AS n, row_id, avg(e * e) OVER w AS mse, avg(abs(e)) OVER w AS mae
+FROM (SELECT row_id, sales - (1000 + coalesce(postal_code, 0) % 500) AS e FROM order_lines WHERE sales IS NOT NULL) t
+WINDOW w AS (ORDER BY row_id ROWS UNBOUNDED PRECEDING)
+"""
+
+
 def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines in seeded random order, numbered from zero."""
     return sampling.shuffle_rows(order_lines(spark, folder), REPLAY_SEED)

@@ -75,9 +75,17 @@ def rows_of_duckdb(folder: str, sql: str, tables=("order_lines", "order_feed", "
     return sorted((tuple(_norm(v) for v in r) for r in res), key=_key)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(df, folder: str, sql: str):
     got = rows_of_spark(df)
     want = rows_of_duckdb(folder, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"

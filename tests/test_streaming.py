@@ -190,3 +190,22 @@ def test_scores_and_saved_model(spark):
     assert mse <= base
     saved = feed_jobs.stream_score_saved_model(spark, folder).collect()
     assert all(r["sales"] is not None for r in saved)
+
+
+def test_decoded_rows_match_plain_python(spark, odd_expected):
+    from ledgerlens.plans.order_codecs import json_decode_rows
+    from ledgerlens.sources.json_codec import ORDER_EXPORT_HEADERS
+
+    clean, _ = odd_expected
+    got = {(r["partition"], r["offset"]): r for r in json_decode_rows(spark, odd_dir()).collect()}
+    assert set(got) == {(p, o) for p, o, _ in clean}
+    for p, o, f in clean:
+        r = got[(p, o)]
+        for col, header in ORDER_EXPORT_HEADERS.items():
+            want = f.get(header.lower().replace(" ", "_"))
+            if col in ("row_id", "unnamed_0"):
+                assert r[col] == (None if want is None else int(want)), col
+            elif col in ("postal_code", "sales"):
+                assert r[col] == (None if want is None else pytest.approx(float(want))), col
+            else:
+                assert r[col] == want, col
