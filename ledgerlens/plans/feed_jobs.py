@@ -47,7 +47,7 @@ def topic_source(spark: SparkSession, folder: str) -> DataFrame:
 def feed_clean_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned records of the raw topic (one per well-formed message)."""
     f = _folders(spark, "feed-clean")
-    pipeline.run_clean_stage(spark, raw_topic(folder), f, clean_topic=FolderTopic(f.table("clean_topic")))
+    pipeline.run_clean_stage(spark, raw_topic(folder), f)
     return pipeline.read_clean(spark, f)
 
 
@@ -96,7 +96,7 @@ def order_stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
     running MSE and MAE; the final metrics."""
     f = _folders(spark, "feed-monitor")
     source = raw_topic(folder)
-    pipeline.run_clean_stage(spark, source, f, clean_topic=FolderTopic(f.table("clean_topic")))
+    pipeline.run_clean_stage(spark, source, f)
     pipeline.run_metrics_stage(spark, source, f, metrics_topic=FolderTopic(f.table("metrics_topic")))
     return _final(pipeline.read_metrics(spark, f), ["n", "mse", "mae"])
 

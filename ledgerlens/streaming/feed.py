@@ -23,10 +23,6 @@ from ledgerlens.sources.json_codec import decode_fields
 # goes to ``extra`` as text.
 KEPT_FIELDS = ("row_id", "postal_code", "sales")
 
-CLEAN_SCHEMA = (
-    "partition int, offset bigint, row_id bigint, postal_code double, sales double, extra map<string,string>"
-)
-MALFORMED_SCHEMA = "partition int, offset bigint, timestamp timestamp, value string"
 
 
 def with_fields(messages: DataFrame) -> DataFrame:
@@ -36,20 +32,23 @@ def with_fields(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_fields", F.transform_keys(m, lambda k, v: normalize_key(k)))
 
 
+def _typed(fields):
+    """row_id, postal_code, sales and extra from a normalised field map."""
+    dropped = set(ORDER_DENY_LIST) | set(KEPT_FIELDS)
+    return [
+        text_to_long(fields["row_id"]).alias("row_id"),
+        text_to_double(fields["postal_code"]).alias("postal_code"),
+        text_to_double(fields["sales"]).alias("sales"),
+        F.map_filter(fields, lambda k, v: ~k.isin(*sorted(dropped))).alias("extra"),
+    ]
+
+
 def clean_records(decoded: DataFrame) -> DataFrame:
     """One row per well-formed message: partition, offset, typed row_id,
     postal_code and sales, and ``extra`` with the other fields not on the deny
     list (empty when none)."""
     fields = F.col("_fields")
-    dropped = set(ORDER_DENY_LIST) | set(KEPT_FIELDS)
-    extra = F.map_filter(fields, lambda k, v: ~k.isin(*sorted(dropped)))
-    return decoded.where(fields.isNotNull()).select(
-        "partition", "offset",
-        text_to_long(fields["row_id"]).alias("row_id"),
-        text_to_double(fields["postal_code"]).alias("postal_code"),
-        text_to_double(fields["sales"]).alias("sales"),
-        extra.alias("extra"),
-    )
+    return decoded.where(fields.isNotNull()).select("partition", "offset", *_typed(fields))
 
 
 def malformed_messages(decoded: DataFrame) -> DataFrame:
@@ -64,9 +63,19 @@ def clean_stage(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean_records(decoded), malformed_messages(decoded)
 
 
-def clean_messages(cleaned: DataFrame) -> DataFrame:
-    """Cleaned records as keyed JSON messages for the next topic: key '1',
-    value the record as a JSON object (nulls written, other fields under
-    ``extra``), plus the source position."""
-    obj = F.to_json(F.struct(*KEPT_FIELDS, "extra"), {"ignoreNullFields": "false"})
-    return cleaned.select(F.lit("1").alias("key"), obj.alias("value"), "partition", "offset")
+def stage_rows(decoded: DataFrame) -> DataFrame:
+    """Every decoded message as one row of the clean stage's output: kind
+    'clean' rows carry the typed fields, ``extra`` and the JSON message for
+    the next topic; kind 'quarantine' rows carry the raw value and timestamp."""
+    fields = F.col("_fields")
+    typed = decoded.select("partition", "offset", "timestamp", "value", fields.isNotNull().alias("_ok"), *_typed(fields))
+    message = F.to_json(F.struct(*KEPT_FIELDS, "extra"), {"ignoreNullFields": "false"})
+    return typed.select(
+        "partition", "offset",
+        F.when(~F.col("_ok"), F.col("timestamp")).alias("timestamp"),
+        F.when(~F.col("_ok"), F.col("value")).alias("value"),
+        *[F.when(F.col("_ok"), F.col(c)).alias(c) for c in (*KEPT_FIELDS, "extra")],
+        F.when(F.col("_ok"), F.lit("1")).alias("key"),
+        F.when(F.col("_ok"), message).alias("message"),
+        F.when(F.col("_ok"), F.lit("clean")).otherwise(F.lit("quarantine")).alias("kind"),
+    )

@@ -4,9 +4,9 @@ Every stage is one Structured Streaming query with its own checkpoint under a
 work folder, run with ``availableNow`` (process what is there, then stop);
 running a stage again on the same work folder resumes where it stopped.
 
-- ``run_clean_stage``: decode and clean each message; cleaned records and
-  quarantined (malformed) messages go to per-batch folders, and cleaned
-  records are published as JSON messages to a topic.
+- ``run_clean_stage``: decode and clean each message; cleaned records (with
+  their JSON message for the next topic) and quarantined (malformed)
+  messages go to one per-batch folder in a single write.
 - ``run_score_stage``: clean, score with a fixed model, write scored records
   through Spark's exactly-once file sink.
 - ``run_metrics_stage``: clean, score and keep running error totals in
@@ -27,6 +27,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.config import path_exists
 from ledgerlens.operators.ordering import running_sums
 from ledgerlens.streaming import feed, metrics, scoring
 from ledgerlens.streaming.topics import FolderTopic, KafkaTopic, Topic, read_topic, run_available, topic_writer
@@ -64,18 +65,32 @@ def publish_batch(messages: DataFrame, topic: Topic | None, batch_id: int) -> No
         metrics.write_batch(messages, topic.path, batch_id)
 
 
+RECORDS_SCHEMA = (
+    "partition int, offset bigint, timestamp timestamp, value string, row_id bigint, postal_code double, "
+    "sales double, extra map<string,string>, key string, message string, batch_id bigint, kind string"
+)
+
+
 def run_clean_stage(spark: SparkSession, source: Topic, folders: StageFolders, clean_topic: Topic | None = None) -> None:
-    clean_dir, quarantine_dir = folders.table("clean"), folders.table("quarantine")
+    """Decode and clean each micro-batch in one pass and one write: the
+    batch's rows go to ``records/batch_id=<n>/kind=clean|quarantine``, clean
+    rows carrying their JSON message (so the records folder doubles as the
+    cleaned-record topic). A Kafka ``clean_topic`` is published as well."""
+    records_dir = folders.table("records")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        decoded = feed.with_fields(batch).persist()
+        decoded = feed.with_fields(batch)
+        rows = feed.stage_rows(decoded)
+        if isinstance(clean_topic, KafkaTopic):
+            rows = rows.persist()
         try:
-            cleaned = feed.clean_records(decoded)
-            metrics.write_batch(cleaned, clean_dir, batch_id)
-            metrics.write_batch(feed.malformed_messages(decoded), quarantine_dir, batch_id)
-            publish_batch(feed.clean_messages(cleaned), clean_topic, batch_id)
+            rows.write.mode("overwrite").partitionBy("kind").parquet(f"{records_dir}/batch_id={batch_id}")
+            if isinstance(clean_topic, KafkaTopic):
+                publish_batch(rows.where(F.col("kind") == "clean").select("key", F.col("message").alias("value")),
+                              clean_topic, batch_id)
         finally:
-            decoded.unpersist()
+            if isinstance(clean_topic, KafkaTopic):
+                rows.unpersist()
 
     writer = read_topic(spark, source).writeStream.foreachBatch(each).option(
         "checkpointLocation", folders.checkpoint("clean")
@@ -83,12 +98,24 @@ def run_clean_stage(spark: SparkSession, source: Topic, folders: StageFolders, c
     run_available(writer)
 
 
+def _records(spark: SparkSession, folders: StageFolders, kind: str) -> DataFrame:
+    path = folders.table("records")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], RECORDS_SCHEMA)
+    return spark.read.schema(RECORDS_SCHEMA).option("basePath", path).parquet(path).where(F.col("kind") == kind)
+
+
 def read_clean(spark: SparkSession, folders: StageFolders) -> DataFrame:
-    return metrics.read_batches(spark, folders.table("clean"), feed.CLEAN_SCHEMA).drop("batch_id")
+    return _records(spark, folders, "clean").select("partition", "offset", "row_id", "postal_code", "sales", "extra")
 
 
 def read_quarantine(spark: SparkSession, folders: StageFolders) -> DataFrame:
-    return metrics.read_batches(spark, folders.table("quarantine"), feed.MALFORMED_SCHEMA).drop("batch_id")
+    return _records(spark, folders, "quarantine").select("partition", "offset", "timestamp", "value")
+
+
+def read_clean_messages(spark: SparkSession, folders: StageFolders) -> DataFrame:
+    """The cleaned-record topic: key, JSON message and source position."""
+    return _records(spark, folders, "clean").select("key", F.col("message").alias("value"), "partition", "offset")
 
 
 def scored_stream(spark: SparkSession, source: Topic, model: Transformer | None = None) -> DataFrame:

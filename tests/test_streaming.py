@@ -209,3 +209,16 @@ def test_decoded_rows_match_plain_python(spark, odd_expected):
                 assert r[col] == (None if want is None else pytest.approx(float(want))), col
             else:
                 assert r[col] == want, col
+
+
+def test_clean_messages_topic(spark):
+    folders = pipeline.StageFolders(tempfile.mkdtemp(prefix="feed-msgs-"))
+    pipeline.run_clean_stage(spark, feed_jobs.raw_topic(odd_dir()), folders)
+    msgs = pipeline.read_clean_messages(spark, folders).collect()
+    clean = {(r["partition"], r["offset"]): r for r in pipeline.read_clean(spark, folders).collect()}
+    assert len(msgs) == len(clean)
+    for m in msgs[:300]:
+        obj = json.loads(m["value"])
+        c = clean[(m["partition"], m["offset"])]
+        assert m["key"] == "1" and obj["row_id"] == c["row_id"] and obj["sales"] == c["sales"]
+        assert set(obj) == {"row_id", "postal_code", "sales", "extra"}
