@@ -15,10 +15,10 @@ keep the work spread out:
     reused by the counting branch.
 
 ``running_sums``
-    Cuts the order key into ranges at approximate quantiles (a single
-    sketch pass), computes in-range running sums with a window partitioned by
-    range, and adds the totals of all earlier ranges from a small table whose
-    size is the number of ranges.
+    Cuts the order key into ranges of about a million rows at quantiles of a
+    small random sample, computes in-range running sums with a window
+    partitioned by range (one shuffle), and adds the totals of all earlier
+    ranges from a small table whose size is the number of ranges.
 """
 
 from __future__ import annotations
@@ -103,17 +103,28 @@ def with_positions(
     )
 
 
-def range_cuts(df: DataFrame, key: str, num_ranges: int) -> list[float]:
-    """Approximate quantile cut points of numeric column ``key`` splitting it
-    into about ``num_ranges`` equal ranges (at most ``num_ranges - 1`` values
-    reach the driver)."""
+ROWS_PER_RANGE = 1_000_000
+SAMPLE_PER_RANGE = 50
+
+
+def range_cuts(df: DataFrame, key: str, rows_per_range: int = ROWS_PER_RANGE, max_ranges: int | None = None) -> list[float]:
+    """Cut points splitting numeric column ``key`` into ranges of about
+    ``rows_per_range`` rows: none for small inputs, otherwise quantiles of a
+    random sample of about 50 keys per range (the sample, bounded by the range
+    count, is the only data that reaches the driver)."""
+    n = df.count()
+    cap = max_ranges or 4 * shuffle_partitions(df.sparkSession)
+    num_ranges = min(cap, -(-n // rows_per_range))
     if num_ranges <= 1:
         return []
-    fracs = [i / num_ranges for i in range(1, num_ranges)]
-    accuracy = max(10_000, 20 * num_ranges)
-    row = df.agg(F.percentile_approx(F.col(key).cast("double"), fracs, accuracy).alias("q")).first()
-    cuts = row["q"] if row is not None and row["q"] is not None else []
-    return sorted({float(c) for c in cuts})
+    fraction = min(1.0, SAMPLE_PER_RANGE * num_ranges / n)
+    keys = sorted(
+        r[0] for r in df.select(F.col(key).cast("double")).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=17).collect()
+    )
+    if not keys:
+        return []
+    cuts = {keys[min(len(keys) - 1, (i * len(keys)) // num_ranges)] for i in range(1, num_ranges)}
+    return sorted(cuts)
 
 
 def running_sums(
@@ -122,7 +133,7 @@ def running_sums(
     order_by: Sequence[Column],
     sums: dict[str, Column],
     count_col: str | None = None,
-    num_ranges: int | None = None,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add running (inclusive) sums in ``order_by`` order over the whole table.
 
@@ -132,12 +143,13 @@ def running_sums(
     running row count. Rows tied on all of ``order_by`` are accumulated in an
     unspecified order among themselves.
     """
-    spark = df.sparkSession
-    n_ranges = num_ranges or 4 * shuffle_partitions(spark)
-    cuts = range_cuts(df, key, n_ranges)
-    splits = [float("-inf"), *cuts, float("inf")]
-    src = df.withColumn("_rkey", F.col(key).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_rkey", outputCol="_range", handleInvalid="keep").transform(src)
+    cuts = range_cuts(df, key, rows_per_range)
+    if cuts:
+        splits = [float("-inf"), *cuts, float("inf")]
+        src = df.withColumn("_rkey", F.col(key).cast("double"))
+        bucketed = Bucketizer(splits=splits, inputCol="_rkey", outputCol="_range", handleInvalid="keep").transform(src)
+    else:
+        bucketed = df.withColumn("_range", F.lit(0.0))
 
     values = dict(sums)
     if count_col:

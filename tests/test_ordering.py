@@ -88,7 +88,7 @@ def test_running_sums_and_errors(spark, parts):
     rnd = random.Random(3)
     rows = [(i // 2 * 2, float(rnd.randint(1, 9))) for i in range(2000)]  # adjacent equal keys
     df = spark.createDataFrame(rows, "k long, x double").repartition(parts)
-    got = running_sums(df, "k", [F.col("k").asc()], {"s": F.col("x")}, count_col="c", num_ranges=13).collect()
+    got = running_sums(df, "k", [F.col("k").asc()], {"s": F.col("x")}, count_col="c", rows_per_range=150).collect()
     totals = {}
     acc = 0.0
     for k, x in sorted(rows):
