@@ -36,6 +36,8 @@ def work_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             root = jdir.get()
     if root:
+        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(

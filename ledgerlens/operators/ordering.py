@@ -11,8 +11,8 @@ keep the work spread out:
     numbers rows locally. A second, tiny aggregate of row counts per
     (partition, group) yields each partition's offset within its group; one
     join adds it. Result: the exact 0-based position of every row in its
-    group plus the group size. One shuffle of the data; the range exchange is
-    reused by the counting branch.
+    group plus the group size. One shuffle of the data, written once to the
+    checkpoint folder so both branches agree on the partitions.
 
 ``running_sums``
     Cuts the order key into ranges of about a million rows at quantiles of a
@@ -29,7 +29,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.config import shuffle_partitions
+from ledgerlens.config import shuffle_partitions, work_root
 
 POS = "_pos"
 SIZE = "_size"
@@ -59,7 +59,13 @@ def with_positions(
     n_parts = num_partitions or shuffle_partitions(spark)
     group_cols = [F.col(g) for g in group_by]
     keys = group_cols + list(order_by)
-    ranged = df.repartitionByRange(n_parts, *keys)
+    # The numbering and counting branches must see the same partitions.
+    # Range boundaries come from sampling the input, whose partitioning and
+    # order can differ between two evaluations (adaptive execution may plan
+    # them apart), so the range-partitioned rows are written once to the
+    # checkpoint folder and both branches read that copy.
+    work_root(spark)
+    ranged = df.repartitionByRange(n_parts, *keys).checkpoint(eager=True)
 
     # Local row number inside each sorted partition: the low 33 bits of the
     # monotonically increasing id count rows of the partition in order.
@@ -173,6 +179,15 @@ def running_sums(
     return out
 
 
+def sequence_numbers(df: DataFrame, key: str, order_by: Sequence[Column], seq_col: str = "seq") -> DataFrame:
+    """Number rows 0..n-1 in ``order_by`` order (which must start with the
+    numeric column ``key`` ascending): a running row count over sampled key
+    ranges, so each row's range is a pure function of its key and the table
+    is shuffled once."""
+    counted = running_sums(df, key, order_by, {}, count_col="_seq1")
+    return counted.withColumn(seq_col, F.col("_seq1") - 1).drop("_seq1")
+
+
 def seeded_hash32(seed: int, key: Column) -> Column:
     """A portable 32-bit hash of ``key`` for seed ``seed``: the first 8 hex
     digits of md5('<seed>:<key>') as an integer. Depends only on the seed and

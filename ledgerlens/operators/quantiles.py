@@ -2,11 +2,11 @@
 column summaries.
 
 Exact quantiles are linearly interpolated between order statistics at
-position p(n-1). They are computed from exact distributed positions
-(``ordering.with_positions``): only the two rows around each target position
-survive to the final aggregate, so neither a group nor the table is ever
-buffered in one task (Spark's ``percentile`` keeps every value of a group in
-one aggregation buffer). Approximate variants use ``percentile_approx``
+position p(n-1). A sketch brackets each target position in a narrow band of
+values; only band rows are ranked exactly (``ordering.with_positions``), so
+neither a group nor the table is ever buffered in one task (Spark's
+``percentile`` keeps every value of a group in one aggregation buffer) and no
+pass shuffles the whole column. Approximate variants use ``percentile_approx``
 sketches, which merge map-side and return values that occur in the data.
 """
 
@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ordering import POS, SIZE, with_positions
+from ledgerlens.config import work_root
+from ledgerlens.operators.ordering import POS, with_positions
 
 QUARTILES = (0.25, 0.5, 0.75)
 APPROX_ACCURACY = 10_000
@@ -32,6 +33,12 @@ def _one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.lit(1).alias("_one"))
 
 
+# Relative accuracy of the sketches that bracket exact quantiles, and the
+# half-width of each bracket in multiples of the sketch's rank error.
+BRACKET_ACCURACY = 10_000
+BRACKET_WIDTH = 4
+
+
 def exact_quantiles(
     df: DataFrame,
     value_col: str,
@@ -42,22 +49,72 @@ def exact_quantiles(
 
     Returns ``group_by`` columns, ``n`` and one column per probability named
     ``q25``, ``q50``, ... With groups, groups without values give no row;
-    without groups there is always one row (quantiles null when n is 0)."""
+    without groups there is always one row (quantiles null when n is 0).
+
+    Work: a mergeable sketch per group brackets each target position in a
+    narrow value band; one aggregate counts the rows below and inside every
+    band and checks that the band holds the target positions (a band that
+    does not is widened to its whole group, so the result is always exact);
+    only the band rows are then ranked exactly. No pass shuffles the whole
+    column, and a hot group is handled like any other."""
+    spark = df.sparkSession
+    groups = list(group_by) or ["_all"]
     base = df.where(F.col(value_col).isNotNull()).select(
-        *group_by, F.col(value_col).cast("double").alias("_v")
+        *([F.col(g) for g in group_by] or [F.lit(0).alias("_all")]), F.col(value_col).cast("double").alias("_v")
     )
-    pos = with_positions(base, [F.col("_v").asc()], group_by)
-    h = {p: F.lit(p) * (F.col(SIZE) - 1) for p in probs}
-    targets = []
+    probs = list(probs)
+    eps = BRACKET_WIDTH / BRACKET_ACCURACY
+    fracs = []
     for p in probs:
-        targets += [F.floor(h[p]), F.ceil(h[p])]
-    near = pos.where(reduce(lambda a, b: a | b, [F.col(POS) == t for t in targets]))
-    aggs = [F.max(SIZE).alias("n")]
-    for p in probs:
-        aggs.append(F.max(F.when(F.col(POS) == F.floor(h[p]), F.col("_v"))).alias(f"_lo{_qname(p)}"))
-        aggs.append(F.max(F.when(F.col(POS) == F.ceil(h[p]), F.col("_v"))).alias(f"_hi{_qname(p)}"))
-        aggs.append(F.max(h[p] - F.floor(h[p])).alias(f"_fr{_qname(p)}"))
-    agg = near.groupBy(*group_by).agg(*aggs)
+        fracs += [max(0.0, p - eps), min(1.0, p + eps)]
+    sketch = base.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", fracs, BRACKET_ACCURACY).alias("_b")
+    )
+    # One row per group. Sketch values depend on merge order, so the bands
+    # are written once and every later step reads the same copy.
+    work_root(spark)
+    bands = sketch.select(
+        *groups, "n",
+        *[F.col("_b")[2 * i].alias(f"_L{i}") for i in range(len(probs))],
+        *[F.col("_b")[2 * i + 1].alias(f"_U{i}") for i in range(len(probs))],
+    ).checkpoint(eager=True)
+    # Rows below and inside each band, per group (partial aggregation).
+    joined = _join_groups(base, bands, groups)
+    counts = joined.groupBy(*groups).agg(
+        *[F.count_if(F.col("_v") < F.col(f"_L{i}")).alias(f"_cb{i}") for i in range(len(probs))],
+        *[F.count_if(F.col("_v").between(F.col(f"_L{i}"), F.col(f"_U{i}"))).alias(f"_ci{i}") for i in range(len(probs))],
+    )
+    checked = _join_groups(bands, counts, groups)
+    cols = [*groups, "n"]
+    for i, p in enumerate(probs):
+        h = F.lit(p) * (F.col("n") - 1)
+        ok = (F.col(f"_cb{i}") <= F.floor(h)) & (F.col(f"_cb{i}") + F.col(f"_ci{i}") >= F.ceil(h) + 1)
+        cols += [
+            F.when(ok, F.col(f"_L{i}")).otherwise(F.lit(float("-inf"))).alias(f"_L{i}"),
+            # NaN sorts above every number in Spark, so this band is the group.
+            F.when(ok, F.col(f"_U{i}")).otherwise(F.lit(float("nan"))).alias(f"_U{i}"),
+            F.when(ok, F.col(f"_cb{i}")).otherwise(F.lit(0)).cast("long").alias(f"_below{i}"),
+        ]
+    final_bands = checked.select(*cols)
+    # Band rows, one copy per band they fall in, ranked within (group, band).
+    inside = F.filter(
+        F.array(*[F.when(F.col("_v").between(F.col(f"_L{i}"), F.col(f"_U{i}")), F.lit(i)) for i in range(len(probs))]),
+        lambda x: x.isNotNull(),
+    )
+    band_rows = _join_groups(base, final_bands, groups).select(
+        *groups, "_v", "n", *[F.col(f"_below{i}") for i in range(len(probs))], F.explode(inside).alias("_q")
+    )
+    ranked = with_positions(band_rows, [F.col("_v").asc()], [*groups, "_q"])
+    below = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(probs))]), F.col("_q") + 1)
+    pos = below + F.col(POS)
+    aggs = [F.max("n").alias("n")]
+    for i, p in enumerate(probs):
+        h = F.lit(p) * (F.col("n") - 1)
+        mine = F.col("_q") == i
+        aggs.append(F.max(F.when(mine & (pos == F.floor(h)), F.col("_v"))).alias(f"_lo{_qname(p)}"))
+        aggs.append(F.max(F.when(mine & (pos == F.ceil(h)), F.col("_v"))).alias(f"_hi{_qname(p)}"))
+        aggs.append(F.max(F.when(mine, h - F.floor(h))).alias(f"_fr{_qname(p)}"))
+    agg = ranked.groupBy(*groups).agg(*aggs)
     outs = []
     for p in probs:
         lo, hi, fr = (F.col(f"_{k}{_qname(p)}") for k in ("lo", "hi", "fr"))
@@ -65,12 +122,20 @@ def exact_quantiles(
     result = agg.select(*group_by, F.col("n").cast("long").alias("n"), *outs)
     if not group_by:
         # Keep one row even when nothing is non-null.
-        result = _one_row(df.sparkSession).join(result, how="left").select(
+        result = _one_row(spark).join(result, how="left").select(
             F.coalesce("n", F.lit(0)).cast("long").alias("n"), *[_qname(p) for p in probs]
         )
     return result
 
 
+def _join_groups(left: DataFrame, right: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Join on group columns, nulls matching nulls; the right side is one row
+    per group (adaptive execution broadcasts it when small)."""
+    r = right.select(*[F.col(g).alias(f"_k_{g}") for g in groups], *[c for c in right.columns if c not in groups])
+    cond = [left[g].eqNullSafe(r[f"_k_{g}"]) for g in groups]
+    return left.join(r, cond, "inner").drop(*[f"_k_{g}" for g in groups])
+
+
 def approx_quantiles(
     df: DataFrame,
     value_col: str,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_text, parse_day_first, year_text
-from ledgerlens.operators.ordering import POS, with_positions
+from ledgerlens.operators.ordering import sequence_numbers
 
 # Decimal places money amounts are summed at; the order export stores sales
 # with at most four.
@@ -34,12 +34,13 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Rows per non-null value of ``col``, with ``rank`` 1.. by count
     descending, ties by value ascending.
 
-    The rank is computed on the per-value aggregate with exact distributed
-    positions, so even a column with millions of values is ranked without a
-    single-task sort."""
+    The rank is a running count over the per-value aggregate in sampled
+    ranges of the count, so even a column with millions of values is ranked
+    without a single-task sort."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-    ranked = with_positions(counts, [F.col("count").desc(), F.col(col).asc()])
-    return ranked.select(col, "count", (F.col(POS) + 1).cast("int").alias("rank"))
+    keyed = counts.withColumn("_neg", -F.col("count"))
+    ranked = sequence_numbers(keyed, "_neg", [F.col("_neg").asc(), F.col(col).asc()], "_seq")
+    return ranked.select(col, "count", (F.col("_seq") + 1).cast("int").alias("rank"))
 
 
 def count_distinct(df: DataFrame, col: str) -> DataFrame:

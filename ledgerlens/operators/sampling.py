@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ordering import POS, seeded_hash32, seeded_row_hash, with_positions
+from ledgerlens.operators.ordering import seeded_hash32, seeded_row_hash, sequence_numbers
 
 _HASH_RANGE = 1 << 32
 
@@ -17,12 +17,12 @@ _HASH_RANGE = 1 << 32
 def shuffle_rows(df: DataFrame, seed: int, seq_col: str = "seq") -> DataFrame:
     """Every row once, numbered 0..n-1 in a random order fixed by ``seed``
     and the row's values (a seeded 64-bit row hash, ties broken by the values
-    themselves). Positions come from ``with_positions``, so numbering takes one
-    range shuffle and no single-task sort."""
+    themselves). The hash is uniform, so sampled hash ranges balance the
+    numbering over tasks; the table is shuffled once."""
     cols = df.columns
     keyed = df.withColumn("_h", seeded_row_hash(seed, cols))
-    ranked = with_positions(keyed, [F.col("_h").asc(), *[F.col(c).asc() for c in cols]])
-    return ranked.select(F.col(POS).cast("long").alias(seq_col), *cols)
+    ranked = sequence_numbers(keyed, "_h", [F.col("_h").asc(), *[F.col(c).asc() for c in cols]], "_seq")
+    return ranked.select(F.col("_seq").cast("long").alias(seq_col), *cols)
 
 
 def split_label(key_col: str, seed: int, train_fraction: float = 0.7) -> F.Column:

@@ -131,3 +131,25 @@ def test_split_is_disjoint_complete_and_stable(spark):
     assert not t & s and len(t | s) == 5000
     assert abs(len(t) / 5000 - 0.7) < 0.02
     assert t == {r[0] for r in tr2.collect()}
+
+
+def test_exact_quantiles_survive_a_poor_sketch(spark, monkeypatch):
+    """With a deliberately coarse sketch the brackets miss their targets; the
+    widened bands must still give exact quantiles."""
+    from ledgerlens.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "BRACKET_ACCURACY", 10)
+    monkeypatch.setattr(quantiles, "BRACKET_WIDTH", 0)
+    rows = _skewed_rows(1500, seed=11)
+    df = spark.createDataFrame(rows, "id long, g string, v double")
+    q = {r["g"]: r for r in quantiles.exact_quantiles(df, "v", (0.25, 0.5, 0.75), ["g"]).collect()}
+    groups = {}
+    for _, g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    for g, vs in groups.items():
+        for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            assert q[g][name] == pytest.approx(_interp(vs, p))
+    whole = quantiles.exact_quantiles(df, "v", (0.1, 0.9)).first()
+    allv = [v for _, _, v in rows if v is not None]
+    assert whole["q10"] == pytest.approx(_interp(allv, 0.1)) and whole["q90"] == pytest.approx(_interp(allv, 0.9))
