@@ -7,9 +7,9 @@ offsets, so a restart resumes instead of recounting. Sums are fixed point
 (DECIMAL(38,10)), which makes them independent of how records fall into
 micro-batches. Records with a null target are skipped.
 
-``MetricTables`` writes per-micro-batch results into folders keyed by batch
-id, overwriting that batch's folder, so a retried micro-batch leaves no
-duplicates.
+Per-micro-batch results are appended with their batch id and nothing is ever
+deleted; a retried micro-batch recomputes identical rows, and readers drop
+those repeats, so the tables read without duplicates.
 """
 
 from __future__ import annotations
@@ -55,17 +55,20 @@ def metrics_message(metrics: DataFrame) -> Column:
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Idempotent per-batch write: replaces ``folder/batch_id=<id>``."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    """Append one micro-batch's rows to ``folder`` tagged with ``batch_id``.
+    Appending never removes anything; a retry appends the same rows again and
+    ``read_batches`` drops them."""
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(folder)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Everything written by ``write_batch`` with its ``batch_id``; empty
-    (with the given columns) when nothing was written yet."""
+    """Everything written by ``write_batch`` with its ``batch_id``, repeats
+    from retried micro-batches removed; empty (with the given columns) when
+    nothing was written yet."""
     full = f"{schema}, batch_id bigint"
     if not path_exists(spark, folder):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", folder).parquet(folder)
+    return spark.read.schema(full).parquet(folder).dropDuplicates()
 
 
 def latest(series: DataFrame, order_col: str, cols: list[str]) -> DataFrame:

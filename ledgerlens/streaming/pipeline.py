@@ -6,7 +6,7 @@ running a stage again on the same work folder resumes where it stopped.
 
 - ``run_clean_stage``: decode and clean each message; cleaned records (with
   their JSON message for the next topic) and quarantined (malformed)
-  messages go to one per-batch folder in a single write.
+  messages go through one exactly-once file sink.
 - ``run_score_stage``: clean, score with a fixed model, write scored records
   through Spark's exactly-once file sink.
 - ``run_metrics_stage``: clean, score and keep running error totals in
@@ -15,8 +15,9 @@ running a stage again on the same work folder resumes where it stopped.
   in (partition, offset) order within each micro-batch, carried across
   batches and restarts through a small per-batch state table.
 
-Per-batch folders (``batch_id=<id>``) are overwritten when a micro-batch is
-retried, so retries leave no duplicates.
+Tables written per micro-batch are appended with the batch id; a retried
+micro-batch appends identical rows, which readers drop, and nothing is ever
+deleted.
 """
 
 from __future__ import annotations
@@ -67,42 +68,31 @@ def publish_batch(messages: DataFrame, topic: Topic | None, batch_id: int) -> No
 
 RECORDS_SCHEMA = (
     "partition int, offset bigint, timestamp timestamp, value string, row_id bigint, postal_code double, "
-    "sales double, extra map<string,string>, key string, message string, batch_id bigint, kind string"
+    "sales double, extra map<string,string>, key string, message string, kind string"
 )
 
 
 def run_clean_stage(spark: SparkSession, source: Topic, folders: StageFolders, clean_topic: Topic | None = None) -> None:
-    """Decode and clean each micro-batch in one pass and one write: the
-    batch's rows go to ``records/batch_id=<n>/kind=clean|quarantine``, clean
-    rows carrying their JSON message (so the records folder doubles as the
-    cleaned-record topic). A Kafka ``clean_topic`` is published as well."""
-    records_dir = folders.table("records")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        decoded = feed.with_fields(batch)
-        rows = feed.stage_rows(decoded)
-        if isinstance(clean_topic, KafkaTopic):
-            rows = rows.persist()
-        try:
-            rows.write.mode("overwrite").partitionBy("kind").parquet(f"{records_dir}/batch_id={batch_id}")
-            if isinstance(clean_topic, KafkaTopic):
-                publish_batch(rows.where(F.col("kind") == "clean").select("key", F.col("message").alias("value")),
-                              clean_topic, batch_id)
-        finally:
-            if isinstance(clean_topic, KafkaTopic):
-                rows.unpersist()
-
-    writer = read_topic(spark, source).writeStream.foreachBatch(each).option(
-        "checkpointLocation", folders.checkpoint("clean")
+    """Decode and clean the topic in one pass into Spark's exactly-once file
+    sink, partitioned by ``kind`` (clean / quarantine); clean rows carry
+    their JSON message, so the records folder doubles as the cleaned-record
+    topic. A Kafka ``clean_topic`` is published by a second query."""
+    rows = feed.stage_rows(feed.with_fields(read_topic(spark, source)))
+    writer = (
+        rows.writeStream.format("parquet").partitionBy("kind").option("path", folders.table("records"))
+        .option("checkpointLocation", folders.checkpoint("clean")).outputMode("append")
     )
     run_available(writer)
+    if isinstance(clean_topic, KafkaTopic):
+        msgs = rows.where(F.col("kind") == "clean").select("key", F.col("message").alias("value"))
+        run_available(topic_writer(msgs, clean_topic, folders.checkpoint("clean-topic")))
 
 
 def _records(spark: SparkSession, folders: StageFolders, kind: str) -> DataFrame:
     path = folders.table("records")
     if not path_exists(spark, path):
         return spark.createDataFrame([], RECORDS_SCHEMA)
-    return spark.read.schema(RECORDS_SCHEMA).option("basePath", path).parquet(path).where(F.col("kind") == kind)
+    return spark.read.schema(RECORDS_SCHEMA).parquet(path).where(F.col("kind") == kind)
 
 
 def read_clean(spark: SparkSession, folders: StageFolders) -> DataFrame:

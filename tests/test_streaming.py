@@ -222,3 +222,23 @@ def test_clean_messages_topic(spark):
         c = clean[(m["partition"], m["offset"])]
         assert m["key"] == "1" and obj["row_id"] == c["row_id"] and obj["sales"] == c["sales"]
         assert set(obj) == {"row_id", "postal_code", "sales", "extra"}
+
+
+def test_retried_batch_leaves_no_duplicates(spark):
+    from ledgerlens.streaming import metrics
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="batches-"), "t")
+    rows = spark.createDataFrame([(0, 1, 1.0), (0, 2, 2.0)], "partition int, offset bigint, x double")
+    metrics.write_batch(rows, folder, 0)
+    metrics.write_batch(rows.limit(1), folder, 1)
+    metrics.write_batch(rows.limit(1), folder, 1)  # the same micro-batch, retried
+    got = metrics.read_batches(spark, folder, "partition int, offset bigint, x double").collect()
+    assert sorted((r["batch_id"], r["offset"]) for r in got) == [(0, 1), (0, 2), (1, 1)]
+
+
+def test_kafka_source_starts_at_earliest():
+    from ledgerlens.streaming.topics import KafkaTopic, kafka_source_options
+
+    opts = kafka_source_options(KafkaTopic("orders.raw", {"kafka.bootstrap.servers": "broker:9092"}))
+    assert opts["subscribe"] == "orders.raw" and opts["startingOffsets"] == "earliest"
+    assert opts["kafka.bootstrap.servers"] == "broker:9092" and opts["failOnDataLoss"] == "true"
