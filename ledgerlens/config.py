@@ -80,3 +80,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     count (range partitioning for exact ranks) use it so one setting sizes all
     shuffles for the cluster."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def spread(df):
+    """``df`` itself when it already has at least as many partitions as the
+    session has cores, else round-robin repartitioned over them. Heavy
+    per-row work (JSON text, numpy passes) then uses every core even when the
+    input is one small file; large inputs are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.config import new_work_dir
+from ledgerlens.config import new_work_dir, spread
 from ledgerlens.models import regressor
 from ledgerlens.operators import evaluation, sampling
 from ledgerlens.sources import json_codec
@@ -146,7 +146,7 @@ def order_feed_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every order line once, in seeded random order, to a topic
     folder and return what was published."""
     out = new_work_dir(spark, "order-replay")
-    replay_messages(order_lines(spark, folder), REPLAY_SEED).write.parquet(out)
+    replay_messages(spread(order_lines(spark, folder)), REPLAY_SEED).write.parquet(out)
     return spark.read.schema("seq bigint, key string, value string").parquet(out)
 
 

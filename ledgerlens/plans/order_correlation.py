@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.config import work_root
 from ledgerlens.functions.dates import parse_day_first
 from ledgerlens.operators import correlation, encoding, quantiles, reports
 from ledgerlens.plans import order_reports
@@ -55,18 +56,22 @@ def positive_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _describe_matrix(matrix: DataFrame) -> DataFrame:
-    cols = [r[0] for r in matrix.select("col_b").distinct().collect()]
-    return quantiles.describe_long(matrix, "col_b", "corr", sorted(cols))
+    # The matrix has k*k rows; it is written once so the column list and the
+    # summaries read the same copy instead of recomputing the correlation.
+    work_root(matrix.sparkSession)
+    fixed = matrix.checkpoint(eager=True)
+    cols = [r[0] for r in fixed.select("col_b").distinct().collect()]
+    return quantiles.describe_long(fixed, "col_b", "corr", sorted(cols))
 
 
 def describe_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of each column of the correlation matrix."""
-    return _describe_matrix(_matrix(spark, folder).persist())
+    return _describe_matrix(_matrix(spark, folder))
 
 
 def describe_positive_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of each column after non-positive cells are blanked."""
-    return _describe_matrix(correlation.positive_only(_matrix(spark, folder)).persist())
+    return _describe_matrix(correlation.positive_only(_matrix(spark, folder)))
 
 
 def _metric_rows(df: DataFrame, section: str, item_col: str | None, metrics: list[str]) -> DataFrame:
