@@ -72,3 +72,27 @@ def test_names_and_deny_list(spark):
         pass
     else:
         raise AssertionError("drop_columns must fail on an absent name")
+
+
+def test_replay_messages_round_trip(spark):
+    import json as pyjson
+
+    from ledgerlens.plans.feed_jobs import replay_messages
+    from ledgerlens.sources.json_codec import ORDER_EXPORT_HEADERS
+
+    # Invented order lines: commas and inch marks in names, nulls, a repeat.
+    rows = [
+        (1, 'Rack, 14" x 2", Oak', None, 3.5), (2, "plain", "FUR", None), (2, "plain", "FUR", None), (3, "Ünïcode ✓", "STA", 0.0),
+    ]
+    df = spark.createDataFrame(rows, "row_id long, product_name string, category string, sales double")
+    a = replay_messages(df.repartition(1), 42).collect()
+    b = replay_messages(df.repartition(3), 42).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert sorted(r["seq"] for r in a) == [0, 1, 2, 3] and {r["key"] for r in a} == {"1"}
+    back = {v: k for k, v in ORDER_EXPORT_HEADERS.items()}
+    decoded = []
+    for r in a:
+        obj = pyjson.loads(pyjson.loads(r["value"]))
+        assert list(obj) == ["Row ID", "Product Name", "Category", "Sales"]
+        decoded.append(tuple(obj[h] for h in obj) if all(back.get(h) for h in obj) else None)
+    assert sorted(decoded, key=str) == sorted(rows, key=str)
