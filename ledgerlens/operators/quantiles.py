@@ -13,9 +13,8 @@ sketches, which merge map-side and return values that occur in the data.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import work_root
@@ -29,10 +28,6 @@ def _qname(p: float) -> str:
     return f"q{round(p * 100):02d}"
 
 
-def _one_row(spark: SparkSession) -> DataFrame:
-    return spark.range(1).select(F.lit(1).alias("_one"))
-
-
 # Relative accuracy of the sketches that bracket exact quantiles, and the
 # half-width of each bracket in multiples of the sketch's rank error.
 BRACKET_ACCURACY = 10_000
@@ -114,18 +109,13 @@ def exact_quantiles(
         aggs.append(F.max(F.when(mine & (pos == F.floor(h)), F.col("_v"))).alias(f"_lo{_qname(p)}"))
         aggs.append(F.max(F.when(mine & (pos == F.ceil(h)), F.col("_v"))).alias(f"_hi{_qname(p)}"))
         aggs.append(F.max(F.when(mine, h - F.floor(h))).alias(f"_fr{_qname(p)}"))
-    agg = ranked.groupBy(*groups).agg(*aggs)
+    # Without groups a global aggregate: exactly one row, even with no values.
+    agg = ranked.groupBy(*group_by).agg(*aggs) if group_by else ranked.agg(*aggs)
     outs = []
     for p in probs:
         lo, hi, fr = (F.col(f"_{k}{_qname(p)}") for k in ("lo", "hi", "fr"))
         outs.append(F.when(fr == 0, lo).otherwise(lo + fr * (hi - lo)).alias(_qname(p)))
-    result = agg.select(*group_by, F.col("n").cast("long").alias("n"), *outs)
-    if not group_by:
-        # Keep one row even when nothing is non-null.
-        result = _one_row(spark).join(result, how="left").select(
-            F.coalesce("n", F.lit(0)).cast("long").alias("n"), *[_qname(p) for p in probs]
-        )
-    return result
+    return agg.select(*group_by, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), *outs)
 
 
 def _join_groups(left: DataFrame, right: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -147,15 +137,10 @@ def approx_quantiles(
     value of the column whose rank is within n/accuracy of p*n."""
     v = F.col(value_col).cast("double")
     base = df.where(F.col(value_col).isNotNull())
-    agg = base.groupBy(*group_by).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx(v, list(probs), accuracy).alias("_qs")
-    )
-    result = agg.select(*group_by, "n", *[F.col("_qs")[i].alias(_qname(p)) for i, p in enumerate(probs)])
-    if not group_by:
-        result = _one_row(df.sparkSession).join(result, how="left").select(
-            F.coalesce("n", F.lit(0)).cast("long").alias("n"), *[_qname(p) for p in probs]
-        )
-    return result
+    aggs = [F.count(F.lit(1)).alias("n"), F.percentile_approx(v, list(probs), accuracy).alias("_qs")]
+    # Without groups a global aggregate: exactly one row, even with no values.
+    agg = base.groupBy(*group_by).agg(*aggs) if group_by else base.agg(*aggs)
+    return agg.select(*group_by, "n", *[F.col("_qs")[i].alias(_qname(p)) for i, p in enumerate(probs)])
 
 
 def fences_from_quartiles(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column]:
