@@ -32,6 +32,9 @@ def _qname(p: float) -> str:
 # half-width of each bracket in multiples of the sketch's rank error.
 BRACKET_ACCURACY = 10_000
 BRACKET_WIDTH = 4
+# Groups up to this many values are small enough for Spark's exact
+# ``percentile`` aggregate, whose buffer holds a group's distinct values.
+SMALL_GROUP = 100_000
 
 
 def exact_quantiles(
@@ -46,8 +49,10 @@ def exact_quantiles(
     ``q25``, ``q50``, ... With groups, groups without values give no row;
     without groups there is always one row (quantiles null when n is 0).
 
-    Work: a mergeable sketch per group brackets each target position in a
-    narrow value band; one aggregate counts the rows below and inside every
+    Work: a mergeable sketch per group counts the group and brackets each
+    target position in a narrow value band. When every group is small
+    (``SMALL_GROUP`` values at most) Spark's exact ``percentile`` finishes the
+    job in one bounded aggregate. Otherwise one aggregate counts the rows below and inside every
     band and checks that the band holds the target positions (a band that
     does not is widened to its whole group, so the result is always exact);
     only the band rows are then ranked exactly. No pass shuffles the whole
@@ -73,6 +78,14 @@ def exact_quantiles(
         *[F.col("_b")[2 * i].alias(f"_L{i}") for i in range(len(probs))],
         *[F.col("_b")[2 * i + 1].alias(f"_U{i}") for i in range(len(probs))],
     ).checkpoint(eager=True)
+    largest = bands.agg(F.max("n")).first()[0] or 0
+    if largest <= SMALL_GROUP:
+        # Every group is small: one exact aggregate, its buffer bounded above.
+        qs = F.percentile(F.col("_v"), F.array(*[F.lit(p) for p in probs])).alias("_qs")
+        agg = base.groupBy(*group_by).agg(F.count(F.lit(1)).alias("n"), qs) if group_by else base.agg(
+            F.count(F.lit(1)).alias("n"), qs)
+        return agg.select(*group_by, F.col("n").cast("long").alias("n"),
+                          *[F.col("_qs")[i].alias(_qname(p)) for i, p in enumerate(probs)])
     # Rows below and inside each band, per group (partial aggregation).
     joined = _join_groups(base, bands, groups)
     counts = joined.groupBy(*groups).agg(

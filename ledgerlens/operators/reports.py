@@ -159,18 +159,21 @@ EXACT_BELOW = 1_000
 def approx_distinct_per_column(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Estimated distinct non-null values per column: (column, n_distinct).
 
-    One HyperLogLog++ pass estimates every column; columns whose estimate is
-    small get an exact recount in a second pass, so small counts are exact and
-    large ones stay within a few percent."""
+    Values are unpivoted to (column, value-as-text) and one HyperLogLog++
+    sketch per column estimates its distinct count (sketches merge map-side).
+    Columns whose estimate is small get an exact recount from the same long
+    form, so small counts are exact and large ones stay within a few percent."""
     spark = df.sparkSession
     cols = list(cols or df.columns)
-    est = df.agg(*[F.approx_count_distinct(F.col(c), DISTINCT_RSD).alias(c) for c in cols]).first()
-    small = [c for c in cols if est[c] <= EXACT_BELOW]
+    long = _long_text(df.select(*[F.col(f"`{c}`") for c in cols]), cols).where(F.col("value").isNotNull())
+    est = {r["column"]: r["n"] for r in long.groupBy("column").agg(
+        F.approx_count_distinct("value", DISTINCT_RSD).alias("n")).collect()}
+    small = [c for c in cols if est.get(c, 0) <= EXACT_BELOW]
     exact = {}
     if small:
-        row = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first()
-        exact = {c: row[c] for c in small}
-    rows = [(c, int(exact.get(c, est[c]))) for c in cols]
+        exact = {r["column"]: r["n"] for r in long.where(F.col("column").isin(small)).distinct()
+                 .groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = [(c, int(exact.get(c, est.get(c, 0)))) for c in cols]
     return spark.createDataFrame(rows, "column string, n_distinct bigint")
 
 

@@ -49,7 +49,11 @@ def _interp(vals, p):
     return vals[lo] + (h - lo) * (vals[hi] - vals[lo])
 
 
-def test_exact_quantiles_and_box_stats_brute_force(spark):
+@pytest.mark.parametrize("small_group", [0, 100_000], ids=["bands", "small"])
+def test_exact_quantiles_and_box_stats_brute_force(spark, monkeypatch, small_group):
+    from ledgerlens.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "SMALL_GROUP", small_group)
     rows = _skewed_rows()
     df = spark.createDataFrame(rows, "id long, g string, v double")
     q = {r["g"]: r for r in exact_quantiles(df, "v", (0.25, 0.5, 0.75), ["g"]).collect()}
@@ -140,6 +144,7 @@ def test_exact_quantiles_survive_a_poor_sketch(spark, monkeypatch):
 
     monkeypatch.setattr(quantiles, "BRACKET_ACCURACY", 10)
     monkeypatch.setattr(quantiles, "BRACKET_WIDTH", 0)
+    monkeypatch.setattr(quantiles, "SMALL_GROUP", 0)
     rows = _skewed_rows(1500, seed=11)
     df = spark.createDataFrame(rows, "id long, g string, v double")
     q = {r["g"]: r for r in quantiles.exact_quantiles(df, "v", (0.25, 0.5, 0.75), ["g"]).collect()}
