@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.config import work_root
 from ledgerlens.models import features
 from ledgerlens.operators.evaluation import roc_auc
 from ledgerlens.operators.sampling import train_test_split
@@ -34,12 +35,10 @@ def forest(label: str = features.PATIENT_LABEL, seed: int = SEED) -> RandomFores
 
 def fit_forest(train: DataFrame, label: str = features.PATIENT_LABEL, seed: int = SEED) -> RandomForestClassificationModel:
     """Fit on rows holding ``features`` and ``label``. The training rows are
-    persisted for the fit's many passes and released after it."""
-    cached = train.select("features", label).persist()
-    try:
-        return forest(label, seed).fit(cached)
-    finally:
-        cached.unpersist()
+    checkpointed first, so the fit's many passes read one materialised copy
+    with a cut lineage, partitioned by adaptive execution to the data's size."""
+    work_root(train.sparkSession)
+    return forest(label, seed).fit(train.select("features", label).checkpoint(eager=True))
 
 
 def predictions(model: RandomForestClassificationModel, rows: DataFrame, key: str = features.PATIENT_KEY,
@@ -71,20 +70,16 @@ def classify(df: DataFrame, seed: int = SEED) -> DataFrame:
     n_test and the hold-out roc_auc."""
     clean = features.clean_patients(df)
     train_raw, test_raw = train_test_split(clean, features.PATIENT_KEY, seed)
-    train_raw = train_raw.persist()
-    try:
-        cats = features.PATIENT_CATEGORIES
-        prep = Pipeline(stages=[
-            features.string_indexer(cats), features.one_hot_encoder(cats),
-        ]).fit(train_raw)
-        train = features.apply_category_encoding(prep, train_raw, cats)
-        test = features.apply_category_encoding(prep, test_raw, cats)
-        asm = features.assembler(train)
-        model = fit_forest(asm.transform(train), seed=seed)
-        auc = roc_auc(positive_score(model, asm.transform(test)), features.PATIENT_LABEL, "_score")
-        n_train = train_raw.count()
-    finally:
-        train_raw.unpersist()
+    work_root(df.sparkSession)
+    train_raw = train_raw.checkpoint(eager=True)
+    cats = features.PATIENT_CATEGORIES
+    prep = Pipeline(stages=[features.string_indexer(cats), features.one_hot_encoder(cats)]).fit(train_raw)
+    train = features.apply_category_encoding(prep, train_raw, cats)
+    test = features.apply_category_encoding(prep, test_raw, cats)
+    asm = features.assembler(train)
+    model = fit_forest(asm.transform(train), seed=seed)
+    auc = roc_auc(positive_score(model, asm.transform(test)), features.PATIENT_LABEL, "_score")
+    n_train = train_raw.count()
     n_test = test_raw.count()
     return auc.select(
         F.lit(n_train).cast("long").alias("n_train"), F.lit(n_test).cast("long").alias("n_test"),
@@ -93,7 +88,7 @@ def classify(df: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def save_model(model: RandomForestClassificationModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    model.write().save(path)
 
 
 def load_model(path: str) -> RandomForestClassificationModel:

@@ -14,6 +14,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.config import work_root
+
 SEED = 42
 FEATURES = ("row_id", "postal_code")
 TARGET = "sales"
@@ -36,16 +38,15 @@ def regressor_pipeline(seed: int = SEED) -> Pipeline:
 
 
 def fit(rows: DataFrame, seed: int = SEED) -> PipelineModel:
-    """Fit on prepared rows, persisted for the boosting passes."""
-    cached = rows.persist()
-    try:
-        return regressor_pipeline(seed).fit(cached)
-    finally:
-        cached.unpersist()
+    """Fit on prepared rows. The rows are checkpointed first: the boosting
+    passes read one materialised copy with a cut lineage, partitioned by
+    adaptive execution to the data's size."""
+    work_root(rows.sparkSession)
+    return regressor_pipeline(seed).fit(rows.checkpoint(eager=True))
 
 
 def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    model.write().save(path)
 
 
 def load(path: str) -> PipelineModel:
