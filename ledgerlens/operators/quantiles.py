@@ -33,8 +33,9 @@ def _qname(p: float) -> str:
 BRACKET_ACCURACY = 10_000
 BRACKET_WIDTH = 4
 # Groups up to this many values are small enough for Spark's exact
-# ``percentile`` aggregate, whose buffer holds a group's distinct values.
-SMALL_GROUP = 100_000
+# ``percentile`` aggregate, whose buffer holds a group's distinct values
+# (tens of MB at this bound).
+SMALL_GROUP = 1_000_000
 
 
 def exact_quantiles(
