@@ -37,9 +37,8 @@ REPORT_UNUSED_COLUMNS = (
 def drop_if_present(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Drop each listed column the table has; absent names are ignored.
     Names are matched literally, so dotted or hyphenated names work."""
-    present = set(df.columns)
-    keep = [c for c in df.columns if c not in set(names) or c not in present]
-    return df.select(*[F.col(f"`{c}`") for c in keep])
+    deny = set(names)
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in deny])
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
