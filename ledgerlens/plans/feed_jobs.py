@@ -87,8 +87,15 @@ def stream_mae(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_metrics_per_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The metrics published after each micro-batch."""
-    return _run_metrics(spark, folder, "feed-metrics").select("batch_id", "n", "mse", "mae")
+    """The metrics published after each micro-batch: batch id, running n,
+    MSE and MAE, and the JSON message sent to the metrics topic."""
+    f = _folders(spark, "feed-metrics")
+    pipeline.run_metrics_stage(spark, raw_topic(folder), f, metrics_topic=FolderTopic(f.table("metrics_topic")))
+    series = pipeline.read_metrics(spark, f).select("batch_id", "n", "mse", "mae")
+    sent = metrics.read_batches(spark, f.table("metrics_topic"), "key string, value string").select(
+        "batch_id", F.col("value").alias("message")
+    )
+    return series.join(sent, "batch_id", "left")
 
 
 def order_stream_monitor(spark: SparkSession, folder: str) -> DataFrame:

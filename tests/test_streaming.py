@@ -242,3 +242,11 @@ def test_kafka_source_starts_at_earliest():
     opts = kafka_source_options(KafkaTopic("orders.raw", {"kafka.bootstrap.servers": "broker:9092"}))
     assert opts["subscribe"] == "orders.raw" and opts["startingOffsets"] == "earliest"
     assert opts["kafka.bootstrap.servers"] == "broker:9092" and opts["failOnDataLoss"] == "true"
+
+
+def test_metrics_message_per_batch(spark):
+    rows = feed_jobs.stream_metrics_per_batch(spark, odd_dir()).collect()
+    assert rows
+    for r in rows:
+        msg = json.loads(r["message"])
+        assert msg["n"] == r["n"] and msg["MSE"] == pytest.approx(r["mse"]) and msg["MAE"] == pytest.approx(r["mae"])
