@@ -190,3 +190,13 @@ def stream_score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     pipeline.run_score_stage(spark, raw_topic(folder), f, model=model, only_with_target=True)
     pipeline.run_metrics_stage(spark, raw_topic(folder), f, model=model, metrics_topic=FolderTopic(f.table("metrics_topic")))
     return pipeline.read_scored(spark, f)
+
+
+def stream_scored_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Running MSE and MAE after every record scored by the saved boosted-tree
+    regressor (trained and saved from the order export, loaded once)."""
+    path, _ = _train_regressor(spark, folder)
+    model = regressor.load(path)
+    f = _folders(spark, "feed-model-history")
+    pipeline.run_history_stage(spark, raw_topic(folder), f, model=model)
+    return pipeline.read_history(spark, f)

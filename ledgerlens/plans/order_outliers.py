@@ -47,20 +47,20 @@ SELECT o.* FROM order_lines o, {_FENCES} f WHERE o.sales BETWEEN f.lo AND f.hi
 """
 
 
-def _box_sql(source: str) -> str:
+def _box_sql(source: str, key: str = "category") -> str:
     return f"""
 WITH src AS ({source}),
 q AS (
-  SELECT category, count(*) AS n, quantile_cont(sales, 0.25) AS q1, quantile_cont(sales, 0.5) AS median,
+  SELECT {key}, count(*) AS n, quantile_cont(sales, 0.25) AS q1, quantile_cont(sales, 0.5) AS median,
          quantile_cont(sales, 0.75) AS q3
-  FROM src WHERE category IS NOT NULL AND sales IS NOT NULL GROUP BY category
+  FROM src WHERE {key} IS NOT NULL AND sales IS NOT NULL GROUP BY {key}
 )
-SELECT q.category, q.n, q.q1, q.median, q.q3,
+SELECT q.{key}, q.n, q.q1, q.median, q.q3,
        least(min(CASE WHEN s.sales >= q.q1 - 1.5 * (q.q3 - q.q1) THEN s.sales END), q.q1) AS whisker_low,
        greatest(max(CASE WHEN s.sales <= q.q3 + 1.5 * (q.q3 - q.q1) THEN s.sales END), q.q3) AS whisker_high,
        count(*) FILTER (WHERE s.sales < q.q1 - 1.5 * (q.q3 - q.q1) OR s.sales > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
-FROM q JOIN src s ON s.category = q.category AND s.sales IS NOT NULL
-GROUP BY q.category, q.n, q.q1, q.median, q.q3
+FROM q JOIN src s ON s.{key} = q.{key} AND s.sales IS NOT NULL
+GROUP BY q.{key}, q.n, q.q1, q.median, q.q3
 """
 
 
@@ -81,6 +81,15 @@ def box_stats_after_filter(spark: SparkSession, folder: str) -> DataFrame:
 BOX_STATS_AFTER_FILTER_SQL = _box_sql(f"SELECT category, sales FROM ({IQR_FILTER_SQL})")
 
 
+def box_stats_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-state box-plot figures of sales over all rows; the top state holds
+    a fifth of the lines."""
+    return quantiles.box_stats(order_lines(spark, folder), "state", "sales")
+
+
+BOX_STATS_BY_STATE_SQL = _box_sql("SELECT state, sales FROM order_lines", "state")
+
+
 def approx_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-category box-plot figures with sketch quartiles."""
     return quantiles.box_stats(order_lines(spark, folder), "category", "sales", approximate=True)

@@ -13,6 +13,7 @@ CASES = [
     (q.iqr_filter, q.IQR_FILTER_SQL),
     (q.box_stats, q.BOX_STATS_SQL),
     (q.box_stats_after_filter, q.BOX_STATS_AFTER_FILTER_SQL),
+    (q.box_stats_by_state, q.BOX_STATS_BY_STATE_SQL),
     (q.outlier_removal_summary, q.OUTLIER_REMOVAL_SUMMARY_SQL),
     (q.histogram, q.HISTOGRAM_SQL),
     (q.distinct_per_column, q.DISTINCT_PER_COLUMN_SQL),

@@ -250,3 +250,12 @@ def test_metrics_message_per_batch(spark):
     for r in rows:
         msg = json.loads(r["message"])
         assert msg["n"] == r["n"] and msg["MSE"] == pytest.approx(r["mse"]) and msg["MAE"] == pytest.approx(r["mae"])
+
+
+def test_scored_history_with_saved_model(spark):
+    h = sorted(feed_jobs.stream_scored_history(spark, odd_dir()).collect(), key=lambda r: r["n"])
+    scored = {(r["partition"], r["offset"]): (r["sales"], r["prediction"])
+              for r in feed_jobs.stream_score_saved_model(spark, odd_dir()).collect()}
+    assert [r["n"] for r in h] == list(range(1, len(scored) + 1))
+    sq = sum((s - p) ** 2 for s, p in scored.values())
+    assert h[-1]["mse"] == pytest.approx(sq / len(scored), rel=1e-6)
