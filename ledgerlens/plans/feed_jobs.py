@@ -39,7 +39,7 @@ def topic_source(spark: SparkSession, folder: str) -> DataFrame:
     f = _folders(spark, "topic-source")
     stream = read_topic(spark, raw_topic(folder)).select("partition", "offset", "key", "value", "timestamp")
     run_available(topic_writer(stream, FolderTopic(f.table("consumed")), f.checkpoint("consume")))
-    return spark.read.schema("partition int, offset bigint, key string, value string, timestamp timestamp").parquet(
+    return spark.read.schema("partition int, offset bigint, key string, value string, timestamp timestamp_ntz").parquet(
         f.table("consumed")
     )
 

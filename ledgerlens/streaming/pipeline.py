@@ -67,7 +67,7 @@ def publish_batch(messages: DataFrame, topic: Topic | None, batch_id: int) -> No
 
 
 RECORDS_SCHEMA = (
-    "partition int, offset bigint, timestamp timestamp, value string, row_id bigint, postal_code double, "
+    "partition int, offset bigint, timestamp timestamp_ntz, value string, row_id bigint, postal_code double, "
     "sales double, extra map<string,string>, key string, message string, kind string"
 )
 

@@ -3,7 +3,8 @@
 A topic is either a Kafka topic (``KafkaTopic``) or a folder of Parquet files
 with the same columns standing in for one (``FolderTopic``). Sources always
 start from the earliest record and expose ``topic, partition, offset, key,
-value, timestamp`` with key and value as text. Sinks checkpoint their
+value, timestamp`` with key and value as text and the timestamp without a
+zone (as the message log stores it). Sinks checkpoint their
 progress: the folder sink is Spark's file sink, which commits each
 micro-batch exactly once through its metadata log; Kafka is at least once.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 MESSAGE_SCHEMA = (
-    "topic string, partition int, offset bigint, key string, value string, timestamp timestamp"
+    "topic string, partition int, offset bigint, key string, value string, timestamp timestamp_ntz"
 )
 
 
@@ -57,7 +58,7 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
         raw = spark.readStream.format("kafka").options(**kafka_source_options(topic)).load()
         return raw.select(
             "topic", "partition", "offset", F.col("key").cast("string").alias("key"),
-            F.col("value").cast("string").alias("value"), "timestamp",
+            F.col("value").cast("string").alias("value"), F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
         )
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if topic.file_glob:

@@ -259,3 +259,19 @@ def test_scored_history_with_saved_model(spark):
     assert [r["n"] for r in h] == list(range(1, len(scored) + 1))
     sq = sum((s - p) ** 2 for s, p in scored.values())
     assert h[-1]["mse"] == pytest.approx(sq / len(scored), rel=1e-6)
+
+
+def test_messages_unchanged_under_another_time_zone(spark):
+    folder = odd_dir()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = feed_jobs.topic_source(spark, folder)
+        table = spark.read.parquet(os.path.join(folder, "order_feed.parquet")).select(*got.columns)
+        assert got.exceptAll(table).count() == 0 and table.exceptAll(got).count() == 0
+        bad = feed_jobs.feed_malformed_messages(spark, folder)
+        joined = bad.join(table, ["partition", "offset"]).where(
+            (bad["timestamp"] != table["timestamp"]) | ~bad["value"].eqNullSafe(table["value"]))
+        assert joined.count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
