@@ -100,3 +100,20 @@ def test_forest_and_classifier(spark):
     assert res["n_train"] + res["n_test"] == kept
     assert abs(res["n_train"] / kept - 0.7) <= 0.02
     assert res["roc_auc"] >= 0.85
+
+
+def test_approx_describe_ranks(spark):
+    folder = odd_dir()
+    exact = {r["column"]: r for r in q.describe_columns(spark, folder).collect()}
+    for r in q.approx_describe_columns(spark, folder).collect():
+        e = exact[r["column"]]
+        assert (r["count"], r["min"], r["max"]) == (e["count"], e["min"], e["max"])
+        assert r["mean"] == pytest.approx(e["mean"]) and r["std"] == pytest.approx(e["std"])
+        col = r["column"]
+        sql = f"SELECT {q._NUM.format(c=col)} FROM patient_records"
+        vals = sorted(v for (v,) in rows_of_duckdb(folder, sql) if v is not None)
+        n = len(vals)
+        for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+            below = sum(1 for v in vals if v < r[name])
+            at_most = sum(1 for v in vals if v <= r[name])
+            assert below - 0.01 * n <= p * n <= at_most + 0.01 * n, (col, name)

@@ -96,3 +96,25 @@ def test_replay_messages_round_trip(spark):
         assert list(obj) == ["Row ID", "Product Name", "Category", "Sales"]
         decoded.append(tuple(obj[h] for h in obj) if all(back.get(h) for h in obj) else None)
     assert sorted(decoded, key=str) == sorted(rows, key=str)
+
+
+def test_json_encode_rows_parse_back(spark):
+    import json as pyjson
+    import math
+
+    from conftest import odd_dir
+    from ledgerlens.plans.order_codecs import json_encode_rows
+
+    folder = odd_dir()
+    table = {r["row_id"]: r.asDict() for r in spark.read.parquet(os.path.join(folder, "order_lines.parquet")).collect()}
+    rows = json_encode_rows(spark, folder).collect()
+    assert len(rows) == spark.read.parquet(os.path.join(folder, "order_lines.parquet")).count()
+    for r in rows[:2000]:
+        obj = pyjson.loads(r["json"])
+        want = table[r["row_id"]]
+        assert list(obj) == list(want)
+        for k, v in want.items():
+            if isinstance(v, float) and not math.isnan(v):
+                assert obj[k] == v
+            else:
+                assert obj[k] == v, k
