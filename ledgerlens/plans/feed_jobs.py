@@ -18,7 +18,7 @@ from ledgerlens.models import regressor
 from ledgerlens.operators import evaluation, sampling
 from ledgerlens.sources import json_codec
 from ledgerlens.sources.tables import ORDER_FEED, ORDER_LINES, order_lines
-from ledgerlens.streaming import metrics, pipeline
+from ledgerlens.streaming import metrics, stages
 from ledgerlens.streaming.topics import FolderTopic, read_topic, run_available, topic_writer
 
 RAW_TOPIC = "orders.raw"
@@ -30,8 +30,8 @@ def raw_topic(folder: str) -> FolderTopic:
     return FolderTopic(path=folder, name=RAW_TOPIC, file_glob=f"{ORDER_FEED}.parquet")
 
 
-def _folders(spark: SparkSession, job: str) -> pipeline.StageFolders:
-    return pipeline.StageFolders(new_work_dir(spark, job))
+def _folders(spark: SparkSession, job: str) -> stages.StageFolders:
+    return stages.StageFolders(new_work_dir(spark, job))
 
 
 def topic_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,28 +47,28 @@ def topic_source(spark: SparkSession, folder: str) -> DataFrame:
 def feed_clean_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned records of the raw topic (one per well-formed message)."""
     f = _folders(spark, "feed-clean")
-    pipeline.run_clean_stage(spark, raw_topic(folder), f)
-    return pipeline.read_clean(spark, f)
+    stages.run_clean_stage(spark, raw_topic(folder), f)
+    return stages.read_clean(spark, f)
 
 
 def feed_malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined messages of the raw topic."""
     f = _folders(spark, "feed-quarantine")
-    pipeline.run_clean_stage(spark, raw_topic(folder), f)
-    return pipeline.read_quarantine(spark, f)
+    stages.run_clean_stage(spark, raw_topic(folder), f)
+    return stages.read_quarantine(spark, f)
 
 
 def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     """Stand-in model predictions for every cleaned record."""
     f = _folders(spark, "feed-score")
-    pipeline.run_score_stage(spark, raw_topic(folder), f)
-    return pipeline.read_scored(spark, f)
+    stages.run_score_stage(spark, raw_topic(folder), f)
+    return stages.read_scored(spark, f)
 
 
 def _run_metrics(spark: SparkSession, folder: str, job: str) -> DataFrame:
     f = _folders(spark, job)
-    pipeline.run_metrics_stage(spark, raw_topic(folder), f, metrics_topic=FolderTopic(f.table("metrics_topic")))
-    return pipeline.read_metrics(spark, f)
+    stages.run_metrics_stage(spark, raw_topic(folder), f, metrics_topic=FolderTopic(f.table("metrics_topic")))
+    return stages.read_metrics(spark, f)
 
 
 def _final(series: DataFrame, cols: list[str]) -> DataFrame:
@@ -90,8 +90,8 @@ def stream_metrics_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics published after each micro-batch: batch id, running n,
     MSE and MAE, and the JSON message sent to the metrics topic."""
     f = _folders(spark, "feed-metrics")
-    pipeline.run_metrics_stage(spark, raw_topic(folder), f, metrics_topic=FolderTopic(f.table("metrics_topic")))
-    series = pipeline.read_metrics(spark, f).select("batch_id", "n", "mse", "mae")
+    stages.run_metrics_stage(spark, raw_topic(folder), f, metrics_topic=FolderTopic(f.table("metrics_topic")))
+    series = stages.read_metrics(spark, f).select("batch_id", "n", "mse", "mae")
     sent = metrics.read_batches(spark, f.table("metrics_topic"), "key string, value string").select(
         "batch_id", F.col("value").alias("message")
     )
@@ -103,16 +103,16 @@ def order_stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
     running MSE and MAE; the final metrics."""
     f = _folders(spark, "feed-monitor")
     source = raw_topic(folder)
-    pipeline.run_clean_stage(spark, source, f)
-    pipeline.run_metrics_stage(spark, source, f, metrics_topic=FolderTopic(f.table("metrics_topic")))
-    return _final(pipeline.read_metrics(spark, f), ["n", "mse", "mae"])
+    stages.run_clean_stage(spark, source, f)
+    stages.run_metrics_stage(spark, source, f, metrics_topic=FolderTopic(f.table("metrics_topic")))
+    return _final(stages.read_metrics(spark, f), ["n", "mse", "mae"])
 
 
 def metric_history(spark: SparkSession, folder: str) -> DataFrame:
     """Running MSE and MAE after every scored message."""
     f = _folders(spark, "feed-history")
-    pipeline.run_history_stage(spark, raw_topic(folder), f)
-    return pipeline.read_history(spark, f)
+    stages.run_history_stage(spark, raw_topic(folder), f)
+    return stages.read_history(spark, f)
 
 
 def latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,9 +187,9 @@ def stream_score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     path, _ = _train_regressor(spark, folder)
     model = regressor.load(path)
     f = _folders(spark, "feed-saved-model")
-    pipeline.run_score_stage(spark, raw_topic(folder), f, model=model, only_with_target=True)
-    pipeline.run_metrics_stage(spark, raw_topic(folder), f, model=model, metrics_topic=FolderTopic(f.table("metrics_topic")))
-    return pipeline.read_scored(spark, f)
+    stages.run_score_stage(spark, raw_topic(folder), f, model=model, only_with_target=True)
+    stages.run_metrics_stage(spark, raw_topic(folder), f, model=model, metrics_topic=FolderTopic(f.table("metrics_topic")))
+    return stages.read_scored(spark, f)
 
 
 def stream_scored_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,5 +198,5 @@ def stream_scored_history(spark: SparkSession, folder: str) -> DataFrame:
     path, _ = _train_regressor(spark, folder)
     model = regressor.load(path)
     f = _folders(spark, "feed-model-history")
-    pipeline.run_history_stage(spark, raw_topic(folder), f, model=model)
-    return pipeline.read_history(spark, f)
+    stages.run_history_stage(spark, raw_topic(folder), f, model=model)
+    return stages.read_history(spark, f)

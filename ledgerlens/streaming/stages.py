@@ -44,7 +44,7 @@ _PARTITION_WEIGHT = float(2 ** 62)
 
 @dataclass(frozen=True)
 class StageFolders:
-    """Where a pipeline keeps its checkpoints and tables."""
+    """Where a set of stream stages keeps its checkpoints and tables."""
 
     root: str
 

@@ -14,7 +14,7 @@ import pytest
 
 from conftest import data_dir, odd_dir
 from ledgerlens.plans import feed_jobs
-from ledgerlens.streaming import pipeline
+from ledgerlens.streaming import stages
 from ledgerlens.streaming.topics import FolderTopic
 
 DENY = {
@@ -139,26 +139,26 @@ def test_restart_resumes_without_recount(spark, odd_expected):
     _, paths = _split_feed(spark, odd_dir(), 4)
     topic_dir = tempfile.mkdtemp(prefix="feed-topic-")
     source = FolderTopic(path=topic_dir, name="orders.raw", max_files_per_batch=1)
-    folders = pipeline.StageFolders(tempfile.mkdtemp(prefix="feed-work-"))
+    folders = stages.StageFolders(tempfile.mkdtemp(prefix="feed-work-"))
     _install(paths, topic_dir, 2)
-    pipeline.run_metrics_stage(spark, source, folders)
-    pipeline.run_history_stage(spark, source, folders)
-    pipeline.run_clean_stage(spark, source, folders)
-    first = pipeline.read_metrics(spark, folders).orderBy("batch_id").collect()
+    stages.run_metrics_stage(spark, source, folders)
+    stages.run_history_stage(spark, source, folders)
+    stages.run_clean_stage(spark, source, folders)
+    first = stages.read_metrics(spark, folders).orderBy("batch_id").collect()
     assert len(first) == 2
     _install(paths, topic_dir, 4)
-    pipeline.run_metrics_stage(spark, source, folders)
-    pipeline.run_history_stage(spark, source, folders)
-    pipeline.run_clean_stage(spark, source, folders)
-    series = pipeline.read_metrics(spark, folders).orderBy("batch_id").collect()
+    stages.run_metrics_stage(spark, source, folders)
+    stages.run_history_stage(spark, source, folders)
+    stages.run_clean_stage(spark, source, folders)
+    series = stages.read_metrics(spark, folders).orderBy("batch_id").collect()
     assert len(series) == 4 and [r["n"] for r in series] == sorted(r["n"] for r in series)
     assert series[-1]["n"] == len(hist)
     assert series[-1]["mse"] == pytest.approx(hist[-1][3], rel=1e-12)
-    h = pipeline.read_history(spark, folders).orderBy("n").collect()
+    h = stages.read_history(spark, folders).orderBy("n").collect()
     assert [r["n"] for r in h] == list(range(1, len(hist) + 1))
     assert h[-1]["mae"] == pytest.approx(hist[-1][4], rel=1e-9)
-    clean = pipeline.read_clean(spark, folders).count()
-    bad = pipeline.read_quarantine(spark, folders).count()
+    clean = stages.read_clean(spark, folders).count()
+    bad = stages.read_quarantine(spark, folders).count()
     assert clean + bad == spark.read.parquet(os.path.join(odd_dir(), "order_feed.parquet")).count()
 
 
@@ -212,10 +212,10 @@ def test_decoded_rows_match_plain_python(spark, odd_expected):
 
 
 def test_clean_messages_topic(spark):
-    folders = pipeline.StageFolders(tempfile.mkdtemp(prefix="feed-msgs-"))
-    pipeline.run_clean_stage(spark, feed_jobs.raw_topic(odd_dir()), folders)
-    msgs = pipeline.read_clean_messages(spark, folders).collect()
-    clean = {(r["partition"], r["offset"]): r for r in pipeline.read_clean(spark, folders).collect()}
+    folders = stages.StageFolders(tempfile.mkdtemp(prefix="feed-msgs-"))
+    stages.run_clean_stage(spark, feed_jobs.raw_topic(odd_dir()), folders)
+    msgs = stages.read_clean_messages(spark, folders).collect()
+    clean = {(r["partition"], r["offset"]): r for r in stages.read_clean(spark, folders).collect()}
     assert len(msgs) == len(clean)
     for m in msgs[:300]:
         obj = json.loads(m["value"])
