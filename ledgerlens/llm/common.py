@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +42,16 @@ def null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
     cond = [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys]
     return left.join(renamed, cond, how).drop(*[f"_right_{k}" for k in keys])
+
+
+def ship_by_value(module: str) -> None:
+    """Send the functions of ``module`` to executors inside the tasks, so the
+    package need not be installed there."""
+    register_pickle_by_value(sys.modules[module])
+
+
+def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df`` at most, chosen by a hash of ``key``: the
+    same rows however the table is split, and all of a smaller table."""
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(F.lit(23), key), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0))
