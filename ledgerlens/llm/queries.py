@@ -24,7 +24,11 @@ URL_RULES = (
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats passages of the benchmark items."""
-    found = decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return contamination(decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")))
+
+
+def contamination(found: DataFrame) -> DataFrame:
+    """Figures and verdict for each document, given its benchmark passages."""
     covered = F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1))
     items = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item"])))
     return found.select(
