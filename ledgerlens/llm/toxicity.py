@@ -88,12 +88,18 @@ def suggest_patterns(labelled: DataFrame) -> list[str]:
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(share / base) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0.0)
     found = (
-        stems.where("toxic >= 3").select("stem", share.alias("share"), surprise.alias("surprise"))
+        stems.where("toxic >= 3").select("stem", "toxic", share.alias("share"), surprise.alias("surprise"))
         .where((F.col("share") >= 0.5) & (F.col("surprise") > np.log(1e6)))
         .orderBy(F.desc("surprise"), "stem").limit(4 * MAX_PATTERNS).collect()
     )
+    # A beginning that a longer one replaces in nearly all toxic documents is too general.
+    longer = {r.stem[:n]: 0 for r in found for n in STEMS if n < len(r.stem)}
+    for r in found:
+        for n in STEMS:
+            if n < len(r.stem):
+                longer[r.stem[:n]] = max(longer[r.stem[:n]], r.toxic)
     kept: dict[str, float] = {}
-    for r in sorted(found, key=lambda r: len(r.stem)):
+    for r in sorted((r for r in found if longer.get(r.stem, 0) < 0.9 * r.toxic), key=lambda r: len(r.stem)):
         # A longer beginning earns its place only by being surer than the shorter one.
         if all(kept.get(r.stem[:n], 0.0) < r.share - 0.05 for n in STEMS if n < len(r.stem)):
             kept[r.stem] = r.share
