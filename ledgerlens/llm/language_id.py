@@ -27,8 +27,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"
 UNKNOWN_LANGUAGE = "und"
 #: Words whose scores a task remembers; it starts afresh beyond that.
-KNOWN_WORDS = 300_000
-WORDS_AT_ONCE = 200_000
+KNOWN_WORDS = 150_000
+WORDS_AT_ONCE = 100_000
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -135,13 +135,19 @@ def train(labelled: DataFrame, text: str, lang: str, vocabulary: str) -> PieceMo
         for batch in batches:
             for language, texts in batch.groupby("lang")["text"]:
                 words: Counter[str] = Counter()
-                for t in texts:
+                for at, t in enumerate(texts, 1):
                     words.update(text_words(t))
-                cuts, uses = cutter.encode(list(words), num_threads=1), list(words.values())
-                ids = np.fromiter((i for cut in cuts for i in cut), np.int64)
-                found = np.bincount(ids, np.repeat(uses, [len(cut) for cut in cuts])) if len(ids) else np.zeros(0)
-                used = np.flatnonzero(found)
-                yield pd.DataFrame({"lang": language, "piece": np.append(used, -1), "n": np.append(found[used], len(texts)).astype("int64")})
+                    if len(words) >= WORDS_AT_ONCE or at == len(texts):
+                        yield piece_counts(cutter, language, words)
+                        words.clear()
+                yield pd.DataFrame({"lang": [language], "piece": [-1], "n": [len(texts)]})
+
+    def piece_counts(cutter, language: str, words: Counter[str]) -> pd.DataFrame:
+        cuts, uses = cutter.encode(list(words), num_threads=1), list(words.values())
+        ids = np.fromiter((i for cut in cuts for i in cut), np.int64)
+        found = np.bincount(ids, np.repeat(uses, [len(cut) for cut in cuts])) if len(ids) else np.zeros(0)
+        used = np.flatnonzero(found)
+        return pd.DataFrame({"lang": language, "piece": used, "n": found[used].astype("int64")})
 
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     totals = rows.mapInPandas(count, "lang string, piece long, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
