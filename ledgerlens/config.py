@@ -9,7 +9,7 @@ setting gets a fresh private folder, so tests and laptops work unchanged.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -19,7 +19,8 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether driver and executors are one process, as on a laptop."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def work_root(spark: SparkSession) -> str:
@@ -45,7 +46,6 @@ def work_root(spark: SparkSession) -> str:
             "jobs that keep work files on a cluster."
         )
     root = tempfile.mkdtemp(prefix="ledgerlens-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -55,24 +55,10 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote URIs."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, for local paths and any Hadoop URI."""
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """True when ``path`` exists in the file system that Spark resolves it to."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -80,14 +66,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
     count (range partitioning for exact ranks) use it so one setting sizes all
     shuffles for the cluster."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def spread(df):
-    """``df`` itself when it already has at least as many partitions as the
-    session has cores, else round-robin repartitioned over them. Heavy
-    per-row work (JSON text, numpy passes) then uses every core even when the
-    input is one small file; large inputs are left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

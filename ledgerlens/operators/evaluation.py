@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.config import work_root
 from ledgerlens.operators.ordering import running_sums
 
 # Fixed-point type for accumulated errors.
@@ -32,6 +33,9 @@ def roc_auc(df: DataFrame, label_col: str, score_col: str) -> DataFrame:
         F.count_if(F.col("_y") == 1).cast("long").alias("_pos"),
         F.count_if(F.col("_y") == 0).cast("long").alias("_neg"),
     )
+    # Accumulating reads the table several times; the scores are computed once.
+    work_root(df.sparkSession)
+    per = per.checkpoint()
     cum = running_sums(per, "_s", [F.col("_s").asc()], {"_cneg": F.col("_neg")})
     below = F.col("_cneg") - F.col("_neg")
     # Twice the U statistic, in exact integer arithmetic.

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.config import work_root
 from ledgerlens.functions.dates import month_text, parse_day_first, year_text
 from ledgerlens.operators.ordering import sequence_numbers
 
@@ -38,6 +39,9 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
     ranges of the count, so even a column with millions of values is ranked
     without a single-task sort."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
+    # Ranking reads the counts several times.
+    work_root(df.sparkSession)
+    counts = counts.checkpoint()
     keyed = counts.withColumn("_neg", -F.col("count"))
     ranked = sequence_numbers(keyed, "_neg", [F.col("_neg").asc(), F.col(col).asc()], "_seq")
     return ranked.select(col, "count", (F.col("_seq") + 1).cast("int").alias("rank"))
@@ -106,15 +110,18 @@ def period_category_pivot(
     category_col: str,
     amount_col: str,
     categories: Sequence[str],
+    period: str = "month",
 ) -> DataFrame:
-    """Monthly totals laid out wide, one column per listed category (matched
-    exactly). A month appears when it has a row with a parsed date and a listed
-    category; a (month, category) cell without rows is null."""
-    d = parse_day_first(F.col(date_col))
-    rows = df.select(month_text(d).alias("order_month"), F.col(category_col), F.col(amount_col)).where(
-        F.col("order_month").isNotNull() & F.col(category_col).isin(list(categories))
+    """Totals per month or year laid out wide, one column per listed category
+    (matched exactly). A period appears when it has a row with a parsed date
+    and a listed category; a cell without rows is null. The first column is
+    ``order_month`` or ``order_year``."""
+    d, label = parse_day_first(F.col(date_col)), f"order_{period}"
+    text = {"month": month_text, "year": year_text}[period](d)
+    rows = df.select(text.alias(label), F.col(category_col), F.col(amount_col)).where(
+        F.col(label).isNotNull() & F.col(category_col).isin(list(categories))
     )
-    return rows.groupBy("order_month").pivot(category_col, list(categories)).agg(money_sum(amount_col))
+    return rows.groupBy(label).pivot(category_col, list(categories)).agg(money_sum(amount_col))
 
 
 def sales_by_key(df: DataFrame, key: str, amount_col: str) -> DataFrame:
@@ -148,36 +155,25 @@ def head_rows(df: DataFrame, order_col: str, n: int = 5) -> DataFrame:
     return df.orderBy(F.col(order_col).asc_nulls_last()).limit(n)
 
 
-# Relative standard deviation of the HyperLogLog++ sketch used for estimates;
-# 1% keeps a 10% error bound ten deviations away.
-DISTINCT_RSD = 0.01
-# Estimates at or below this are replaced by an exact count, which is cheap
-# there because partial aggregation leaves at most this many values per task.
-EXACT_BELOW = 1_000
+# Base-2 logarithm of the entries a distinct-count sketch keeps: counts below
+# it are exact, larger ones within a few percent.
+SKETCH_SIZE = 12
 
 
 def approx_distinct_per_column(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Estimated distinct non-null values per column: (column, n_distinct).
 
-    Values are unpivoted to (column, value-as-text) and one HyperLogLog++
-    sketch per column estimates its distinct count (sketches merge map-side).
-    Columns whose estimate is small get an exact recount from the same long
-    form, so small counts are exact and large ones stay within a few percent."""
-    spark = df.sparkSession
+    Values are unpivoted to (column, value-as-text) and one theta sketch per
+    column estimates its distinct count (sketches merge map-side)."""
     cols = list(cols or df.columns)
-    long = _long_text(df.select(*[F.col(f"`{c}`") for c in cols]), cols).where(F.col("value").isNotNull())
-    est = {r["column"]: r["n"] for r in long.groupBy("column").agg(
-        F.approx_count_distinct("value", DISTINCT_RSD).alias("n")).collect()}
-    small = [c for c in cols if est.get(c, 0) <= EXACT_BELOW]
-    exact = {}
-    if small:
-        exact = {r["column"]: r["n"] for r in long.where(F.col("column").isin(small)).distinct()
-                 .groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = [(c, int(exact.get(c, est.get(c, 0)))) for c in cols]
-    return spark.createDataFrame(rows, "column string, n_distinct bigint")
+    # An empty sketch keeps the row of a column that is all null.
+    long = _long_text(df.select(*[F.col(f"`{c}`") for c in cols]), cols)
+    found = long.groupBy("column").agg(F.theta_sketch_estimate(F.theta_sketch_agg("value", SKETCH_SIZE)).alias("n"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(found, "column", "left").select("column", F.coalesce("n", F.lit(0)).cast("long").alias("n_distinct"))
 
 
 def approx_count_distinct(df: DataFrame, col: str) -> DataFrame:
     """Estimated distinct non-null values of ``col`` as one row ``n``; exact
-    when the estimate is small."""
+    when there are few."""
     return approx_distinct_per_column(df, [col]).select("n_distinct").withColumnRenamed("n_distinct", "n")

@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.config import new_work_dir, spread
+from ledgerlens.config import new_work_dir
 from ledgerlens.models import regressor
 from ledgerlens.operators import evaluation, sampling
 from ledgerlens.sources import json_codec
-from ledgerlens.sources.tables import ORDER_FEED, ORDER_LINES, order_lines
+from ledgerlens.sources.tables import ORDER_FEED, ORDER_LINES, order_lines, table_pattern
 from ledgerlens.streaming import metrics, stages
 from ledgerlens.streaming.topics import FolderTopic, read_topic, run_available, topic_writer
 
@@ -27,7 +27,7 @@ REPLAY_SEED = 42
 
 def raw_topic(folder: str) -> FolderTopic:
     """The raw order topic as stored in a folder of tables."""
-    return FolderTopic(path=folder, name=RAW_TOPIC, file_glob=f"{ORDER_FEED}.parquet")
+    return FolderTopic(path=table_pattern(folder, ORDER_FEED), name=RAW_TOPIC)
 
 
 def _folders(spark: SparkSession, job: str) -> stages.StageFolders:
@@ -153,7 +153,7 @@ def order_feed_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every order line once, in seeded random order, to a topic
     folder and return what was published."""
     out = new_work_dir(spark, "order-replay")
-    replay_messages(spread(order_lines(spark, folder)), REPLAY_SEED).write.parquet(out)
+    replay_messages(order_lines(spark, folder), REPLAY_SEED).write.parquet(out)
     return spark.read.schema("seq bigint, key string, value string").parquet(out)
 
 
@@ -161,8 +161,7 @@ def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the order export as keyed JSON messages into a checkpointed
     folder topic; what the topic holds afterwards."""
     f = _folders(spark, "topic-sink")
-    schema = spark.read.parquet(f"{folder}/{ORDER_LINES}.parquet").schema
-    rows = spark.readStream.schema(schema).option("pathGlobFilter", f"{ORDER_LINES}.parquet").parquet(folder)
+    rows = spark.readStream.schema(order_lines(spark, folder).schema).parquet(table_pattern(folder, ORDER_LINES))
     msgs = rows.select(F.lit("1").alias("key"), json_codec.row_json(rows.columns).alias("value"))
     run_available(topic_writer(msgs, FolderTopic(f.table("topic")), f.checkpoint("sink")))
     return spark.read.schema("key string, value string").parquet(f.table("topic"))

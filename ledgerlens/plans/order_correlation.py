@@ -112,8 +112,8 @@ def exploration_report(df: DataFrame) -> DataFrame:
     matrix = encoded_correlation(correlation_input(df))
     strongest = (
         matrix.where((F.col("col_a") != F.col("col_b")) & F.col("corr").isNotNull())
-        .groupBy("col_a").agg(F.max_by("col_b", F.abs("corr")).alias("partner"), F.max_by("corr", F.abs("corr")).alias("corr"))
-        .select(F.concat_ws(" ~ ", "col_a", "partner").alias("k"), "corr")
+        .groupBy("col_a").agg(F.max(F.struct(F.abs("corr").alias("size"), "col_b", "corr")).alias("best"))
+        .select(F.concat_ws(" ~ ", "col_a", "best.col_b").alias("k"), "best.corr")
     )
     parts.append(_metric_rows(strongest, "strongest_correlation", "k", ["corr"]))
     out = parts[0]

@@ -9,7 +9,7 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,11 +76,17 @@ def decode_object(payload: Column, schema: StructType | str) -> Column:
     return F.from_json(object_text(payload), schema)
 
 
-def decode_fields(payload: Column) -> Column:
-    """Parse a (possibly wrapped) payload into map<string,string>: string
-    values unquoted, numbers as written, JSON null as null. Null when the
-    payload is not a JSON object."""
-    return F.from_json(object_text(payload), "map<string,string>")
+def decode_fields(payload: Column, rename: Callable[[Column], Column] = lambda name: name) -> Column:
+    """Parse a (possibly wrapped) payload into map<string,string> with renamed
+    fields: string values unquoted, numbers as text, JSON null as null. Of
+    fields with one name the last counts. Null when the payload is not exactly
+    one JSON object, so also when more text follows it."""
+    # As the only element of an array, an object can't be followed by anything.
+    listed = F.from_json(F.concat(F.lit("["), object_text(payload), F.lit("]")), "array<map<string,string>>")
+    fields = F.transform(F.map_entries(F.get(listed, 0)), lambda e: F.struct(rename(e["key"]).alias("key"), e["value"].alias("value")))
+    names = F.transform(fields, lambda e: e["key"])
+    last = F.filter(fields, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    return F.when(F.size(listed) == 1, F.map_from_entries(last))
 
 
 def roundtrip_wrapped(df: DataFrame) -> DataFrame:

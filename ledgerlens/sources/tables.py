@@ -18,6 +18,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(folder: str, name: str) -> str:
+    """A path pattern that matches table ``name`` alone. File streams read a
+    folder or a pattern, not a single file, and this reads a table stored as
+    one file or as a folder of many alike."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
     return spark.read.parquet(table_path(folder, name))

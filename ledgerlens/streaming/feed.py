@@ -28,8 +28,7 @@ KEPT_FIELDS = ("row_id", "postal_code", "sales")
 def with_fields(messages: DataFrame) -> DataFrame:
     """Add ``_fields``: the decoded object as map<string,string> with
     normalised names; null for malformed messages."""
-    m = decode_fields(F.col("value"))
-    return messages.withColumn("_fields", F.transform_keys(m, lambda k, v: normalize_key(k)))
+    return messages.withColumn("_fields", decode_fields(F.col("value"), normalize_key))
 
 
 def _typed(fields):

@@ -34,12 +34,10 @@ class KafkaTopic:
 @dataclass(frozen=True)
 class FolderTopic:
     """A folder of message files; ``name`` filters the ``topic`` column when
-    given, ``file_glob`` picks files inside the folder (for a table file that
-    shares its folder with others), ``max_files_per_batch`` bounds batches."""
+    given, ``max_files_per_batch`` bounds batches. ``path`` may be a pattern."""
 
     path: str
     name: str | None = None
-    file_glob: str | None = None
     max_files_per_batch: int | None = None
 
 
@@ -61,8 +59,6 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
             F.col("value").cast("string").alias("value"), F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
         )
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if topic.file_glob:
-        reader = reader.option("pathGlobFilter", topic.file_glob)
     if topic.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", topic.max_files_per_batch)
     df = reader.parquet(topic.path)

@@ -66,8 +66,8 @@ def test_dummy_encode_example(spark):
     assert out.columns == ["n", "k_b", "k_c"]
     got = {r["n"]: (r["k_b"], r["k_c"]) for r in out.collect()}
     assert got == {1: (1, 0), 2: (0, 0), 3: (0, 1), 4: (0, 0)}
-    with pytest.raises(ValueError):
-        encoding.levels(df, ["k"], max_levels=2)
+    cased = spark.createDataFrame([("A",), ("B",), ("b",)], "k string")
+    assert encoding.dummy_encode(cased).columns == ["k_B", "k_b_2"]
 
 
 def test_table_shape_and_counts(spark):
