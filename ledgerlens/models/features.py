@@ -78,13 +78,16 @@ def encode_categoricals(df: DataFrame, cols: Sequence[str], as_arrays: bool = Fa
     return apply_category_encoding(model, df, cols, as_arrays), model
 
 
-def clean_patients(df: DataFrame) -> DataFrame:
-    """Typed patient rows with a 0/1 label: numbers cast from text, rows whose
-    label is not 0 or 1 dropped, null numeric features zero-filled (never the
-    label). Category columns are left as text."""
+def typed_patients(df: DataFrame) -> DataFrame:
+    """Patient rows with numbers cast from text and null numeric features
+    zero-filled (never the label). Category columns are left as text."""
     typed = cast_columns(df, ints=(*PATIENT_INTS, PATIENT_LABEL), floats=PATIENT_FLOATS)
-    labeled = keep_labeled(typed, PATIENT_LABEL, allowed=(0, 1))
-    return fill_numeric_nulls(labeled, 0, exclude=(PATIENT_LABEL, PATIENT_KEY))
+    return fill_numeric_nulls(typed, 0, exclude=(PATIENT_LABEL, PATIENT_KEY))
+
+
+def clean_patients(df: DataFrame) -> DataFrame:
+    """``typed_patients`` whose label is 0 or 1."""
+    return keep_labeled(typed_patients(df), PATIENT_LABEL, allowed=(0, 1))
 
 
 def prepare_training_table(df: DataFrame, as_arrays: bool = False) -> tuple[DataFrame, PipelineModel]:

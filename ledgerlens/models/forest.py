@@ -9,8 +9,9 @@ with the exact ROC AUC.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +88,30 @@ def classify(df: DataFrame, seed: int = SEED) -> DataFrame:
     )
 
 
+def fit_risk_model(df: DataFrame, seed: int = SEED) -> PipelineModel:
+    """Category encoders and forest as one model, fitted on every record of the
+    raw patient table that has a usable label."""
+    work_root(df.sparkSession)
+    cats = features.PATIENT_CATEGORIES
+    inputs = [*features.PATIENT_INTS, *features.PATIENT_FLOATS, *[f"{c}_encoded" for c in cats]]
+    stages = [
+        features.string_indexer(cats), features.one_hot_encoder(cats),
+        VectorAssembler(inputCols=inputs, outputCol="features"), forest(seed=seed),
+    ]
+    return Pipeline(stages=stages).fit(features.clean_patients(df).checkpoint())
+
+
+def risks(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Every record of the raw patient table with its usable label (else null),
+    its probability of diabetes and whether that is above one half."""
+    scored = model.transform(features.typed_patients(df))
+    label, probability = F.col(features.PATIENT_LABEL), vector_to_array("probability")[1]
+    return scored.select(
+        features.PATIENT_KEY, F.when(label.isin(0, 1), label).alias(features.PATIENT_LABEL),
+        probability.alias("probability"), (probability > 0.5).cast("int").alias("prediction"),
+    )
+
+
 def save_model(model: RandomForestClassificationModel, path: str) -> None:
     model.write().save(path)
 

@@ -1,9 +1,13 @@
 """Boosted-tree regression of order-line sales.
 
-The model sees what the stream's clean stage leaves of an order line: row_id
+The stream's model sees what the clean stage leaves of an order line: row_id
 and postal_code (nulls as 0); the target is sales. Null-filling and
 assembly are pipeline stages, so the saved ``PipelineModel`` scores raw
 cleaned records, batch or stream, exactly as it was trained.
+
+The forecast model sees whole order lines and learns from what kind of product
+was sold to whom and how; nulls and kinds that training never met count as
+none of the known ones.
 """
 
 from __future__ import annotations
@@ -15,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import work_root
+from ledgerlens.models.features import one_hot_encoder, string_indexer
 
 SEED = 42
 FEATURES = ("row_id", "postal_code")
 TARGET = "sales"
+FORECAST_CATEGORIES = ("category", "sub_category", "segment", "ship_mode", "region")
 
 _FILL = "SELECT *, coalesce(CAST(row_id AS double), 0D) AS _f_row_id, coalesce(CAST(postal_code AS double), 0D) AS _f_postal_code FROM __THIS__"
 
@@ -45,6 +51,18 @@ def fit(rows: DataFrame, seed: int = SEED) -> PipelineModel:
     return regressor_pipeline(seed).fit(rows.checkpoint(eager=True))
 
 
+def fit_forecast(lines: DataFrame, seed: int = SEED) -> PipelineModel:
+    """Fit the forecast model on order lines with sales."""
+    work_root(lines.sparkSession)
+    pipeline = Pipeline(stages=[
+        string_indexer(FORECAST_CATEGORIES),
+        one_hot_encoder(FORECAST_CATEGORIES),
+        VectorAssembler(inputCols=[f"{c}_encoded" for c in FORECAST_CATEGORIES], outputCol="_features"),
+        GBTRegressor(featuresCol="_features", labelCol=TARGET, predictionCol="prediction", seed=seed),
+    ])
+    return pipeline.fit(lines.select(*FORECAST_CATEGORIES, TARGET).checkpoint())
+
+
 def save(model: PipelineModel, path: str) -> None:
     model.write().save(path)
 

@@ -1,11 +1,14 @@
-"""Jobs over the raw order topic (``order_feed``) and the order export as a
-message source: consuming the topic, the clean stage and its quarantine,
-scoring, running metrics and their history, publishing rows as messages and
-the boosted-tree regressor.
-
-Stream jobs read ``order_feed`` as a stream from its first message, run each
-stage to completion (``availableNow``) in a fresh work folder under the
-session's checkpoint folder, and return what the stage wrote.
+"""Jobs over the raw order topic (``order_feed``), the topic of cleaned records
+(``order_clean_feed``) and the order export as a message source: consuming the
+topics, the clean stage and its quarantine, scoring, running metrics and their
+history, publishing rows as messages, checking the topic against the export,
+and the boosted-tree regressor.
+
+Stream jobs read a topic as a stream from its first message, run each stage to
+completion (``availableNow``) in a fresh work folder under the session's
+checkpoint folder, and return what the stage wrote. ``monitor_orders`` takes
+the work folder from its caller, so a later call takes up where the last one
+stopped.
 """
 
 from __future__ import annotations
@@ -16,13 +19,16 @@ from pyspark.sql import functions as F
 from ledgerlens.config import new_work_dir
 from ledgerlens.models import regressor
 from ledgerlens.operators import evaluation, sampling
+from ledgerlens.plans.order_codecs import decode_order_messages
 from ledgerlens.sources import json_codec
-from ledgerlens.sources.tables import ORDER_FEED, ORDER_LINES, order_lines, table_pattern
-from ledgerlens.streaming import metrics, stages
-from ledgerlens.streaming.topics import FolderTopic, read_topic, run_available, topic_writer
+from ledgerlens.sources.tables import ORDER_CLEAN_FEED, ORDER_FEED, ORDER_LINES, order_feed, order_lines, table_pattern
+from ledgerlens.streaming import feed, metrics, stages
+from ledgerlens.streaming.topics import FolderTopic, Topic, read_topic, run_available, topic_writer
 
 RAW_TOPIC = "orders.raw"
+CLEAN_TOPIC = "orders.clean"
 REPLAY_SEED = 42
+HISTORY_COLUMNS = ("partition", "offset", "n", "mse", "mae")
 
 
 def raw_topic(folder: str) -> FolderTopic:
@@ -98,21 +104,81 @@ def stream_metrics_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     return series.join(sent, "batch_id", "left")
 
 
-def order_stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean (with quarantine and a cleaned-record topic), score and keep
-    running MSE and MAE; the final metrics."""
-    f = _folders(spark, "feed-monitor")
-    source = raw_topic(folder)
+def monitor_orders(spark: SparkSession, source: Topic, work_folder: str) -> DataFrame:
+    """Clean what a raw order topic holds beyond the last call on
+    ``work_folder`` (with quarantine and a cleaned-record topic), score it and
+    carry on the running errors. One row: the messages read by this call, the
+    malformed ones among them, and n, mse and mae over all calls."""
+    f = stages.StageFolders(work_folder)
+    read_before, malformed_before = stages.message_counts(spark, f)
     stages.run_clean_stage(spark, source, f)
-    stages.run_metrics_stage(spark, source, f, metrics_topic=FolderTopic(f.table("metrics_topic")))
-    return _final(stages.read_metrics(spark, f), ["n", "mse", "mae"])
+    stages.run_metrics_stage(spark, f, f, metrics_topic=FolderTopic(f.table("metrics_topic")))
+    read, malformed = stages.message_counts(spark, f)
+    errors = _final(stages.read_metrics(spark, f), ["n", "mse", "mae"])
+    counts = [F.lit(read - read_before).alias("n_read"), F.lit(malformed - malformed_before).alias("n_malformed")]
+    # Kept as it is now: later calls add to the tables it comes from.
+    return errors.select(*[c.cast("long") for c in counts], "*").checkpoint()
+
+
+def order_stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """The final running MSE and MAE of the whole raw topic."""
+    return monitor_orders(spark, raw_topic(folder), new_work_dir(spark, "feed-monitor")).select("n", "mse", "mae")
 
 
 def metric_history(spark: SparkSession, folder: str) -> DataFrame:
     """Running MSE and MAE after every scored message."""
     f = _folders(spark, "feed-history")
     stages.run_history_stage(spark, raw_topic(folder), f)
-    return stages.read_history(spark, f)
+    return stages.read_history(spark, f).select(*HISTORY_COLUMNS)
+
+
+def _scored_clean_topic(spark: SparkSession, folder: str, job: str) -> stages.StageFolders:
+    """Check the messages of the cleaned topic, put malformed ones aside and
+    score the rest."""
+    f = _folders(spark, job)
+    source = FolderTopic(path=table_pattern(folder, ORDER_CLEAN_FEED), name=CLEAN_TOPIC)
+    stages.run_clean_stage(spark, source, f, decode=feed.with_clean_fields)
+    stages.run_history_stage(spark, f, f)
+    return f
+
+
+def clean_topic_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions for the records of the cleaned topic with the running
+    errors after each; the running errors are also published per micro-batch."""
+    f = _scored_clean_topic(spark, folder, "clean-topic-scoring")
+    stages.run_metrics_stage(spark, f, f, metrics_topic=FolderTopic(f.table("metrics_topic")))
+    return stages.read_history(spark, f).select(
+        F.col("partition").cast("long").alias("partition"), "offset", "row_id", "sales", "prediction", "n", "mse", "mae"
+    )
+
+
+def clean_topic_daily_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Prediction errors of the cleaned topic per day, which show a worsening
+    model before the running means move."""
+    f = _scored_clean_topic(spark, folder, "clean-topic-days")
+    return metrics.daily_errors(stages.read_scored_history(spark, f))
+
+
+def order_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per row_id of the export or the raw topic: its rows in the export, its
+    messages, and the messages that differ from the exported line.
+
+    Rows and messages are compared by a digest of all their columns and counted
+    per digest before they meet, so no wide row is shuffled or joined."""
+    lines = order_lines(spark, folder)
+    messages = decode_order_messages(order_feed(spark, folder).where(F.col("topic") == RAW_TOPIC), lines.schema)
+
+    def digests(rows: DataFrame, is_row: int) -> DataFrame:
+        # Adding 0.0 turns a negative zero into zero.
+        values = [(F.col(n) + 0.0).alias(n) if t == "double" else F.col(n) for n, t in lines.dtypes]
+        return rows.select("row_id", F.sha2(F.to_json(F.struct(*values)), 256).alias("digest"), F.lit(is_row).alias("is_row"))
+
+    both = digests(lines, 1).unionByName(digests(messages.where("row_id IS NOT NULL"), 0))
+    versions = both.groupBy("row_id", "digest").agg(F.sum("is_row").alias("rows"), F.sum(1 - F.col("is_row")).alias("messages"))
+    return versions.groupBy("row_id").agg(
+        F.sum("rows").alias("n_rows"), F.sum("messages").alias("n_messages"),
+        F.sum(F.when(F.col("rows") == 0, F.col("messages")).otherwise(0)).alias("n_differing"),
+    )
 
 
 def latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,4 +264,4 @@ def stream_scored_history(spark: SparkSession, folder: str) -> DataFrame:
     model = regressor.load(path)
     f = _folders(spark, "feed-model-history")
     stages.run_history_stage(spark, raw_topic(folder), f, model=model)
-    return stages.read_history(spark, f)
+    return stages.read_history(spark, f).select(*HISTORY_COLUMNS)

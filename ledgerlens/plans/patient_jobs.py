@@ -8,6 +8,7 @@ random-forest classifier.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -243,3 +244,12 @@ def forest_predict(spark: SparkSession, folder: str) -> DataFrame:
 def patient_diabetes_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Prepare, split, train and report hold-out ROC AUC."""
     return forest.classify(patient_records(spark, folder), SEED)
+
+
+def patient_risk_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk of diabetes of every patient record, unlabelled ones included,
+    by a model trained on all labelled ones, saved and loaded again."""
+    df = patient_records(spark, folder)
+    path = new_work_dir(spark, "patient-risk-model")
+    forest.fit_risk_model(df, SEED).write().save(path)
+    return forest.risks(PipelineModel.load(path), df)

@@ -76,17 +76,45 @@ def decode_object(payload: Column, schema: StructType | str) -> Column:
     return F.from_json(object_text(payload), schema)
 
 
-def decode_fields(payload: Column, rename: Callable[[Column], Column] = lambda name: name) -> Column:
-    """Parse a (possibly wrapped) payload into map<string,string> with renamed
-    fields: string values unquoted, numbers as text, JSON null as null. Of
-    fields with one name the last counts. Null when the payload is not exactly
-    one JSON object, so also when more text follows it."""
+# A number that is a field's value, after everything since the last such number:
+# either the object's opening brace or where the last match ended, then text
+# that is no number and opens no nested value, strings taken whole.
+_FIELD_NUMBER = (
+    r'((?:^\s*\{|\G(?!^))(?:[^"\d\[{-]|"(?:[^"\\]|\\.)*+")*+)'
+    r'(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+)
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use``
+    refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def object_fields(text: Column, rename: Callable[[Column], Column] = lambda name: name) -> Column:
+    """Parse JSON object text into map<string,string> with renamed fields:
+    string values unquoted, numbers as written, JSON null as null. Of fields
+    with one name the last counts. Null when the text is not exactly one JSON
+    object, so also when more text follows it. Numbers after a nested object
+    or array, and those inside it, are spelled as Spark writes them."""
+    # Quoted numbers keep their spelling (1.50, 12345678.9) through the parser.
+    quoted = F.regexp_replace(text, _FIELD_NUMBER, '$1"$2"')
     # As the only element of an array, an object can't be followed by anything.
-    listed = F.from_json(F.concat(F.lit("["), object_text(payload), F.lit("]")), "array<map<string,string>>")
-    fields = F.transform(F.map_entries(F.get(listed, 0)), lambda e: F.struct(rename(e["key"]).alias("key"), e["value"].alias("value")))
-    names = F.transform(fields, lambda e: e["key"])
-    last = F.filter(fields, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
-    return F.when(F.size(listed) == 1, F.map_from_entries(last))
+    listed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<map<string,string>>")
+
+    def renamed(objects: Column) -> Column:
+        only = F.when(F.size(objects) == 1, F.get(objects, 0))
+        return F.transform(F.map_entries(only), lambda e: F.struct(rename(e["key"]).alias("key"), e["value"].alias("value")))
+
+    def last_of_each_name(fields: Column) -> Column:
+        return F.filter(fields, lambda e, i: ~F.exists(F.slice(fields, i + 2, F.size(fields)), lambda later: later["key"] == e["key"]))
+
+    return F.map_from_entries(_with_value(_with_value(listed, renamed), last_of_each_name))
+
+
+def decode_fields(payload: Column, rename: Callable[[Column], Column] = lambda name: name) -> Column:
+    """``object_fields`` of a plain or wrapped payload."""
+    return object_fields(object_text(payload), rename)
 
 
 def roundtrip_wrapped(df: DataFrame) -> DataFrame:

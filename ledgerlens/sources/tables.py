@@ -1,7 +1,8 @@
 """Named Parquet tables in a folder.
 
-The jobs read three tables: ``order_lines`` (the retail order-line export),
-``order_feed`` (the raw message topic replaying order lines) and
+The jobs read four tables: ``order_lines`` (the retail order-line export),
+``order_feed`` (the raw message topic replaying order lines),
+``order_clean_feed`` (the topic of cleaned order records) and
 ``patient_records`` (the patient screening file, all text).
 """
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 ORDER_LINES = "order_lines"
 ORDER_FEED = "order_feed"
+ORDER_CLEAN_FEED = "order_clean_feed"
 PATIENT_RECORDS = "patient_records"
 
 

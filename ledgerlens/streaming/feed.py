@@ -17,20 +17,25 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.names import normalize_key
 from ledgerlens.functions.numbers import text_to_double, text_to_long
 from ledgerlens.operators.columns import ORDER_DENY_LIST
-from ledgerlens.sources.json_codec import decode_fields
+from ledgerlens.sources.json_codec import decode_fields, object_fields
 
 # Fields the clean stage keeps as typed columns; every other surviving field
 # goes to ``extra`` as text.
 KEPT_FIELDS = ("row_id", "postal_code", "sales")
 
 
-
 def with_fields(messages: DataFrame) -> DataFrame:
     """Add ``_fields``: the decoded object as map<string,string> with
     normalised names; null for malformed messages."""
     return messages.withColumn("_fields", decode_fields(F.col("value"), normalize_key))
 
 
+def with_clean_fields(messages: DataFrame) -> DataFrame:
+    """As ``with_fields`` for the cleaned topic, whose values are plain JSON
+    objects with names already normalised; anything else is malformed."""
+    return messages.withColumn("_fields", object_fields(F.col("value")))
+
+
 def _typed(fields):
     """row_id, postal_code, sales and extra from a normalised field map."""
     dropped = set(ORDER_DENY_LIST) | set(KEPT_FIELDS)
@@ -43,11 +48,11 @@ def _typed(fields):
 
 
 def clean_records(decoded: DataFrame) -> DataFrame:
-    """One row per well-formed message: partition, offset, typed row_id,
+    """One row per well-formed message: partition, offset, timestamp, typed row_id,
     postal_code and sales, and ``extra`` with the other fields not on the deny
     list (empty when none)."""
     fields = F.col("_fields")
-    return decoded.where(fields.isNotNull()).select("partition", "offset", *_typed(fields))
+    return decoded.where(fields.isNotNull()).select("partition", "offset", "timestamp", *_typed(fields))
 
 
 def malformed_messages(decoded: DataFrame) -> DataFrame:
@@ -65,13 +70,13 @@ def clean_stage(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def stage_rows(decoded: DataFrame) -> DataFrame:
     """Every decoded message as one row of the clean stage's output: kind
     'clean' rows carry the typed fields, ``extra`` and the JSON message for
-    the next topic; kind 'quarantine' rows carry the raw value and timestamp."""
+    the next topic; kind 'quarantine' rows carry the raw value. Both keep the
+    message's timestamp."""
     fields = F.col("_fields")
     typed = decoded.select("partition", "offset", "timestamp", "value", fields.isNotNull().alias("_ok"), *_typed(fields))
     message = F.to_json(F.struct(*KEPT_FIELDS, "extra"), {"ignoreNullFields": "false"})
     return typed.select(
-        "partition", "offset",
-        F.when(~F.col("_ok"), F.col("timestamp")).alias("timestamp"),
+        "partition", "offset", "timestamp",
         F.when(~F.col("_ok"), F.col("value")).alias("value"),
         *[F.when(F.col("_ok"), F.col(c)).alias(c) for c in (*KEPT_FIELDS, "extra")],
         F.when(F.col("_ok"), F.lit("1")).alias("key"),

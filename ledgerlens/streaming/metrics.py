@@ -18,8 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import path_exists
+from ledgerlens.operators.ordering import running_sums
 
 SUM_TYPE = "decimal(38,10)"
+# Weight of the partition number in the numeric key that orders
+# (partition, offset) for range cutting; offsets stay below it.
+_PARTITION_WEIGHT = float(2 ** 62)
 METRICS_SCHEMA = "n bigint, sum_sq decimal(38,10), sum_abs decimal(38,10), mse double, mae double"
 
 
@@ -49,6 +53,31 @@ def with_means(totals: DataFrame) -> DataFrame:
     )
 
 
+def running_errors(scored: DataFrame) -> DataFrame:
+    """Scored records with ``n``, their position from 1 in (partition, offset)
+    order, and the mean squared and mean absolute error over the first n."""
+    e = F.col("sales") - F.col("prediction")
+    place = F.col("partition").cast("double") * _PARTITION_WEIGHT + F.col("offset").cast("double")
+    summed = running_sums(
+        scored.withColumn("_place", place), "_place", [F.col("_place"), F.col("partition"), F.col("offset")],
+        {"_sq": (e * e).cast(SUM_TYPE), "_ab": F.abs(e).cast(SUM_TYPE)}, count_col="n",
+    )
+    means = [(F.col(total).cast("double") / F.col("n")).alias(name) for total, name in (("_sq", "mse"), ("_ab", "mae"))]
+    return summed.select(*scored.columns, "n", *means)
+
+
+def daily_errors(scored: DataFrame) -> DataFrame:
+    """Scored records of each day, by their own timestamps, with the errors of
+    that day alone."""
+    e = F.col("sales") - F.col("prediction")
+    days = scored.groupBy(F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum((e * e).cast(SUM_TYPE)).alias("_sq"), F.sum(F.abs(e).cast(SUM_TYPE)).alias("_ab")
+    )
+    return days.select(
+        "day", "n", (F.col("_sq").cast("double") / F.col("n")).alias("mse"), (F.col("_ab").cast("double") / F.col("n")).alias("mae")
+    )
+
+
 def metrics_message(metrics: DataFrame) -> Column:
     """The published metrics message: {"MSE": .., "MAE": .., "n": ..}."""
     return F.to_json(F.struct(F.col("mse").alias("MSE"), F.col("mae").alias("MAE"), F.col("n")), {"ignoreNullFields": "false"})

@@ -28,5 +28,7 @@ def score(records: DataFrame, model: Transformer | None = None) -> DataFrame:
 
 
 def scored_view(scored: DataFrame) -> DataFrame:
-    """partition, offset, row_id, sales and prediction of scored records."""
-    return scored.select("partition", "offset", "row_id", "sales", F.col("prediction").cast("double").alias("prediction"))
+    """Position, timestamp, row_id, sales and prediction of scored records."""
+    return scored.select(
+        "partition", "offset", "timestamp", "row_id", "sales", F.col("prediction").cast("double").alias("prediction")
+    )

@@ -11,9 +11,12 @@ running a stage again on the same work folder resumes where it stopped.
   through Spark's exactly-once file sink.
 - ``run_metrics_stage``: clean, score and keep running error totals in
   Spark's state store; one metrics row per micro-batch, optionally published.
-- ``run_history_stage``: the running MSE and MAE after every scored record,
-  in (partition, offset) order within each micro-batch, carried across
-  batches and restarts through a small per-batch state table.
+- ``run_history_stage``: keep every scored record that has a target; the
+  running MSE and MAE after each are worked out on reading, so they follow
+  (partition, offset) whatever order messages arrived in.
+
+The scoring stages read a topic, or the records that ``run_clean_stage`` left
+in a work folder, which saves decoding the topic again.
 
 Tables written per micro-batch are appended with the batch id; a retried
 micro-batch appends identical rows, which readers drop, and nothing is ever
@@ -22,6 +25,7 @@ deleted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
@@ -29,17 +33,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import path_exists
-from ledgerlens.operators.ordering import running_sums
 from ledgerlens.streaming import feed, metrics, scoring
-from ledgerlens.streaming.topics import FolderTopic, KafkaTopic, Topic, read_topic, run_available, topic_writer
-
-SCORED_SCHEMA = "partition int, offset bigint, row_id bigint, sales double, prediction double"
-HISTORY_SCHEMA = "partition int, offset bigint, n bigint, mse double, mae double"
-STATE_SCHEMA = "n bigint, sum_sq decimal(38,10), sum_abs decimal(38,10)"
+from ledgerlens.streaming.topics import (
+    FolderTopic,
+    KafkaTopic,
+    Topic,
+    read_folder_stream,
+    read_topic,
+    run_available,
+    topic_writer,
+)
 
-# Weight of the partition number in the numeric key that orders
-# (partition, offset) for range cutting; offsets stay below it.
-_PARTITION_WEIGHT = float(2 ** 62)
+SCORED_SCHEMA = (
+    "partition int, offset bigint, timestamp timestamp_ntz, row_id bigint, sales double, prediction double"
+)
 
 
 @dataclass(frozen=True)
@@ -72,12 +79,16 @@ RECORDS_SCHEMA = (
 )
 
 
-def run_clean_stage(spark: SparkSession, source: Topic, folders: StageFolders, clean_topic: Topic | None = None) -> None:
+def run_clean_stage(
+    spark: SparkSession, source: Topic, folders: StageFolders, clean_topic: Topic | None = None,
+    decode: Callable[[DataFrame], DataFrame] = feed.with_fields,
+) -> None:
     """Decode and clean the topic in one pass into Spark's exactly-once file
     sink, partitioned by ``kind`` (clean / quarantine); clean rows carry
     their JSON message, so the records folder doubles as the cleaned-record
-    topic. A Kafka ``clean_topic`` is published by a second query."""
-    rows = feed.stage_rows(feed.with_fields(read_topic(spark, source)))
+    topic. A Kafka ``clean_topic`` is published by a second query. ``decode``
+    adds each message's ``_fields``."""
+    rows = feed.stage_rows(decode(read_topic(spark, source)))
     writer = (
         rows.writeStream.format("parquet").partitionBy("kind").option("path", folders.table("records"))
         .option("checkpointLocation", folders.checkpoint("clean")).outputMode("append")
@@ -95,6 +106,13 @@ def _records(spark: SparkSession, folders: StageFolders, kind: str) -> DataFrame
     return spark.read.schema(RECORDS_SCHEMA).parquet(path).where(F.col("kind") == kind)
 
 
+def message_counts(spark: SparkSession, folders: StageFolders) -> tuple[int, int]:
+    """How many messages the clean stage has read so far, and how many of them
+    were malformed."""
+    clean, malformed = (_records(spark, folders, kind).count() for kind in ("clean", "quarantine"))
+    return clean + malformed, malformed
+
+
 def read_clean(spark: SparkSession, folders: StageFolders) -> DataFrame:
     return _records(spark, folders, "clean").select("partition", "offset", "row_id", "postal_code", "sales", "extra")
 
@@ -108,13 +126,21 @@ def read_clean_messages(spark: SparkSession, folders: StageFolders) -> DataFrame
     return _records(spark, folders, "clean").select("key", F.col("message").alias("value"), "partition", "offset")
 
 
-def scored_stream(spark: SparkSession, source: Topic, model: Transformer | None = None) -> DataFrame:
-    cleaned, _ = feed.clean_stage(read_topic(spark, source))
+def clean_stream(spark: SparkSession, source: Topic | StageFolders) -> DataFrame:
+    """Cleaned records as a stream: decoded from a topic, or those that
+    ``run_clean_stage`` wrote to a work folder."""
+    if isinstance(source, StageFolders):
+        return read_folder_stream(spark, source.table("records"), RECORDS_SCHEMA).where(F.col("kind") == "clean")
+    return feed.clean_records(feed.with_fields(read_topic(spark, source)))
+
+
+def scored_stream(spark: SparkSession, source: Topic | StageFolders, model: Transformer | None = None) -> DataFrame:
+    cleaned = clean_stream(spark, source)
     return scoring.scored_view(scoring.score(cleaned, model))
 
 
 def run_score_stage(
-    spark: SparkSession, source: Topic, folders: StageFolders, model: Transformer | None = None,
+    spark: SparkSession, source: Topic | StageFolders, folders: StageFolders, model: Transformer | None = None,
     only_with_target: bool = False,
 ) -> None:
     scored = scored_stream(spark, source, model)
@@ -125,11 +151,12 @@ def run_score_stage(
 
 
 def read_scored(spark: SparkSession, folders: StageFolders) -> DataFrame:
-    return spark.read.schema(SCORED_SCHEMA).parquet(folders.table("scored"))
+    scored = spark.read.schema(SCORED_SCHEMA).parquet(folders.table("scored"))
+    return scored.select("partition", "offset", "row_id", "sales", "prediction")
 
 
 def run_metrics_stage(
-    spark: SparkSession, source: Topic, folders: StageFolders, model: Transformer | None = None,
+    spark: SparkSession, source: Topic | StageFolders, folders: StageFolders, model: Transformer | None = None,
     metrics_topic: Topic | None = None,
 ) -> None:
     totals = metrics.error_totals(scored_stream(spark, source, model))
@@ -151,51 +178,20 @@ def read_metrics(spark: SparkSession, folders: StageFolders) -> DataFrame:
     return metrics.read_batches(spark, folders.table("metrics"), metrics.METRICS_SCHEMA)
 
 
-def run_history_stage(spark: SparkSession, source: Topic, folders: StageFolders, model: Transformer | None = None) -> None:
+def run_history_stage(
+    spark: SparkSession, source: Topic | StageFolders, folders: StageFolders, model: Transformer | None = None
+) -> None:
+    """Append every scored record that has a target to the history table."""
     scored = scored_stream(spark, source, model).where(F.col("sales").isNotNull())
-    history_dir, state_dir = folders.table("history"), folders.table("history_state")
+    run_available(topic_writer(scored, FolderTopic(folders.table("history")), folders.checkpoint("history")))
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        prior = metrics.read_batches(spark, state_dir, STATE_SCHEMA).where(F.col("batch_id") < batch_id)
-        carried = metrics.latest(prior, "batch_id", ["n", "sum_sq", "sum_abs"]).first()
-        n0 = carried["n"] or 0
-        sq0 = carried["sum_sq"] or 0
-        ab0 = carried["sum_abs"] or 0
-        rows = batch.persist()
-        try:
-            e = F.col("sales") - F.col("prediction")
-            keyed = rows.withColumn(
-                "_k", F.col("partition").cast("double") * _PARTITION_WEIGHT + F.col("offset").cast("double")
-            )
-            cum = running_sums(
-                keyed, "_k", [F.col("_k").asc(), F.col("partition").asc(), F.col("offset").asc()],
-                {"_sq": (e * e).cast(metrics.SUM_TYPE), "_ab": F.abs(e).cast(metrics.SUM_TYPE)}, count_col="_c",
-            )
-            n = F.lit(n0) + F.col("_c")
-            sq = F.lit(sq0).cast(metrics.SUM_TYPE) + F.col("_sq")
-            ab = F.lit(ab0).cast(metrics.SUM_TYPE) + F.col("_ab")
-            hist = cum.select(
-                "partition", "offset", n.cast("long").alias("n"),
-                (sq.cast("double") / n).alias("mse"), (ab.cast("double") / n).alias("mae"),
-            )
-            metrics.write_batch(hist, history_dir, batch_id)
-            tot = rows.select(e.alias("_e")).agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum((F.col("_e") * F.col("_e")).cast(metrics.SUM_TYPE)).alias("sq"),
-                F.sum(F.abs("_e").cast(metrics.SUM_TYPE)).alias("ab"),
-            )
-            state = tot.select(
-                (F.lit(n0) + F.col("n")).cast("long").alias("n"),
-                (F.lit(sq0).cast(metrics.SUM_TYPE) + F.coalesce("sq", F.lit(0))).cast(metrics.SUM_TYPE).alias("sum_sq"),
-                (F.lit(ab0).cast(metrics.SUM_TYPE) + F.coalesce("ab", F.lit(0))).cast(metrics.SUM_TYPE).alias("sum_abs"),
-            )
-            metrics.write_batch(state, state_dir, batch_id)
-        finally:
-            rows.unpersist()
-
-    writer = scored.writeStream.foreachBatch(each).option("checkpointLocation", folders.checkpoint("history"))
-    run_available(writer)
+
+def read_scored_history(spark: SparkSession, folders: StageFolders) -> DataFrame:
+    """The records of the history table, without their running errors."""
+    return spark.read.schema(SCORED_SCHEMA).parquet(folders.table("history"))
 
 
 def read_history(spark: SparkSession, folders: StageFolders) -> DataFrame:
-    return metrics.read_batches(spark, folders.table("history"), HISTORY_SCHEMA).drop("batch_id")
+    """Every record of the history table with the running errors up to it, in
+    (partition, offset) order over all micro-batches and runs."""
+    return metrics.running_errors(read_scored_history(spark, folders))

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# Stored partition numbers may be 32 or 64 bits wide; both read as bigint.
 MESSAGE_SCHEMA = (
-    "topic string, partition int, offset bigint, key string, value string, timestamp timestamp_ntz"
+    "topic string, partition bigint, offset bigint, key string, value string, timestamp timestamp_ntz"
 )
 
 
@@ -61,7 +62,7 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if topic.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", topic.max_files_per_batch)
-    df = reader.parquet(topic.path)
+    df = reader.parquet(topic.path).withColumn("partition", F.col("partition").cast("int"))
     if topic.name is not None:
         df = df.where(F.col("topic") == topic.name)
     return df
