@@ -2,7 +2,7 @@
 
 A window with ``partitionBy(g).orderBy(v)`` puts every row of a group into one
 task, and an unpartitioned window puts the whole table there. When one group
-holds a third of all rows that task never finishes. The two primitives here
+holds a third of all rows that task never finishes. The primitives here
 keep the work spread out:
 
 ``with_positions``
@@ -14,6 +14,9 @@ keep the work spread out:
     group plus the group size. One shuffle of the data, written once to the
     checkpoint folder so both branches agree on the partitions.
 
+``running_counts``
+    Running totals of a count column within groups, spread out in the same way.
+
 ``running_sums``
     Cuts the order key into ranges of about a million rows at quantiles of a
     small random sample, computes in-range running sums with a window
@@ -33,6 +36,7 @@ from ledgerlens.config import shuffle_partitions, work_root
 
 POS = "_pos"
 SIZE = "_size"
+UPTO = "_upto"
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -109,6 +113,22 @@ def with_positions(
     )
 
 
+def running_counts(df: DataFrame, count: str, order_by: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``_upto``, the sum of column ``count`` over the group's rows up to and
+    including this one in ascending ``order_by`` order, in which no two rows of
+    a group tie."""
+    work_root(df.sparkSession)
+    # Written once, as two evaluations could cut the ranges differently.
+    ranged = df.repartitionByRange(*group_by, *order_by).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.unboundedPreceding
+    local = F.sum(count).over(Window.partitionBy("_range", *group_by).orderBy(*order_by).rowsBetween(before, 0))
+    totals = ranged.groupBy("_range", *group_by).agg(F.sum(count).alias("_total"))
+    earlier = F.sum("_total").over(Window.partitionBy(*group_by).orderBy("_range").rowsBetween(before, -1))
+    offsets = totals.select("_range", *group_by, F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    joined = _null_safe_join(ranged.withColumn("_local", local), offsets, ["_range", *group_by])
+    return joined.withColumn(UPTO, F.col("_offset") + F.col("_local")).drop("_range", "_local", "_offset")
+
+
 ROWS_PER_RANGE = 1_000_000
 SAMPLE_PER_RANGE = 50
 

@@ -3,10 +3,10 @@ column summaries.
 
 Exact quantiles are linearly interpolated between order statistics at
 position p(n-1). A sketch brackets each target position in a narrow band of
-values; only band rows are ranked exactly (``ordering.with_positions``), so
-neither a group nor the table is ever buffered in one task (Spark's
-``percentile`` keeps every value of a group in one aggregation buffer) and no
-pass shuffles the whole column. Approximate variants use ``percentile_approx``
+values; only the distinct values of the bands are ranked exactly
+(``ordering.running_counts``), so neither a group nor the table is ever
+buffered in one task (Spark's ``percentile`` keeps every value of a group in
+one aggregation buffer) and no pass shuffles the whole column. Approximate variants use ``percentile_approx``
 sketches, which merge map-side and return values that occur in the data.
 """
 
@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.config import work_root
-from ledgerlens.operators.ordering import POS, with_positions
+from ledgerlens.config import new_work_dir
+from ledgerlens.operators.ordering import UPTO, running_counts
 
 QUARTILES = (0.25, 0.5, 0.75)
 APPROX_ACCURACY = 10_000
@@ -32,10 +32,6 @@ def _qname(p: float) -> str:
 # half-width of each bracket in multiples of the sketch's rank error.
 BRACKET_ACCURACY = 10_000
 BRACKET_WIDTH = 4
-# Groups up to this many values are small enough for Spark's exact
-# ``percentile`` aggregate, whose buffer holds a group's distinct values
-# (tens of MB at this bound).
-SMALL_GROUP = 1_000_000
 
 
 def exact_quantiles(
@@ -50,94 +46,74 @@ def exact_quantiles(
     ``q25``, ``q50``, ... With groups, groups without values give no row;
     without groups there is always one row (quantiles null when n is 0).
 
-    Work: a mergeable sketch per group counts the group and brackets each
-    target position in a narrow value band. When every group is small
-    (``SMALL_GROUP`` values at most) Spark's exact ``percentile`` finishes the
-    job in one bounded aggregate. Otherwise one aggregate counts the rows below and inside every
-    band and checks that the band holds the target positions (a band that
-    does not is widened to its whole group, so the result is always exact);
-    only the band rows are then ranked exactly. No pass shuffles the whole
-    column, and a hot group is handled like any other."""
-    spark = df.sparkSession
-    groups = list(group_by) or ["_all"]
-    base = df.where(F.col(value_col).isNotNull()).select(
-        *([F.col(g) for g in group_by] or [F.lit(0).alias("_all")]), F.col(value_col).cast("double").alias("_v")
-    )
-    probs = list(probs)
+    A mergeable sketch per group brackets each target position in a narrow band
+    of values. One partially aggregated pass then counts the rows of every
+    value inside a band and of each gap between bands, and the running counts
+    tell which value holds the position. A group whose bands miss a position is
+    counted again with all its values, so the result is always exact."""
+    values = df.where(F.col(value_col).isNotNull()).select(*group_by, F.col(value_col).cast("double").alias("_v"))
     eps = BRACKET_WIDTH / BRACKET_ACCURACY
-    fracs = []
-    for p in probs:
-        fracs += [max(0.0, p - eps), min(1.0, p + eps)]
-    sketch = base.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", fracs, BRACKET_ACCURACY).alias("_b")
-    )
-    # One row per group. Sketch values depend on merge order, so the bands
-    # are written once and every later step reads the same copy.
-    work_root(spark)
-    bands = sketch.select(
-        *groups, "n",
-        *[F.col("_b")[2 * i].alias(f"_L{i}") for i in range(len(probs))],
-        *[F.col("_b")[2 * i + 1].alias(f"_U{i}") for i in range(len(probs))],
-    ).checkpoint(eager=True)
-    largest = bands.agg(F.max("n")).first()[0] or 0
-    if largest <= SMALL_GROUP:
-        # Every group is small: one exact aggregate, its buffer bounded above.
-        qs = F.percentile(F.col("_v"), F.array(*[F.lit(p) for p in probs])).alias("_qs")
-        agg = base.groupBy(*group_by).agg(F.count(F.lit(1)).alias("n"), qs) if group_by else base.agg(
-            F.count(F.lit(1)).alias("n"), qs)
-        return agg.select(*group_by, F.col("n").cast("long").alias("n"),
-                          *[F.col("_qs")[i].alias(_qname(p)) for i, p in enumerate(probs)])
-    # Rows below and inside each band, per group (partial aggregation).
-    joined = _join_groups(base, bands, groups)
-    counts = joined.groupBy(*groups).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_L{i}")).alias(f"_cb{i}") for i in range(len(probs))],
-        *[F.count_if(F.col("_v").between(F.col(f"_L{i}"), F.col(f"_U{i}"))).alias(f"_ci{i}") for i in range(len(probs))],
-    )
-    checked = _join_groups(bands, counts, groups)
-    cols = [*groups, "n"]
-    for i, p in enumerate(probs):
-        h = F.lit(p) * (F.col("n") - 1)
-        ok = (F.col(f"_cb{i}") <= F.floor(h)) & (F.col(f"_cb{i}") + F.col(f"_ci{i}") >= F.ceil(h) + 1)
-        cols += [
-            F.when(ok, F.col(f"_L{i}")).otherwise(F.lit(float("-inf"))).alias(f"_L{i}"),
-            # NaN sorts above every number in Spark, so this band is the group.
-            F.when(ok, F.col(f"_U{i}")).otherwise(F.lit(float("nan"))).alias(f"_U{i}"),
-            F.when(ok, F.col(f"_cb{i}")).otherwise(F.lit(0)).cast("long").alias(f"_below{i}"),
+    fractions = [f for p in probs for f in (max(0.0, p - eps), min(1.0, p + eps))]
+    sketch = F.percentile_approx("_v", fractions, BRACKET_ACCURACY)
+    edges = [F.col("_edges")[i].alias(f"_{side}{i // 2}") for i, side in enumerate(["low", "high"] * len(probs))]
+    # Sketches depend on merge order, so every later step reads one copy.
+    bands = _stored(values.groupBy(*group_by).agg(F.count("_v").alias("n"), sketch.alias("_edges")).select(*group_by, "n", *edges))
+    while True:
+        found = _stored(_quantiles_in_bands(values, bands, probs, group_by))
+        if found.where("_missed").isEmpty():
+            return found.drop("_missed")
+        # NaN sorts above every number, so these bands hold the whole group.
+        edges = [
+            F.when(F.col("_missed"), F.lit(end)).otherwise(F.col(f"{side}{i}")).alias(f"{side}{i}")
+            for i in range(len(probs)) for side, end in (("_low", float("-inf")), ("_high", float("nan")))
         ]
-    final_bands = checked.select(*cols)
-    # Band rows, one copy per band they fall in, ranked within (group, band).
-    inside = F.filter(
-        F.array(*[F.when(F.col("_v").between(F.col(f"_L{i}"), F.col(f"_U{i}")), F.lit(i)) for i in range(len(probs))]),
-        lambda x: x.isNotNull(),
-    )
-    band_rows = _join_groups(base, final_bands, groups).select(
-        *groups, "_v", "n", *[F.col(f"_below{i}") for i in range(len(probs))], F.explode(inside).alias("_q")
+        bands = _stored(_join_groups(bands, found.select(*group_by, "_missed"), group_by).select(*group_by, "n", *edges))
+
+
+def _quantiles_in_bands(values: DataFrame, bands: DataFrame, probs: Sequence[float], groups: Sequence[str]) -> DataFrame:
+    """Quantiles per group, and whether one of them lies outside the bands."""
+    v = F.col("_v")
+    inside, below = F.lit(False), [F.lit(float("-inf"))]
+    for i in range(len(probs)):
+        inside = inside | v.between(F.col(f"_low{i}"), F.col(f"_high{i}"))
+        below.append(F.when(F.col(f"_high{i}") < v, F.col(f"_high{i}")))
+    # Values between bands count together, right after the band below them.
+    placed = _join_groups(values, bands, groups).select(
+        *groups, "n", F.when(inside, v).otherwise(F.greatest(*below)).alias("_at"), (~inside).alias("_gap")
     )
-    ranked = with_positions(band_rows, [F.col("_v").asc()], [*groups, "_q"])
-    below = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(probs))]), F.col("_q") + 1)
-    pos = below + F.col(POS)
-    aggs = [F.max("n").alias("n")]
+    counts = placed.groupBy(*groups, "n", "_at", "_gap").agg(F.count(F.lit(1)).alias("_rows"))
+    upto = running_counts(counts, "_rows", ["_at", "_gap"], groups)
+    aggs, quantiles, missed = [F.max("n").alias("n")], [], F.lit(False)
     for i, p in enumerate(probs):
         h = F.lit(p) * (F.col("n") - 1)
-        mine = F.col("_q") == i
-        aggs.append(F.max(F.when(mine & (pos == F.floor(h)), F.col("_v"))).alias(f"_lo{_qname(p)}"))
-        aggs.append(F.max(F.when(mine & (pos == F.ceil(h)), F.col("_v"))).alias(f"_hi{_qname(p)}"))
-        aggs.append(F.max(F.when(mine, h - F.floor(h))).alias(f"_fr{_qname(p)}"))
-    # Without groups a global aggregate: exactly one row, even with no values.
-    agg = ranked.groupBy(*group_by).agg(*aggs) if group_by else ranked.agg(*aggs)
-    outs = []
-    for p in probs:
-        lo, hi, fr = (F.col(f"_{k}{_qname(p)}") for k in ("lo", "hi", "fr"))
-        outs.append(F.when(fr == 0, lo).otherwise(lo + fr * (hi - lo)).alias(_qname(p)))
-    return agg.select(*group_by, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), *outs)
-
-
-def _join_groups(left: DataFrame, right: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Join on group columns, nulls matching nulls; the right side is one row
-    per group (adaptive execution broadcasts it when small)."""
-    r = right.select(*[F.col(g).alias(f"_k_{g}") for g in groups], *[c for c in right.columns if c not in groups])
-    cond = [left[g].eqNullSafe(r[f"_k_{g}"]) for g in groups]
-    return left.join(r, cond, "inner").drop(*[f"_k_{g}" for g in groups])
+        for side, position in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            here = (position < F.col(UPTO)) & (position >= F.col(UPTO) - F.col("_rows"))
+            aggs.append(F.max(F.when(here, F.struct("_gap", "_at"))).alias(f"_{side}{i}"))
+            missed = missed | F.col(f"_{side}{i}._gap")
+        lo, hi = F.col(f"_lo{i}._at"), F.col(f"_hi{i}._at")
+        quantiles.append(F.when(lo == hi, lo).otherwise(lo + (h - F.floor(h)) * (hi - lo)).alias(_qname(p)))
+    return upto.groupBy(*groups).agg(*aggs).select(
+        *groups, F.coalesce("n", F.lit(0)).cast("long").alias("n"), *quantiles, F.coalesce(missed, F.lit(False)).alias("_missed")
+    )
+
+
+def _stored(per_group: DataFrame) -> DataFrame:
+    """Write a table with one row per group and read it back: Spark then knows
+    its size and broadcasts it by itself when it is small."""
+    spark = per_group.sparkSession
+    path = new_work_dir(spark, "quantiles")
+    per_group.write.parquet(path)
+    return spark.read.schema(per_group.schema).parquet(path)
+
+
+def _join_groups(rows: DataFrame, per_group: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add the columns of ``per_group``, nulls matching nulls. Without groups it
+    has exactly one row, which is broadcast."""
+    if not groups:
+        return rows.crossJoin(F.broadcast(per_group))
+    renamed = per_group.withColumnsRenamed({g: f"_k_{g}" for g in groups})
+    cond = [rows[g].eqNullSafe(renamed[f"_k_{g}"]) for g in groups]
+    return rows.join(renamed, cond).drop(*[f"_k_{g}" for g in groups])
 
 
 def approx_quantiles(

@@ -66,12 +66,3 @@ def test_approx_fences_and_box_stats_ranks(spark):
         hi = r["q3"] + 1.5 * (r["q3"] - r["q1"])
         assert r["n_outliers"] == sum(1 for v in vs if v < lo or v > hi)
         assert r["whisker_low"] == min(min(v for v in vs if v >= lo), r["q1"])
-
-
-@pytest.mark.parametrize("job,sql", CASES[:5], ids=[c[0].__name__ for c in CASES[:5]])
-def test_band_path_matches_sql(spark, monkeypatch, job, sql):
-    """The same reports with every group forced through the sketch bands."""
-    from ledgerlens.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "SMALL_GROUP", 0)
-    assert_same_rows(job(spark, odd_dir()), odd_dir(), sql)

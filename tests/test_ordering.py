@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.evaluation import running_errors
-from ledgerlens.operators.ordering import POS, SIZE, running_sums, with_positions
+from ledgerlens.operators.ordering import POS, SIZE, running_counts, running_sums, with_positions
 from ledgerlens.operators.quantiles import box_stats, exact_quantiles, histogram, iqr_fences, iqr_filter
 from ledgerlens.operators.sampling import shuffle_rows, train_test_split
 
@@ -49,11 +49,7 @@ def _interp(vals, p):
     return vals[lo] + (h - lo) * (vals[hi] - vals[lo])
 
 
-@pytest.mark.parametrize("small_group", [0, 100_000], ids=["bands", "small"])
-def test_exact_quantiles_and_box_stats_brute_force(spark, monkeypatch, small_group):
-    from ledgerlens.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "SMALL_GROUP", small_group)
+def test_exact_quantiles_and_box_stats_brute_force(spark):
     rows = _skewed_rows()
     df = spark.createDataFrame(rows, "id long, g string, v double")
     q = {r["g"]: r for r in exact_quantiles(df, "v", (0.25, 0.5, 0.75), ["g"]).collect()}
@@ -144,7 +140,6 @@ def test_exact_quantiles_survive_a_poor_sketch(spark, monkeypatch):
 
     monkeypatch.setattr(quantiles, "BRACKET_ACCURACY", 10)
     monkeypatch.setattr(quantiles, "BRACKET_WIDTH", 0)
-    monkeypatch.setattr(quantiles, "SMALL_GROUP", 0)
     rows = _skewed_rows(1500, seed=11)
     df = spark.createDataFrame(rows, "id long, g string, v double")
     q = {r["g"]: r for r in quantiles.exact_quantiles(df, "v", (0.25, 0.5, 0.75), ["g"]).collect()}
@@ -158,3 +153,21 @@ def test_exact_quantiles_survive_a_poor_sketch(spark, monkeypatch):
     whole = quantiles.exact_quantiles(df, "v", (0.1, 0.9)).first()
     allv = [v for _, _, v in rows if v is not None]
     assert whole["q10"] == pytest.approx(_interp(allv, 0.1)) and whole["q90"] == pytest.approx(_interp(allv, 0.9))
+
+
+def test_a_value_in_half_the_rows_is_counted_before_ranking(spark, monkeypatch):
+    """However often a value occurs, ranking sees it once per group."""
+    from ledgerlens.operators import quantiles
+
+    ranked = []
+
+    def watch(counts, *args):
+        ranked.append(counts.count())
+        return running_counts(counts, *args)
+
+    monkeypatch.setattr(quantiles, "running_counts", watch)
+    df = spark.range(40_000, numPartitions=8).selectExpr("if(id % 2 = 0, 7.0D, id / 10) AS v")
+    q = exact_quantiles(df, "v").first()
+    values = [7.0 if i % 2 == 0 else i / 10 for i in range(40_000)]
+    assert [q["q25"], q["q50"], q["q75"]] == [pytest.approx(_interp(values, p)) for p in (0.25, 0.5, 0.75)]
+    assert max(ranked) < 200

@@ -1,9 +1,11 @@
 """Physical-plan properties that matter on large inputs: scans read only the
 columns a job needs, the outlier fences reach the Parquet scan as pushed
-filters, and exact quantiles never range-shuffle the whole column."""
+filters, and exact quantiles never shuffle the whole column."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
 from ledgerlens.operators import quantiles
 from ledgerlens.plans import order_outliers, order_reports
@@ -27,12 +29,20 @@ def test_outlier_filter_is_pushed_to_the_scan(spark):
     assert "Exchange" not in plan
 
 
-def test_band_quantiles_do_not_range_shuffle_the_column(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "SMALL_GROUP", 0)
-    df = order_lines(spark, data_dir())
-    plan = _plan(quantiles.exact_quantiles(df, "sales", (0.25, 0.75), ["category"]))
-    # The only range exchange ranks band rows, which come from a join with the
-    # per-group bands; the scan itself feeds aggregates and that join only.
-    for line in plan.splitlines():
-        if "Exchange rangepartitioning" in line:
-            assert "_q" in line
+def test_quantile_bands_meet_the_column_without_shuffling_it(spark):
+    df = order_lines(spark, data_dir()).select("category", F.col("sales").alias("_v")).where("_v IS NOT NULL")
+    for groups in ([], ["category"]):
+        bands = quantiles._stored(df.groupBy(*groups).agg(F.max("_v").alias("high")))
+        plan = _plan(quantiles._join_groups(df, bands, groups))
+        assert "Broadcast" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_ungrouped_quantiles_need_no_cartesian_product(spark):
+    df = order_lines(spark, data_dir()).select(F.col("sales").alias("_v"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        one_row = quantiles._stored(df.agg(F.max("_v").alias("high")))
+        assert "CartesianProduct" not in _plan(quantiles._join_groups(df, one_row, []))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
