@@ -10,18 +10,31 @@ import pytest
 
 from conftest import data_dir, odd_dir, rows_of_duckdb
 from ledgerlens.operators.correlation import correlation_matrix
+from ledgerlens.operators.encoding import dummy_columns
 from ledgerlens.plans import order_correlation as q
 from ledgerlens.plans.order_outliers import IQR_FILTER_SQL
+from ledgerlens.sources.tables import order_lines
 
 
 @pytest.mark.parametrize("folder", [odd_dir()], ids=["odd"])
 def test_dummy_levels_match_distinct_values(spark, folder):
+    """One column per level but the first, holding as many ones as the level
+    has rows. A level that differs from an earlier one only in case has a number
+    behind its name, so no two names are equal when case is ignored."""
     enc = q.dummy_encode(spark, folder)
+    assert len({c.lower() for c in enc.columns}) == len(enc.columns)
+    ones = enc.toPandas().sum()
     for c in q.TEXT_COLUMNS:
-        vals = sorted((r[0] for r in rows_of_duckdb(folder, f"SELECT DISTINCT {c} FROM ({IQR_FILTER_SQL}) WHERE {c} IS NOT NULL")),
-                      key=lambda s: s.encode())
-        got = [x[len(c) + 1:] for x in enc.columns if x.startswith(c + "_")]
-        assert got == vals[1:], c
+        counts = rows_of_duckdb(folder, f"SELECT {c}, count(*) FROM ({IQR_FILTER_SQL}) WHERE {c} IS NOT NULL GROUP BY 1")
+        levels = sorted(counts, key=lambda r: r[0].encode())[1:]
+        names = [x for x in enc.columns if x.startswith(c + "_")]
+        assert len(names) == len(levels), c
+        earlier = set()
+        for name, (level, count) in zip(names, levels):
+            plain = f"{c}_{level}"
+            assert name.rstrip("0123456789") == plain + "_" if plain.lower() in earlier else name == plain
+            assert ones[name] == count, name
+            earlier.add(plain.lower())
     assert enc.count() == rows_of_duckdb(folder, f"SELECT count(*) FROM ({IQR_FILTER_SQL})")[0][0]
 
 
@@ -34,7 +47,8 @@ def _pandas_corr(pdf: pd.DataFrame) -> dict:
 def test_correlation_matches_pandas(spark, folder):
     enc = q.dummy_encode(spark, folder)
     pdf = enc.toPandas()
-    pdf.columns = list(enc.columns)
+    # The matrix names a dummy by its column and level alone.
+    pdf.columns = dummy_columns(q.correlation_input(order_lines(spark, folder)), q.TEXT_COLUMNS)[1]
     want = _pandas_corr(pdf)
     got = {(r["col_a"], r["col_b"]): r["corr"] for r in q.correlation_matrix(spark, folder).collect()}
     assert set(got) == set(want)
