@@ -55,18 +55,6 @@ def clean_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(fields.isNotNull()).select("partition", "offset", "timestamp", *_typed(fields))
 
 
-def malformed_messages(decoded: DataFrame) -> DataFrame:
-    """Messages that do not decode to a JSON object, position and value
-    unchanged."""
-    return decoded.where(F.col("_fields").isNull()).select("partition", "offset", "timestamp", "value")
-
-
-def clean_stage(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cleaned records, malformed messages) of a message DataFrame."""
-    decoded = with_fields(messages)
-    return clean_records(decoded), malformed_messages(decoded)
-
-
 def stage_rows(decoded: DataFrame) -> DataFrame:
     """Every decoded message as one row of the clean stage's output: kind
     'clean' rows carry the typed fields, ``extra`` and the JSON message for
