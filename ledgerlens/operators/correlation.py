@@ -1,14 +1,12 @@
-"""Pearson correlation of every pair of numeric columns, over the rows where
-both are non-null (pairwise-complete).
-
-Each Spark partition accumulates pairwise sums with numpy matrix products on
-Arrow batches (``mapInPandas``): for columns a, b the count of rows where
-both are present, the sums of a, b, a*b, a^2, b^2 over those rows, and the
-extremes of each. Text columns enter as 0/1 dummy columns built inside that
-pass. Partitions emit k*k rows of sums, Spark adds them per pair, and the
-coefficient is formed from the totals. The table is read twice (once for the
-means of the numeric columns, which centre them so the sums keep their
-precision) and never leaves its partitions.
+"""Pearson correlation of every pair of columns, over the rows where both are
+non-null (pairwise-complete).
+
+Text columns enter as 0/1 columns, one per value but the smallest. They are
+never built: a row gives one item for each of its columns, and one aggregation
+adds up counts, sums and products for each pair of items that occur together.
+What a 0/1 column does in all other rows follows from the totals, so neither
+the row nor the plan grows with the number of values, and no list of values
+leaves the executors.
 
 A pair gets null when fewer than two rows have both values or either column
 is constant on them (so the diagonal of a constant column is null too).
@@ -16,141 +14,113 @@ is constant on them (so the diagonal of a constant column is null too).
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The partition functions below run in Python workers; ship them by value so
-# executors need numpy and pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PAIR_SCHEMA = (
-    "a int, b int, n double, sa double, sb double, sab double, saa double, sbb double, "
-    "mina double, maxa double, minb double, maxb double"
-)
-
-
-def _design(batch: pd.DataFrame, numeric: list[str], text: dict[str, list[str]], shifts: np.ndarray) -> np.ndarray:
-    """The batch as a float matrix: shifted numeric columns, then one 0/1
-    column per listed level of each text column (null and unlisted values
-    give zeros)."""
-    parts = [batch[numeric].to_numpy(dtype=np.float64, na_value=np.nan) - shifts] if numeric else []
-    for col, lv in text.items():
-        if not lv:
-            continue
-        codes = pd.Categorical(batch[col], categories=lv).codes
-        onehot = np.zeros((len(batch), len(lv)))
-        hit = codes >= 0
-        onehot[np.flatnonzero(hit), codes[hit]] = 1.0
-        parts.append(onehot)
-    return np.hstack(parts) if parts else np.zeros((len(batch), 0))
-
-
-def _pair_sums(k: int, numeric: list[str], text: dict[str, list[str]], shifts: np.ndarray):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = np.zeros((k, k))
-        s = np.zeros((k, k))
-        p = np.zeros((k, k))
-        q = np.zeros((k, k))
-        mn = np.full((k, k), np.inf)
-        mx = np.full((k, k), -np.inf)
-        seen = False
-        for batch in batches:
-            if batch.empty:
-                continue
-            seen = True
-            x = _design(batch, numeric, text, shifts)
-            m = ~np.isnan(x)
-            x0 = np.where(m, x, 0.0)
-            mf = m.astype(np.float64)
-            n += mf.T @ mf
-            s += x0.T @ mf  # s[a, b]: sum of a where both present
-            p += x0.T @ x0
-            q += (x0 * x0).T @ mf
-            # Extremes of a over rows where b is present: the column extremes
-            # when b has no nulls in this batch, a masked pass otherwise.
-            lo_all = np.where(m, x, np.inf).min(axis=0)
-            hi_all = np.where(m, x, -np.inf).max(axis=0)
-            full = m.all(axis=0)
-            mn[:, full] = np.minimum(mn[:, full], lo_all[:, None])
-            mx[:, full] = np.maximum(mx[:, full], hi_all[:, None])
-            for b in np.flatnonzero(~full):
-                rows = m[:, b]
-                if not rows.any():
-                    continue
-                sub_m, sub_x = m[rows], x[rows]
-                mn[:, b] = np.minimum(mn[:, b], np.where(sub_m, sub_x, np.inf).min(axis=0))
-                mx[:, b] = np.maximum(mx[:, b], np.where(sub_m, sub_x, -np.inf).max(axis=0))
-        if not seen:
-            return
-        a_idx, b_idx = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
-        yield pd.DataFrame({
-            "a": a_idx.ravel().astype(np.int32), "b": b_idx.ravel().astype(np.int32),
-            "n": n.ravel(), "sa": s.ravel(), "sb": s.T.ravel(), "sab": p.ravel(),
-            "saa": q.ravel(), "sbb": q.T.ravel(),
-            "mina": mn.ravel(), "maxa": mx.ravel(), "minb": mn.T.ravel(), "maxb": mx.T.ravel(),
-        })
-
-    return run
-
-
-def correlation_matrix(df: DataFrame, levels: dict[str, list[str]] | None = None) -> DataFrame:
-    """Rows (col_a, col_b, corr) for every ordered pair of numeric columns,
-    diagonal included.
-
-    Numeric columns of ``df`` are used as they are. Each text column named in
-    ``levels`` contributes one 0/1 column ``<column>_<value>`` per listed
-    value (built inside the partition pass, so wide encodings never become
-    wide Spark plans). Columns are handled by position, so names that differ
-    only in case stay apart."""
-    spark = df.sparkSession
-    levels = dict(levels or {})
-    text_cols = [c for c in df.columns if c in levels]
-    numeric = [c for c in df.columns if c not in levels]
-    names = numeric + [f"{c}_{v}" for c in text_cols for v in levels[c]]
-    k = len(names)
-    # Positional renames: n0.. for numbers, t0.. for text.
-    renamed = df.toDF(*[f"n{numeric.index(c)}" if c in numeric else f"t{text_cols.index(c)}" for c in df.columns])
-    num_ids = [f"n{i}" for i in range(len(numeric))]
-    txt_ids = [f"t{i}" for i in range(len(text_cols))]
-    vals = renamed.select(*[F.col(c).cast("double").alias(c) for c in num_ids], *[F.col(c).cast("string").alias(c) for c in txt_ids])
-    # Numeric columns are centred on their means (one narrow pass) so the sums
-    # keep their precision; 0/1 columns sum exactly as they are.
-    if num_ids:
-        row = vals.agg(*[F.avg(c).alias(c) for c in num_ids]).first()
-        shifts = np.array([row[c] or 0.0 for c in num_ids])
-    else:
-        shifts = np.zeros(0)
-    text = {t: list(levels[c]) for t, c in zip(txt_ids, text_cols)}
-    sums = vals.mapInPandas(_pair_sums(k, num_ids, text, shifts), PAIR_SCHEMA)
-    tot = sums.groupBy("a", "b").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "sab", "saa", "sbb")],
-        F.min("mina").alias("mina"), F.max("maxa").alias("maxa"),
-        F.min("minb").alias("minb"), F.max("maxb").alias("maxb"),
+from ledgerlens.config import work_root
+
+
+def pair_sums(df: DataFrame, text: Sequence[int], means: Sequence[float]) -> DataFrame:
+    """Figures for each pair of items that occur in one row of ``df``, whose
+    columns are called ``c0``, ``c1`` and so on.
+
+    An item is a column's number (``a``, ``b`` with a <= b) and its value
+    (``a_level``, ``b_level``; empty for numbers). ``n`` is the number of rows,
+    ``sa``, ``qa``, ``lo_a``, ``hi_a`` are sum, sum of squares and extremes of
+    a's number less its mean (1 for text), and ``sab`` sums the products."""
+    count = len(df.columns)
+    # NaN counts as missing.
+    number = lambda i: F.nullif(F.col(f"c{i}").cast("double"), F.lit(float("nan"))) - F.lit(means[i])
+    items = df.select(
+        *[(F.when(F.col(f"c{i}").isNotNull(), 1.0) if i in text else number(i)).alias(f"x{i}") for i in range(count)],
+        *[(F.col(f"c{i}") if i in text else F.lit("")).alias(f"level{i}") for i in range(count)],
+    )
+    pair = lambda i, j: F.struct(
+        F.lit(i).alias("a"), F.col(f"level{i}").alias("a_level"), F.lit(j).alias("b"), F.col(f"level{j}").alias("b_level"),
+        F.col(f"x{i}").alias("x"), F.col(f"x{j}").alias("y"),
     )
-    n = F.col("n")
-    cov = n * F.col("sab") - F.col("sa") * F.col("sb")
-    va = n * F.col("saa") - F.col("sa") * F.col("sa")
-    vb = n * F.col("sbb") - F.col("sb") * F.col("sb")
-    ok = (n >= 2) & (F.col("mina") < F.col("maxa")) & (F.col("minb") < F.col("maxb")) & (va > 0) & (vb > 0)
-    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb)))
+    pairs = items.select(F.inline(F.array(*[pair(i, j) for i in range(count) for j in range(i, count)])))
+    x, y = F.col("x"), F.col("y")
+    return pairs.where(x.isNotNull() & y.isNotNull()).groupBy("a", "a_level", "b", "b_level").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x * y).alias("sab"),
+        F.sum(x).alias("sa"), F.sum(x * x).alias("qa"), F.min(x).alias("lo_a"), F.max(x).alias("hi_a"),
+        F.sum(y).alias("sb"), F.sum(y * y).alias("qb"), F.min(y).alias("lo_b"), F.max(y).alias("hi_b"),
     )
-    # The k column names and the k*k cells: both sized by the column count,
-    # not the data.
-    name_df = spark.createDataFrame([(i, c) for i, c in enumerate(names)], "i int, name string")
-    cells = spark.range(k * k).select((F.col("id") / k).cast("int").alias("a"), (F.col("id") % k).cast("int").alias("b"))
-    grid = cells.join(F.broadcast(name_df.select(F.col("i").alias("a"), F.col("name").alias("col_a"))), "a").join(
-        F.broadcast(name_df.select(F.col("i").alias("b"), F.col("name").alias("col_b"))), "b"
+
+
+def matrix_columns(sums: DataFrame, names: Sequence[str], text: Sequence[int]) -> DataFrame:
+    """The columns of the matrix with their totals: all numbers, and every
+    value of a text column but its smallest in binary order."""
+    totals = sums.where("a = b").select(
+        F.col("a").alias("col"), F.col("a_level").alias("level"), "n", F.col("sa").alias("s"), F.col("qa").alias("q"),
+        F.col("lo_a").alias("lo"), F.col("hi_a").alias("hi"),
+    )
+    spark = sums.sparkSession
+    known = spark.createDataFrame([(i, name, i not in text) for i, name in enumerate(names)], "col int, name string, number boolean")
+    smallest = totals.groupBy("col").agg(F.min("level").alias("smallest"))
+    # A number without any value still has its row and column.
+    found = known.join(totals, "col", "left").join(smallest, "col", "left").where("number or level > smallest")
+    return found.select(
+        "col", F.coalesce("level", F.lit("")).alias("level"), "number",
+        F.when(F.col("number"), F.col("name")).otherwise(F.concat("name", F.lit("_"), "level")).alias("name"),
+        F.coalesce("n", F.lit(0)).alias("n"), "s", "q", "lo", "hi",
     )
-    return grid.join(F.broadcast(tot.select("a", "b", F.when(ok, r).alias("corr"))), ["a", "b"], "left").select(
-        "col_a", "col_b", "corr"
+
+
+def coefficient(rows: int) -> Column:
+    """Pearson's coefficient of the columns ``left`` and ``right``, given their
+    totals, the figures of their pair and the number of rows of the table."""
+    left, right = (lambda f: F.col(f"left.{f}")), (lambda f: F.col(f"right.{f}"))
+    numbers = left("number") & right("number")
+    together = F.coalesce("n", F.lit(0))
+    n = F.when(numbers, together).when(left("number"), left("n")).when(right("number"), right("n")).otherwise(F.lit(rows))
+
+    def side(me, other, end: str) -> tuple[Column, Column, Column]:
+        """Sum, sum of squares and whether the column varies in these rows."""
+        ones = F.when(other("number"), together).otherwise(me("n"))
+        own = lambda pair, single, dummy: F.when(numbers, F.col(pair)).when(me("number"), me(single)).otherwise(dummy)
+        varies = F.when(numbers, F.col(f"lo_{end}") < F.col(f"hi_{end}")).when(me("number"), me("lo") < me("hi"))
+        return own(f"s{end}", "s", ones), own(f"q{end}", "q", ones), varies.otherwise((ones > 0) & (ones < n))
+
+    (sa, qa, a_varies), (sb, qb, b_varies) = side(left, right, "a"), side(right, left, "b")
+    spread_a, spread_b = n * qa - sa * sa, n * qb - sb * sb
+    r = (n * F.coalesce("sab", F.lit(0.0)) - sa * sb) / F.sqrt(spread_a * spread_b)
+    same = (left("col") == right("col")) & (left("level") == right("level"))
+    bounded = F.when(same, 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return F.when((n >= 2) & a_varies & b_varies & (spread_a > 0) & (spread_b > 0), bounded)
+
+
+def correlation_matrix(df: DataFrame, text: Sequence[str] = ()) -> DataFrame:
+    """Rows (col_a, col_b, corr) for every ordered pair of columns, diagonal
+    included.
+
+    The columns named in ``text`` give one 0/1 column ``<column>_<value>`` per
+    non-null value as stored, except the smallest; all others are numbers.
+    Columns are told apart by position, so names that differ only in case stay
+    apart. The result has a row for every pair by nature; everything before it
+    is as large as the pairs of values that occur together."""
+    work_root(df.sparkSession)
+    names = df.columns
+    places = [i for i, c in enumerate(names) if c in set(text)]
+    values = df.toDF(*[f"c{i}" for i in range(len(names))])
+    # Numbers are centred on their means, so that sums keep their precision.
+    mean = lambda i: F.lit(0.0) if i in places else F.avg(F.nullif(F.col(f"c{i}").cast("double"), F.lit(float("nan"))))
+    rows, *means = values.agg(F.count(F.lit(1)), *[mean(i).alias(f"m{i}") for i in range(len(names))]).first()
+    sums = pair_sums(values, places, [m or 0.0 for m in means]).checkpoint()
+    columns = matrix_columns(sums, names, places).checkpoint()
+    left, right = columns.select(F.struct("*").alias("left")), columns.select(F.struct("*").alias("right"))
+    # Each pair is worked out once and given in both orders, which keeps the matrix symmetric.
+    half = left.crossJoin(right).where(F.struct("left.col", "left.level") <= F.struct("right.col", "right.level"))
+    keys = {"a": "left.col", "a_level": "left.level", "b": "right.col", "b_level": "right.level"}
+    found = half.withColumns({k: F.col(c) for k, c in keys.items()}).join(sums, list(keys), "left").select(
+        F.col("left.name").alias("x"), F.col("right.name").alias("y"), coefficient(rows).alias("corr"),
+        ((F.col("a") == F.col("b")) & (F.col("a_level") == F.col("b_level"))).alias("same"),
     )
+    order = lambda a, b: F.struct(F.col(a).alias("col_a"), F.col(b).alias("col_b"))
+    both = F.when(F.col("same"), F.array(order("x", "y"))).otherwise(F.array(order("x", "y"), order("y", "x")))
+    return found.select(F.inline(both), "corr")
 
 
 def positive_only(matrix: DataFrame) -> DataFrame:

@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.config import work_root
 from ledgerlens.functions.dates import month_text, parse_day_first, year_text
-from ledgerlens.operators.ordering import sequence_numbers
+from ledgerlens.operators.ordering import UPTO, running_counts
 
 # Decimal places money amounts are summed at; the order export stores sales
 # with at most four.
@@ -35,16 +34,12 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Rows per non-null value of ``col``, with ``rank`` 1.. by count
     descending, ties by value ascending.
 
-    The rank is a running count over the per-value aggregate in sampled
-    ranges of the count, so even a column with millions of values is ranked
-    without a single-task sort."""
+    The rank is a running count over ranges of (count, value), so millions of
+    values are ranked without a single-task sort, even if all occur once."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-    # Ranking reads the counts several times.
-    work_root(df.sparkSession)
-    counts = counts.checkpoint()
-    keyed = counts.withColumn("_neg", -F.col("count"))
-    ranked = sequence_numbers(keyed, "_neg", [F.col("_neg").asc(), F.col(col).asc()], "_seq")
-    return ranked.select(col, "count", (F.col("_seq") + 1).cast("int").alias("rank"))
+    keyed = counts.select(col, "count", (-F.col("count")).alias("_neg"), F.lit(1).alias("_one"))
+    ranked = running_counts(keyed, "_one", ["_neg", col])
+    return ranked.select(col, "count", F.col(UPTO).cast("int").alias("rank"))
 
 
 def count_distinct(df: DataFrame, col: str) -> DataFrame:

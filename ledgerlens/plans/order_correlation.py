@@ -23,9 +23,10 @@ TEXT_COLUMNS = ("ship_mode", "segment", "state", "category", "sub_category")
 NUMERIC_COLUMNS = ("sales", "unnamed_0")
 
 
-def correlation_input(df: DataFrame) -> DataFrame:
-    """Outlier-free rows with the text columns, numbers and date parts."""
-    kept = quantiles.iqr_filter(df, "sales")
+def correlation_input(df: DataFrame, fences: tuple[float | None, float | None] | None = None) -> DataFrame:
+    """Outlier-free rows with the text columns, numbers and date parts.
+    ``fences`` saves computing the sales fences again."""
+    kept = quantiles.iqr_filter(df, "sales", fences)
     d = parse_day_first("order_date")
     return kept.select(*TEXT_COLUMNS, *NUMERIC_COLUMNS, F.year(d).alias("year_order"), F.month(d).alias("month_order"))
 
@@ -37,8 +38,7 @@ def dummy_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_correlation(df: DataFrame) -> DataFrame:
     """Correlation of the numeric and dummy columns of a correlation input."""
-    lv = encoding.levels(df, list(TEXT_COLUMNS))
-    return correlation.correlation_matrix(df, {c: vs[1:] for c, vs in lv.items()})
+    return correlation.correlation_matrix(df, TEXT_COLUMNS)
 
 
 def _matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +89,7 @@ def exploration_report(df: DataFrame) -> DataFrame:
     category, distinct values of the outlier-free table, and the strongest
     correlations of each encoded column."""
     profile = reports.table_shape(order_reports.report_columns(df))
+    fences = quantiles.fence_values(df, "sales")
     parts = [
         _metric_rows(profile, "shape", None, ["n_rows", "n_cols"]),
         _metric_rows(reports.value_counts(df, "category"), "category_counts", "category", ["count", "rank"]),
@@ -104,12 +105,12 @@ def exploration_report(df: DataFrame) -> DataFrame:
         _metric_rows(quantiles.iqr_fences(df, "sales"), "sales_fences", None, ["q1", "q3", "iqr", "lo", "hi"]),
         _metric_rows(quantiles.box_stats(df, "category", "sales"), "box_all_rows", "category",
                      ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]),
-        _metric_rows(quantiles.box_stats(quantiles.iqr_filter(df, "sales"), "category", "sales"), "box_outlier_free",
+        _metric_rows(quantiles.box_stats(quantiles.iqr_filter(df, "sales", fences), "category", "sales"), "box_outlier_free",
                      "category", ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]),
-        _metric_rows(reports.distinct_per_column(outlier_free_profile_table(df)), "distinct_outlier_free", "column",
+        _metric_rows(reports.distinct_per_column(outlier_free_profile_table(df, fences)), "distinct_outlier_free", "column",
                      ["n_distinct"]),
     ]
-    matrix = encoded_correlation(correlation_input(df))
+    matrix = encoded_correlation(correlation_input(df, fences))
     strongest = (
         matrix.where((F.col("col_a") != F.col("col_b")) & F.col("corr").isNotNull())
         .groupBy("col_a").agg(F.max(F.struct(F.abs("corr").alias("size"), "col_b", "corr")).alias("best"))

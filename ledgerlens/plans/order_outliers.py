@@ -147,10 +147,11 @@ FROM bins
 """
 
 
-def outlier_free_profile_table(df: DataFrame) -> DataFrame:
+def outlier_free_profile_table(df: DataFrame, fences: tuple[float | None, float | None] | None = None) -> DataFrame:
     """The outlier-free order table with the report's columns, dates parsed
-    and order_month / order_year added."""
-    kept = report_columns(quantiles.iqr_filter(df, "sales"))
+    and order_month / order_year added. ``fences`` saves computing the sales
+    fences again."""
+    kept = report_columns(quantiles.iqr_filter(df, "sales", fences))
     od = parse_day_first("order_date")
     return kept.select(
         od.alias("order_date"), parse_day_first("ship_date").alias("ship_date"),

@@ -72,6 +72,14 @@ FROM g GROUP BY 1
 """
 
 
+def yearly_category_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sales, one column per shop category."""
+    return reports.period_category_pivot(order_lines(spark, folder), "order_date", "category", "sales", CATEGORIES, "year")
+
+
+YEARLY_CATEGORY_PIVOT_SQL = PERIOD_CATEGORY_PIVOT_SQL.replace("order_month", "order_year").replace("'%Y-%m'", "'%Y'")
+
+
 def sales_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Total sales per state."""
     return reports.sales_by_key(order_lines(spark, folder), "state", "sales")

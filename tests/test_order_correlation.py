@@ -78,11 +78,25 @@ def test_correlation_nulls_pairwise(spark):
     assert got[("x", "y")] == pytest.approx(pdf.corr().loc["x", "y"])
 
 
-def test_describe_correlations_shape(spark):
-    folder = odd_dir()
-    d = q.describe_correlations(spark, folder).collect()
-    m = q.correlation_matrix(spark, folder)
-    k = m.select("col_b").distinct().count()
-    assert len(d) == k
-    pd_ = q.describe_positive_correlations(spark, folder).collect()
-    assert all(r["min"] is None or r["min"] > 0 for r in pd_)
+def test_text_columns_equal_their_dummies(spark):
+    """Nulls, a number without values, a text column with one value, an empty
+    string and names that differ only in case."""
+    rows = [("a", "x", 1.0, None), ("b", "x", 2.0, None), (None, None, 4.0, None), ("", "x", None, None), ("B", "x", 3.0, None), ("b", "x", 9.0, None)]
+    df = spark.createDataFrame(rows, "t string, one string, v double, none double")
+    got = {(r[0], r[1]): r[2] for r in correlation_matrix(df, ["t", "one"]).collect()}
+    dummies = pd.DataFrame({f"t_{v}": [float(r[0] == v) for r in rows] for v in ("B", "a", "b")})
+    want = _pandas_corr(dummies.assign(v=[r[2] for r in rows], none=float("nan")))
+    assert got.keys() == want.keys()
+    assert all(g is None if math.isnan(want[k]) else g == pytest.approx(want[k]) for k, g in got.items())
+
+
+@pytest.mark.parametrize("job,matrix", [
+    (q.describe_correlations, q.correlation_matrix), (q.describe_positive_correlations, q.positive_correlations),
+], ids=["all", "positive"])
+def test_describe_correlations_matches_pandas(spark, job, matrix):
+    cells = matrix(spark, odd_dir()).toPandas()
+    want = cells.astype({"corr": float}).groupby("col_b")["corr"].describe()
+    got = job(spark, odd_dir()).toPandas().set_index("column").astype(float)
+    assert set(got.index) == set(want.index)
+    for ours, theirs in zip(got.columns, want.columns, strict=True):
+        assert got[ours].to_numpy() == pytest.approx(want.loc[got.index, theirs].to_numpy(), abs=1e-9, nan_ok=True), ours

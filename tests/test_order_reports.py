@@ -4,14 +4,17 @@ tables (nulls, repeated rows, case variants, bad dates)."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, odd_dir
+from ledgerlens.operators import reports
 from ledgerlens.plans import order_reports as q
 
 CASES = [
     (q.monthly_sales_by_category, q.MONTHLY_SALES_BY_CATEGORY_SQL),
     (q.yearly_sales_by_category, q.YEARLY_SALES_BY_CATEGORY_SQL),
     (q.period_category_pivot, q.PERIOD_CATEGORY_PIVOT_SQL),
+    (q.yearly_category_pivot, q.YEARLY_CATEGORY_PIVOT_SQL),
     (q.sales_by_state, q.SALES_BY_STATE_SQL),
     (q.top_k_states, q.TOP_K_STATES_SQL),
     (q.top_k_share, q.TOP_K_SHARE_SQL),
@@ -32,6 +35,17 @@ def test_matches_sql(spark, job, sql, folder):
     assert_same_rows(job(spark, folder), folder, sql)
 
 
+def test_values_of_equal_count_are_ranked_in_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        once = spark.range(20_000).select(F.lpad(F.col("id").cast("string"), 6, "0").alias("v"))
+        ranked = reports.value_counts(once, "v").withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert ranked["task"].value_counts().max() < 10_000
+    assert (ranked["v"].astype(int) + 1 == ranked["rank"]).all()
+
+
 def test_strict_dates_fail_on_bad_value(spark):
     with pytest.raises(Exception):
         q.parse_dates_strict(spark, odd_dir()).collect()

@@ -7,8 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from ledgerlens.functions.names import normalize_names
 from ledgerlens.operators.columns import ORDER_DENY_LIST, drop_columns, drop_if_present
+from ledgerlens.plans.order_codecs import read_patient_csv
 from ledgerlens.sources import csv, json_codec
 
 
@@ -29,7 +31,7 @@ def test_csv_quotes_commas_nulls_and_types(spark):
         '3,"two\nlines",7,NA,c\n'
     )
     path = _write(text)
-    df = csv.read_csv_typed(spark, path)
+    df = csv.read_csv_typed(spark, path, multi_line=True)
     types = dict(df.dtypes)
     assert types["id"] == "bigint" and types["price"] == "double" and types["qty"] == "bigint"
     assert types["name"] == "string" and "_c4" in types
@@ -37,10 +39,24 @@ def test_csv_quotes_commas_nulls_and_types(spark):
     assert rows[1]["name"] == 'Rack, 14" x 2", Oak'
     assert rows[2]["name"] is None and rows[2]["price"] is None
     assert rows[3]["name"] == "two\nlines" and rows[3]["qty"] is None
-    strings = csv.read_csv_strings(spark, path)
+    strings = csv.read_csv_strings(spark, path, multi_line=True)
     assert dict(strings.dtypes)["id"] == "string" and strings.count() == 3
 
 
+def test_one_large_file_is_read_by_several_tasks(spark):
+    patients = spark.read.parquet(os.path.join(data_dir("sf0.01"), "patient_records.parquet"))
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-large-"), "t")
+    csv.write_csv(patients.coalesce(1), out)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        back = read_patient_csv(spark, out)
+        assert back.rdd.getNumPartitions() > 2
+        text = lambda df: sorted((tuple(None if v in (None, "") else str(v) for v in r) for r in df.collect()), key=str)
+        assert text(back) == text(patients)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_write_read_round_trip_keeps_spaces(spark):
     src = spark.createDataFrame([(1, "  padded ", 'say "hi", ok'), (2, None, "plain")], "id long, a string, b string")
     out = os.path.join(tempfile.mkdtemp(prefix="csv-out-"), "t")
