@@ -1,12 +1,12 @@
 """Toxicity by weak supervision.
 
-Many voters look at a document: a lexicon of insults, and patterns (words that
-begin in a certain way) that labelled documents suggest. No voter is right
-every time and many say the same. A generative label model estimates how often
-each one fires on toxic and on clean documents and how strongly voters are
-correlated beyond that, with the labels themselves as one more fallible voter.
-Its posterior labels train a linear classifier over the votes, which scores
-every document.
+Many voters look at a document: a lexicon of insults, and patterns (one or two
+words that begin in a certain way) that labelled documents suggest. No voter is
+right every time and many say the same. A generative label model estimates how
+often each one fires on toxic and on clean documents and how strongly voters
+are correlated beyond that, with the labels themselves as one more fallible
+voter. Its posterior labels train a linear classifier over the votes, which
+scores every document.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +36,19 @@ STEMS = range(3, 9)
 #: Labelled documents that training reads at most, and patterns it keeps.
 TRAIN_DOCUMENTS = 20_000
 MAX_PATTERNS = 400
+#: Log-likelihood ratio above which a pattern is no accident among all tried.
+SURE = np.log(1e6)
+#: Voters after which a toxic document needs no more patterns.
+ENOUGH = 4
 KNOWN_WORDS = 500_000
 
 
 @dataclass
 class ToxicityModel:
-    """Voters by what they look for (whole words end in a space) and the
-    linear classifier over their votes."""
+    """Voters by what they look for and the linear classifier over their votes.
+
+    ``idiot `` with a space looks for the word, ``idiot`` for a word that begins
+    so and ``idiot*`` for two different words that do."""
 
     voters: dict[str, int]
     weights: np.ndarray
@@ -54,9 +61,12 @@ class Votes:
     def __init__(self, voters: dict[str, int]):
         self.voters, self.known = voters, {}
 
-    def _look(self, word: str) -> tuple[int, ...]:
+    def _look(self, word: str) -> tuple[list[int], list[int]] | None:
+        """Voters that fire on the word, and those that want another one too."""
         cuts = [word[:n] for n in STEMS if n <= len(word)]
-        return tuple(v for c in (*cuts, word + " ") if (v := self.voters.get(c)) is not None)
+        ids = lambda keys: [v for k in keys if (v := self.voters.get(k)) is not None]
+        one, two = ids([*cuts, word + " "]), ids(c + "*" for c in cuts)
+        return (one, two) if one or two else None
 
     def of(self, text: str | None) -> list[int]:
         words = set(text_words(text))
@@ -64,18 +74,22 @@ class Votes:
             self.known = {}
         for word in words.difference(self.known):
             self.known[word] = self._look(word)
-        return sorted({v for word in words if (found := self.known[word]) for v in found})
+        found = [f for f in map(self.known.__getitem__, words) if f]
+        twice = Counter(v for _, two in found for v in two)
+        return sorted({v for one, _ in found for v in one} | {v for v, n in twice.items() if n > 1})
 
 
 def suggest_patterns(labelled: DataFrame) -> list[str]:
     """Word beginnings found in far more toxic documents than chance explains,
-    given how many were tried. ``labelled`` has ``text`` and ``label``."""
+    given how many were tried, the most surprising first. ``labelled`` has
+    ``text`` and ``label``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = Counter(), Counter()
             for text, label in zip(batch["text"], batch["label"]):
-                seen[int(label)].update({w[:n] for w in set(text_words(text)) for n in STEMS if n <= len(w)})
+                stems = Counter(w[:n] for w in set(text_words(text)) for n in STEMS if n <= len(w))
+                seen[int(label)].update([*stems, *[s + "*" for s, n in stems.items() if n > 1]])
             for label, stems in enumerate(seen):
                 yield pd.DataFrame({"stem": list(stems), "clean": 0, "toxic": 0} | {("clean", "toxic")[label]: list(stems.values())})
 
@@ -87,23 +101,33 @@ def suggest_patterns(labelled: DataFrame) -> list[str]:
     stems = labelled.mapInPandas(count, "stem string, clean long, toxic long").groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(share / base) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0.0)
-    found = (
-        stems.where("toxic >= 3").select("stem", "toxic", share.alias("share"), surprise.alias("surprise"))
-        .where((F.col("share") >= 0.5) & (F.col("surprise") > np.log(1e6)))
-        .orderBy(F.desc("surprise"), "stem").limit(4 * MAX_PATTERNS).collect()
-    )
-    # A beginning that a longer one replaces in nearly all toxic documents is too general.
-    longer = {r.stem[:n]: 0 for r in found for n in STEMS if n < len(r.stem)}
-    for r in found:
-        for n in STEMS:
-            if n < len(r.stem):
-                longer[r.stem[:n]] = max(longer[r.stem[:n]], r.toxic)
-    kept: dict[str, float] = {}
-    for r in sorted((r for r in found if longer.get(r.stem, 0) < 0.9 * r.toxic), key=lambda r: len(r.stem)):
-        # A longer beginning earns its place only by being surer than the shorter one.
-        if all(kept.get(r.stem[:n], 0.0) < r.share - 0.05 for n in STEMS if n < len(r.stem)):
-            kept[r.stem] = r.share
-    return sorted(kept)[:MAX_PATTERNS]
+    found = stems.where("toxic >= 3").select("stem", share.alias("share"), surprise.alias("surprise")).where((F.col("share") >= 0.5) & (F.col("surprise") > SURE))
+    best = found.orderBy(F.desc("surprise"), F.desc(F.length("stem")), "stem").limit(4 * MAX_PATTERNS)
+    return [r.stem for r in best.collect()]
+
+
+def telling_voters(votes: np.ndarray, labels: np.ndarray, given: int) -> list[int]:
+    """The first ``given`` voters and those of the others that explain toxic
+    documents which fewer than ENOUGH voters before them do, the most
+    surprising first. Of equally good ones the first is taken."""
+    clean, base = votes[labels == 0].sum(axis=0), labels.mean()
+    left = votes[labels == 1]
+    explained = left[:, :given].sum(axis=1)
+    left, explained = left[explained < ENOUGH], explained[explained < ENOUGH]
+    free = np.arange(votes.shape[1]) >= given
+    kept = list(range(given))
+    while len(kept) < given + MAX_PATTERNS and len(left):
+        toxic = left.sum(axis=0)
+        share = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-9, 1 - 1e-9)
+        surprise = np.where(free & (toxic >= 3) & (share >= 0.5), toxic * np.log(share / base) + clean * np.log((1 - share) / (1 - base)), 0.0)
+        best = int(surprise.argmax())
+        if surprise[best] <= SURE:
+            break
+        kept.append(best)
+        free[best] = False
+        explained = explained + left[:, best]
+        left, explained = left[explained < ENOUGH], explained[explained < ENOUGH]
+    return kept
 
 
 def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -128,24 +152,40 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) ->
     return chance
 
 
-def fit_linear(votes: np.ndarray, chance: np.ndarray, steps: int = 3000, rate: float = 1.0) -> tuple[np.ndarray, float]:
-    """Logistic regression on probabilities instead of labels."""
+def fit_linear(votes: np.ndarray, chance: np.ndarray, steps: int = 30) -> tuple[np.ndarray, float]:
+    """Logistic regression on probabilities instead of labels, by Newton's
+    method."""
     x = np.column_stack([votes, np.ones(len(votes))]).astype(float)
-    w, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    scale = 1 / (0.25 * (x.sum(axis=1).max() or 1.0))
+    w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], 1e-5)
     for _ in range(steps):
-        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - chance) / len(x)
-        slope[:-1] += 1e-5 * w[:-1]
-        speed = 0.95 * speed - rate * scale * slope
-        w += speed
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        slope = x.T @ (p - chance) / len(x) + ridge * w
+        step = np.linalg.solve((x.T * (p * (1 - p))) @ x / len(x) + np.diag(ridge), slope)
+        w -= np.clip(step, -2.0, 2.0)
     return w[:-1], float(w[-1])
 
 
+def one_of_copies(labelled: DataFrame) -> DataFrame:
+    """One row for each group of near copies with one label, so that the words
+    of a text that was copied a thousand times don't pass for patterns. Texts
+    count as near copies when the same run of five words has the least hash."""
+
+    @F.pandas_udf("long")
+    def least_hash(texts: pd.Series) -> pd.Series:
+        def least(text: str) -> int:
+            words = text.lower().split()
+            return min(xxhash.xxh64_intdigest(" ".join(words[i : i + 5])) >> 1 for i in range(max(1, len(words) - 4)))
+
+        return texts.map(least).astype("int64")
+
+    return labelled.groupBy(least_hash("text").alias("like"), "label").agg(F.min("text").alias("text")).drop("like")
+
+
 def train(labelled: DataFrame, doc_id: str, text: str, label: str, max_documents: int = TRAIN_DOCUMENTS) -> ToxicityModel | None:
     """Fit voters, label model and classifier on about ``max_documents`` rows
     with a label of 0 or 1 at most; None without such rows."""
     rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    sample = bounded_sample(rows, "id", max_documents).drop("id").checkpoint()
+    sample = one_of_copies(bounded_sample(rows, "id", max_documents).withColumn("text", F.coalesce("text", F.lit("")))).checkpoint()
     voters = {v: i for i, v in enumerate([w + " " for w in LEXICON] + suggest_patterns(sample))}
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,7 +202,9 @@ def train(labelled: DataFrame, doc_id: str, text: str, label: str, max_documents
         matrix[i, list(fired)] = True
     repeat = np.repeat(np.arange(len(cast)), cast["count"])
     matrix, labels = matrix[repeat], cast["label"].to_numpy()[repeat]
-    return ToxicityModel(voters, *fit_linear(matrix, posterior_labels(matrix, labels)))
+    kept = telling_voters(matrix, labels, len(LEXICON))
+    names, matrix = list(voters), matrix[:, kept]
+    return ToxicityModel({names[v]: i for i, v in enumerate(kept)}, *fit_linear(matrix, posterior_labels(matrix, labels)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:

@@ -198,3 +198,24 @@ def test_scorers_on_held_out_texts(spark):
     nothing = docs.where("false")
     assert toxicity.train(nothing, "doc_id", "text", "toxic") is None and quality.train(nothing, "doc_id", "text", "good") is None
     assert {r.score for r in toxicity.score_toxicity(docs, None).collect()} == {0.0}
+
+
+def test_toxic_words_are_told_from_the_words_of_a_copied_text(spark):
+    """Invented words: one toxic text is copied many times with one word
+    changed, and its harmless words must not turn into patterns."""
+    rnd = random.Random(12)
+    syllables = ["ka", "lo", "mi", "ru", "te", "so", "vu", "ne", "pa", "di"]
+    word = lambda: "".join(rnd.choices(syllables, k=4))
+    copied = [word() for _ in range(80)]
+    texts = []
+    for i in range(500):
+        words, toxic = [word() for _ in range(40)], i % 5 == 0
+        if toxic:
+            words[7], words[20] = "zorv" + word(), "zorv" + word()
+        texts.append((i, " ".join(words), int(toxic)))
+    for i in range(500, 700):
+        texts.append((i, " ".join(["zorvka", *copied[:-1], word()]), 1))
+    model = toxicity.train(spark.createDataFrame(texts, "doc_id long, text string, toxic int"), "doc_id", "text", "toxic")
+    new = [("zorvlolo " + word() + " zorvmi", True), (" ".join(copied), False), (" ".join(word() for _ in range(40)), False)]
+    scores = toxicity.score_toxicity(spark.createDataFrame(new, "text string, toxic boolean"), model).collect()
+    assert all((r.score >= 0.3) == r.toxic for r in scores), scores
