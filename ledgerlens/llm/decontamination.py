@@ -22,10 +22,10 @@ END = ""
 
 
 def item_terms(items: DataFrame) -> DataFrame:
-    """One row per word of an item: ``item``, ``at`` (0-based), ``term``,
+    """One row per word of an item: ``key``, ``at`` (0-based), ``term``,
     ``n`` (words of the item)."""
-    return items.select("item", F.size("words").alias("n"), F.posexplode("words").alias("at", "word")).select(
-        "item", "n", "at", F.xxhash64("word").alias("term")
+    return items.select("key", F.size("words").alias("n"), F.posexplode("words").alias("at", "word")).select(
+        "key", "n", "at", F.xxhash64("word").alias("term")
     )
 
 
@@ -41,8 +41,8 @@ def rarest_terms(terms: DataFrame, counts: DataFrame, window: int, anchors: int)
     last_start = F.greatest(F.col("n") - window, F.lit(0))
     starts = F.sequence(F.greatest(F.col("at") - window + 1, F.lit(0)), F.least(F.col("at"), last_start))
     rated = terms.join(counts, "term", "left").select("*", F.explode(starts).alias("start"))
-    by_window = Window.partitionBy("item", "start").orderBy(F.coalesce("uses", F.lit(0)), "at")
-    return rated.withColumn("rank", F.row_number().over(by_window)).where(F.col("rank") <= anchors).select("item", "n", "at", "term").distinct()
+    by_window = Window.partitionBy("key", "start").orderBy(F.coalesce("uses", F.lit(0)), "at")
+    return rated.withColumn("rank", F.row_number().over(by_window)).where(F.col("rank") <= anchors).select("key", "n", "at", "term").distinct()
 
 
 def posting_lists(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -71,16 +71,17 @@ def find_passages(
     work_root(docs.sparkSession)
     docs = docs.select(F.col(doc_id).alias("doc"), words(F.col(text)).alias("words"))
     items = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"), words(F.col(item_text)).alias("words"))
-    items = items.where(F.size("words") > 0)
+    # Items may share an id or have none, so each is known by its id and words.
+    items = items.where(F.size("words") > 0).distinct().withColumn("key", F.xxhash64("item", "words"))
     terms = item_terms(items)
     anchored = rarest_terms(terms, corpus_counts(docs, terms), window, anchors).checkpoint()
     index = posting_lists(docs, anchored).checkpoint()
 
-    shifted = index.join(if_small(anchored), "term").select("doc", "item", (index["at"] - anchored["at"]).alias("begin"), "n")
+    shifted = index.join(if_small(anchored), "term").select("doc", "key", (index["at"] - anchored["at"]).alias("begin"), "n")
     aligned = (
-        shifted.groupBy("doc", "item", "begin", "n").agg(F.count(F.lit(1)).alias("agree"))
+        shifted.groupBy("doc", "key", "begin", "n").agg(F.count(F.lit(1)).alias("agree"))
         .where(F.col("agree") >= F.least(F.lit(anchors), "n"))
-        .join(items, "item")
+        .join(items, "key")
         .groupBy("doc").agg(F.collect_set(F.struct("item", "begin", "words")).alias("aligned"))
         .checkpoint()
     )

@@ -95,6 +95,16 @@ def test_passages_match_a_scan_of_every_window(spark):
     assert sorted((str(r.doc_id), r.n_words, sorted({tuple(h) for h in r.hits})) for r in got) == sorted(want)
 
 
+def test_items_that_share_an_id_are_all_found(spark):
+    ten = lambda k: " ".join(f"{k}q{i}" for i in range(10))
+    long = " ".join(f"long{i}" for i in range(36))
+    items = [(1, ten("a")), (1, ten("a")), (2, long), (2, long), *[(None, ten(k)) for k in "bcdef"]]
+    passages = [ten(k) for k in "abcdef"] + [" ".join(long.split()[i : i + 13]) for i in range(24)]
+    docs = docs_of(spark, [(i, f"before {p} after") for i, p in enumerate(passages)])
+    got = {r.doc_id: {tuple(h) for h in r.hits} for r in find_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == {i: {("1", 1, 10) if i == 0 else ("", 1, 10) if i < 6 else ("2", 1, 13)} for i in range(len(passages))}
+
+
 def fill(sizes, weights, total, epochs):
     capped = set()
     while True:
