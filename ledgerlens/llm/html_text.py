@@ -55,12 +55,49 @@ class Block:
     evidence: float
 
 
+@dataclass
+class Aside:
+    """An element whose name or class speaks for boilerplate. Lengths are
+    characters of text that isn't in links."""
+
+    outer: int  # the next such element around it; number 0 is the page itself
+    evidence: float
+    own: int = 0  # length of what is in no inner one
+    inside: int = 0  # length of all in it
+
+
+def wrappers(asides: list[Aside], article: int, length: int) -> set[int]:
+    """Which of ``asides`` surround what the page is about, such as a form
+    around everything, and so say nothing about it.
+
+    ``article`` is the innermost of them around the longest article or main
+    element, whose text has ``length`` characters. Those around it are wrappers
+    unless more text stands outside of all asides. So are those that hold most
+    of the page's text while next to nothing stands outside."""
+    found, free, path = {0}, asides[0].own, []
+    while article:
+        path.append(article)
+        article = asides[article].outer
+    for i in reversed(path):
+        if length <= free:
+            break
+        found.add(i)
+        free += asides[i].own
+    for i, aside in enumerate(asides):
+        if i not in found and aside.outer in found and 2 * aside.inside > asides[0].inside and 10 * free < aside.inside:
+            found.add(i)
+            free += aside.own
+    return found
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order. Inline elements don't end a block,
     unclosed elements end with their parent, and a cut-off page is read as far
     as it goes."""
     found: list[Block] = []
-    stack = [("", 0.0, 0)]  # element, evidence of it and all around it, number
+    asides, within = [Aside(0, 0.0)], []  # within: the innermost aside around each block
+    articles = [[0, 0]]  # the innermost aside around each outermost article, and its length
+    stack = [("", 0.0, 0, 0, 0)]  # element, evidence for content of it and all around it, number, aside, article
     number, parts, linked, links, at = 0, [], 0, 0, 0
 
     def flush() -> None:
@@ -70,7 +107,11 @@ def blocks(page: str) -> list[Block]:
         if text:
             holders = [e for e in stack if e[0] not in INLINE]
             share = min(1.0, linked / len(text))
-            found.append(Block(text, holders[-1][2], holders[-1][1] + min(len(text), 200) / 100 - 1.0 - 4.0 * share))
+            _, evidence, parent, aside, article = holders[-1]
+            found.append(Block(text, parent, evidence + min(len(text), 200) / 100 - 1.0 - 4.0 * share))
+            within.append(aside)
+            asides[aside].own += max(0, len(text) - linked)
+            articles[article][1] += max(0, len(text) - linked) if article else 0
         linked = 0
 
     while at < len(page):
@@ -103,14 +144,30 @@ def blocks(page: str) -> list[Block]:
                 depth = max(d for d in range(len(stack)) if stack[d][0] == name)
                 links -= sum(e[0] == "a" for e in stack[depth:])
                 del stack[depth:]
-            evidence = stack[-1][1] + ELEMENTS.get(name, 0.0)
+            _, evidence, _, aside, article = stack[-1]
+            signs = [ELEMENTS.get(name, 0.0)]
             if attributes and name not in ("body", "html"):
                 names = " ".join(next(filter(None, m.groups()), "") for m in NAMED.finditer(attributes))
-                evidence += -9.0 if ASIDE.search(names) else 2.0 if MAIN.search(names) else 0.0
+                signs.append(-9.0 if ASIDE.search(names) else 2.0 if MAIN.search(names) else 0.0)
+            if min(signs) < 0:
+                asides.append(Aside(aside, sum(s for s in signs if s < 0)))
+                aside = len(asides) - 1
+            if name in ("article", "main") and not article:
+                articles.append([aside, 0])
+                article = len(articles) - 1
             number += 1
-            stack.append((name, evidence, number))
+            stack.append((name, evidence + sum(s for s in signs if s > 0), number, aside, article))
             links += name == "a"
     flush()
+    for aside in reversed(asides):
+        aside.inside += aside.own
+        if aside is not asides[0]:
+            asides[aside.outer].inside += aside.inside
+    ignored, against = wrappers(asides, *max(articles, key=lambda a: a[1])), []
+    for i, aside in enumerate(asides):
+        against.append((against[aside.outer] if i else 0.0) + (0.0 if i in ignored else aside.evidence))
+    for block, aside in zip(found, within):
+        block.evidence += against[aside]
     return found
 
 

@@ -112,6 +112,16 @@ def test_main_text_of_a_page(spark):
     assert main_text("<p>" + "word " * 100_000 + "<") .startswith("word word")
 
 
+def test_elements_around_the_whole_page_cost_nothing():
+    text = "A long paragraph of the article that goes on and on. " * 8
+    side = '<nav>All the pages of this site in one long list</nav><div class="comments"><p>' + "I liked it a lot. " * 12 + "</p></div>"
+    for start, end in (("<form>", "</form>"), ("<div class='no-sidebar'>", "</div>"), ("<div id=has-sidebar><form>", "</form></div>")):
+        for body in (f"<article><p>{text}</article>", f"<div><p>{text}</div>"):
+            assert main_text(f"<body>{start}{body}{side}{end}<footer>Made by us</footer>") == text.strip(), (start, body)
+    assert main_text(f"<article class=no-sidebar><p>{text}</article>{side}") == text.strip()
+    assert main_text(f"<div><p>{text}</div><div class=comments><article><p>{text[:200]}</article><p>{text * 3}</div>") == text.strip()
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rnd = random.Random(3)
     for _ in range(60):
