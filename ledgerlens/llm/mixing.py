@@ -10,14 +10,14 @@ documents for the fraction that is left.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import work_root
 from ledgerlens.llm.common import SPACE, if_small, null_safe
 
 #: Steps into which the seeded order of a source is cut when its fraction is
-#: selected; the selection is exact to half a step.
+#: selected; the selection is exact to half of the smallest step left out.
 STEPS = 4096
 
 
@@ -44,6 +44,33 @@ def fill_targets(sources: DataFrame, total: int, max_epochs: float = 3.0) -> Dat
     return sources.withColumn("target", F.least(cap, F.col("weight") * F.lit(level)) if now[2] else cap)
 
 
+def fill_up(steps: Column, room: Column) -> Column:
+    """Choose from ``steps``, an array of structs of ``step`` and ``size`` in
+    order, what fits into ``room``. A step too large for what is left is passed
+    over and later ones fill the gap; the smallest one passed over is taken in
+    the end if that comes closer.
+
+    Returns a struct of ``turns``, the steps at which taking starts and stops
+    in turn, and ``last``, the step taken in the end or null."""
+    start = F.struct(
+        room.cast("double").alias("room"), F.lit(False).alias("taking"), F.array().cast("array<int>").alias("turns"),
+        F.lit(None).cast("struct<size:bigint,step:int>").alias("passed"),
+    )
+
+    def add(state: Column, step: Column) -> Column:
+        # Steps without words go with the one before them.
+        takes = F.when(step["size"] > 0, step["size"] <= state["room"]).otherwise(state["taking"])
+        passed = F.when(~takes & (step["size"] > 0), F.struct(step["size"].alias("size"), step["step"].alias("step")))
+        return F.struct(
+            (state["room"] - F.when(takes, step["size"]).otherwise(0)).alias("room"), takes.alias("taking"),
+            F.when(takes == state["taking"], state["turns"]).otherwise(F.array_append(state["turns"], step["step"])).alias("turns"),
+            F.least(state["passed"], passed).alias("passed"),
+        )
+
+    closer = lambda s: F.when(s["passed"]["size"] < 2 * s["room"], s["passed"]["step"])
+    return F.aggregate(steps, start, add, lambda s: F.struct(s["turns"].alias("turns"), closer(s).alias("last")))
+
+
 def mix_sources(
     docs: DataFrame, weights, doc_id: str = "doc_id", source: str = "source", text: str = "text", max_epochs: float = 3.0, seed: int = 11
 ) -> DataFrame:
@@ -55,12 +82,12 @@ def mix_sources(
     and columns of ``docs`` plus one struct column ``mix`` with ``size`` (words
     of the text), ``source_size``, ``target`` (words wanted from the source)
     and ``times`` (0 to ``max_epochs``). A document is taken whole or not at
-    all in each repetition. The choice depends on ``seed`` and the document's
-    id alone, so reruns agree; rows that repeat an id are chosen together. A
+    all in each repetition. The choice depends on ``seed`` and the ids and
+    texts alone, so reruns agree; rows that repeat both are chosen together. A
     column of ``docs`` that is itself called ``mix`` is replaced.
     """
     work_root(docs.sparkSession)
-    step = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(STEPS)).cast("int")
+    step = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), F.lit(STEPS)).cast("int")
     sized = docs.select("*", F.struct(F.col(source).alias("source"), word_count(F.col(text)).alias("size"), step.alias("step")).alias("_mix"))
     steps = sized.groupBy("_mix.source", "_mix.step").agg(F.sum("_mix.size").alias("size")).checkpoint()
     per_source = steps.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -68,16 +95,14 @@ def mix_sources(
     total = weighted.agg(F.sum("source_size")).first()[0] or 0
     epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = fill_targets(weighted, total, max_epochs).withColumn("whole", F.floor(epochs).cast("int"))
-    # A source has at most STEPS rows here, however many documents it holds.
-    before = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    reached = null_safe(steps.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0))), targets, ["source"])
+    # A source has at most STEPS steps, however many documents it holds.
+    in_order = steps.groupBy("source").agg(F.array_sort(F.collect_list(F.struct("step", "size"))).alias("steps"))
     left = F.col("target") - F.col("whole") * F.col("source_size")
-    plan = reached.groupBy("source").agg(
-        F.first("source_size").alias("source_size"), F.first("target").alias("target"), F.first("whole").alias("whole"),
-        F.coalesce(F.max(F.when(F.col("before") + F.col("size") / 2 < left, F.col("step"))), F.lit(-1)).alias("last_step"),
-    ).checkpoint()
-    plan = if_small(plan.select(F.col("source").alias("_source"), F.struct("source_size", "target", "whole", "last_step").alias("_plan")))
+    plan = null_safe(in_order, targets, ["source"]).select("source", "source_size", "target", "whole", fill_up(F.col("steps"), left).alias("chosen")).checkpoint()
+    plan = if_small(plan.select(F.col("source").alias("_source"), F.struct("source_size", "target", "whole", "chosen").alias("_plan")))
     joined = sized.join(plan, sized["_mix.source"].eqNullSafe(plan["_source"]))
-    times = F.col("_plan.whole") + (F.col("_mix.step") <= F.col("_plan.last_step")).cast("int")
+    turns = F.size(F.filter("_plan.chosen.turns", lambda t: t <= F.col("_mix.step")))
+    once_more = (turns % 2 == 1) | F.col("_mix.step").eqNullSafe(F.col("_plan.chosen.last"))
+    times = F.col("_plan.whole") + once_more.cast("int")
     mix = F.struct(F.col("_mix.size").alias("size"), "_plan.source_size", "_plan.target", times.alias("times"))
     return joined.select(*[docs[c] for c in docs.columns if c.lower() != "mix"], mix.alias("mix"))

@@ -141,6 +141,19 @@ def test_mix_meets_its_targets(spark):
     assert {r.doc_id: r.mix.times for r in again} == {r.doc_id: r.mix.times for r in got}
 
 
+def test_mix_fills_sources_without_ids_and_with_a_very_long_document(spark):
+    rows = [(None, f"text{i} " * 10, "no ids") for i in range(600)] + [(i, "word " * 10, "filler") for i in range(1000)]
+    for k in range(6):
+        rows += [(2000 + 400 * k + i, "word " * (1500 if i == 0 else 10), f"long {k}") for i in range(301)]
+    want = {"no ids": 2400, "filler": 27100} | {f"long {k}": 2250 for k in range(6)}
+    weights = spark.createDataFrame(list(want.items()), "source string, weight long")
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), lambda sources: sources.join(weights, "source"))
+    taken = dict.fromkeys(want, 0)
+    for r in got.collect():
+        taken[r.source] += r.mix.times * r.mix.size
+    assert all(abs(taken[s] - want[s]) <= 10 for s in want), taken
+
+
 def test_mix_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_sources(docs, weights_in_turn).count() == 0
