@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import new_work_dir, work_root
-from ledgerlens.llm import decontamination, exact_dedup, html_text, language_id, mixing, quality, simhash, toxicity, url_filter, warc
+from ledgerlens.llm import decontamination, exact_dedup, html_text, language_id, mixing, periodic_runs, quality, simhash, toxicity, url_filter, warc
 from ledgerlens.operators.ordering import with_positions
 from ledgerlens.sources.tables import read_table
 
@@ -125,3 +125,17 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(labelled_documents(spark, folder, "toxic").where(fold(4) != 2), "doc_id", "text", "label")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return scored(toxicity.score_toxicity(docs, model), fold(4) == 2)
+
+
+def run_figures(found: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, the one that repeats most
+    often, and digests of all runs and of the text without repeats."""
+    runs = F.col("periodic.runs")
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), periodic_runs.strongest(runs).alias("top"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2(F.col("periodic.collapsed"), 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", "top.start", "top.length", "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
