@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import new_work_dir, work_root
-from ledgerlens.llm import decontamination, exact_dedup, html_text, language_id, mixing, periodic_runs, quality, simhash, toxicity, url_filter, warc
+from ledgerlens.llm import decontamination, exact_dedup, html_text, language_id, mixing, ngram_model, periodic_runs, quality, simhash, toxicity, url_filter, warc
 from ledgerlens.operators.ordering import with_positions
 from ledgerlens.sources.tables import read_table
 
@@ -139,3 +139,15 @@ def run_figures(found: DataFrame) -> DataFrame:
         "doc_id", "n_runs", "top.start", "top.length", "top.period",
         F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
     )
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to a language model that has learned from
+    nine tenths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = ngram_model.train(docs.where(fold(10) != 0))
+    held_out = F.coalesce(fold(10) == 0, F.lit(False)).alias("held_out")
+    found = docs.select("doc_id", held_out, ngram_model.log_probability(model, F.col("text")).alias("found"))
+    return found.select(
+        "doc_id", "held_out", "found.n_tokens", "found.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "found.base_score", "found.score"
+    )
