@@ -24,6 +24,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -65,66 +66,84 @@ def shared_path(uri: str) -> str:
     return unquote(parts.path)
 
 
-def select(words: np.ndarray, before: np.ndarray, k: np.ndarray) -> np.ndarray:
+def select(words: np.ndarray, before: np.ndarray, k: np.ndarray, flip: int = 0) -> np.ndarray:
     """The place of the ``k``-th set bit (from 0) of ``words``; ``before`` holds
-    the set bits ahead of each word."""
+    the set bits ahead of each word. With all bits in ``flip``, the place of
+    the ``k``-th zero, and ``before`` counts zeros."""
     word = np.searchsorted(before, k, side="right") - 1
-    bits, rest, place = words[word], (k - before[word]).astype(np.uint64), np.zeros(len(k), np.uint64)
+    bits, rest, place = words[word] ^ np.uint64(flip), (k - before[word]).astype(np.uint8), np.zeros(len(k), np.uint8)
     for width in (32, 16, 8, 4, 2, 1):
-        count = np.bitwise_count((bits >> place) & np.uint64((1 << width) - 1))
+        count = np.bitwise_count(bits & np.uint64((1 << width) - 1))
         skip = count <= rest
-        rest -= np.where(skip, count, 0).astype(np.uint64)
-        place += np.where(skip, width, 0).astype(np.uint64)
-    return word * 64 + place.astype(np.int64)
+        rest -= count * skip
+        skipped = skip * np.uint8(width)
+        place += skipped
+        bits >>= skipped
+    return word * 64 + place
+
+
+def windows(data: np.ndarray) -> np.ndarray:
+    """The 64 bits from each byte of ``data`` on, without a copy."""
+    return np.ndarray(data.nbytes - 7, "<u8", data, strides=(1,))
 
 
 class Monotone:
-    """A rising sequence in Elias-Fano coding. The low bytes of each value are
+    """A rising sequence in Elias-Fano coding. The low bits of each value are
     stored as they are; the rest is one bit for each value and step."""
 
+    FIELDS = ("low", "high", "ones", "zeros", "shape")
+
     def __init__(self, parts: dict[str, np.ndarray], name: str) -> None:
-        self.low, self.high, self.ones, self.zeros, (self.size, self.width) = (parts[f"{name}.{x}"] for x in ("low", "high", "ones", "zeros", "shape"))
-        self.width = int(self.width)
-        self.mask = (1 << 8 * self.width) - 1
-        self.lows = np.ndarray(int(self.size), "<i8", self.low, strides=(self.width,)) if self.width else None
+        low, self.high, self.ones, self.zeros, shape = (parts[f"{name}.{x}"] for x in self.FIELDS)
+        self.size, self.width, self.last = shape.tolist()
+        self.lows, self.highs = windows(low), windows(self.high)
+        self.mask = (1 << self.width) - 1
 
     @staticmethod
     def pack(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
-        most = int(values[-1]) if len(values) else 0
-        width = -(-max(0, (most // max(1, len(values))).bit_length()) // 8)
-        step = values >> (8 * width)
-        bits = np.zeros(-(-(len(values) + (most >> 8 * width) + 2) // 64) * 64, np.uint8)
-        bits[step + np.arange(len(values))] = 1
+        last = int(values[-1]) if len(values) else -1
+        width = max(0, (max(0, last) // max(1, len(values))).bit_length() - 1)
+        bits = np.zeros(-(-(len(values) + (max(0, last) >> width) + 2) // 64) * 64 + 64, np.uint8)
+        bits[(values >> width) + np.arange(len(values))] = 1
         high = np.packbits(bits, bitorder="little").view(np.uint64)
         ones = np.concatenate(([0], np.cumsum(np.bitwise_count(high), dtype=np.int64)))[:-1]
-        low = np.ascontiguousarray(values.astype("<i8")).view(np.uint8).reshape(-1, 8)[:, :width]
-        shape = np.array([len(values), width])
-        packed = {"low": np.append(low.ravel(), np.zeros(8, np.uint8)), "high": high, "ones": ones, "zeros": 64 * np.arange(len(high)) - ones, "shape": shape}
-        return {f"{name}.{key}": value for key, value in packed.items()}
+        low = [np.packbits(values[at : at + 65536, None] >> np.arange(width) & 1, bitorder="little") for at in range(0, len(values), 65536)]
+        fields = np.concatenate([*low, np.zeros(16, np.uint8)]), high, ones, 64 * np.arange(len(high)) - ones, np.array([len(values), width, last])
+        return {f"{name}.{key}": value for key, value in zip(Monotone.FIELDS, fields)}
 
     def tail(self, i: np.ndarray) -> np.ndarray:
-        return self.lows[i] & self.mask if self.width else np.zeros(len(i), np.int64)
+        bit = i * self.width
+        return (self.lows[bit >> 3] >> (bit & 7).astype(np.uint64)).view(np.int64) & self.mask
 
     def get(self, i: np.ndarray) -> np.ndarray:
-        return (select(self.high, self.ones, i) - i) << (8 * self.width) | self.tail(i)
+        return (select(self.high, self.ones, i) - i) << self.width | self.tail(i)
 
     def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first entry that is not below each value, and
-        whether it is equal. No value may exceed the last entry's step."""
-        step, tail = values >> (8 * self.width), values & self.mask
-        inverted = ~self.high
-        start = np.where(step > 0, select(inverted, self.zeros, np.maximum(step - 1, 0)) - step + 1, 0)
-        end = select(inverted, self.zeros, step) - step
+        whether it is equal."""
+        if not self.size:
+            return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+        asked, values = values, np.minimum(values, self.last)
+        step, tail = values >> self.width, values & self.mask
+        bit = np.where(step > 0, select(self.high, self.zeros, np.maximum(step - 1, 0), (1 << 64) - 1) + 1, 0)
+        start = bit - step
+        # The entries of a step are the set bits up to the next zero.
+        ahead = self.highs[bit >> 3] >> (bit & 7).astype(np.uint64)
+        end = start + np.bitwise_count((ahead ^ (ahead + np.uint64(1))) >> np.uint64(1))
+        many = np.flatnonzero(end - start >= 56)
+        end[many] = select(self.high, self.zeros, step[many], (1 << 64) - 1) - step[many]
         stop, live = end.copy(), np.flatnonzero(start < end)
+        low, high, tails = start[live], end[live], tail[live]
         while len(live):
-            middle = (start[live] + end[live]) // 2
-            below = self.tail(middle) < tail[live]
-            start[live[below]] = middle[below] + 1
-            end[live[~below]] = middle[~below]
-            live = live[start[live] < end[live]]
-        hit = start < stop
+            middle = (low + high) >> 1
+            below = self.tail(middle) < tails
+            low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
+            done = low >= high
+            start[live[done]] = low[done]
+            live, low, high, tails = live[~done], low[~done], high[~done], tails[~done]
+        hit = (start < stop) & (asked == values)
         hit[hit] = self.tail(start[hit]) == tail[hit]
-        return start, hit
+        return start + (asked > values), hit
 
 
 def write_flat(path: str, parts: dict[str, np.ndarray]) -> None:
@@ -168,7 +187,8 @@ class Vocabulary:
         self.known.update(zip(new, np.where(self.hashes[at] == hashes, at, -1).tolist()))
         known, end = self.known, self.known[END]
         size = sum(map(len, texts)) + 3 * len(texts)
-        return np.fromiter((n for words in texts for n in (end, end, *map(known.__getitem__, words), end)), np.int64, size)
+        each = (part for words in texts for part in ((end, end), map(known.__getitem__, words), (end,)))
+        return np.fromiter(chain.from_iterable(each), np.int64, size)
 
 
 def word_hash(word: bytes) -> int:
@@ -259,28 +279,19 @@ class Trie:
         self.following, self.contexts, self.first, self.start, self.grams = (Monotone(parts, x) for x in ("following", "contexts", "first", "start", "grams"))
         self.pair_share, self.gram_share, self.rest = (parts[x] for x in ("pair_share", "gram_share", "rest"))
 
-    @staticmethod
-    def search(level: Monotone, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of ``values`` in a level, and which of them it has."""
-        if not int(level.size):
-            return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-        last = int(level.get(np.array([int(level.size) - 1]))[0])
-        at, hit = level.find(np.minimum(values, last))
-        return at, hit & (values <= last)
-
     def shares(self, head: np.ndarray, words: int, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The share of ``after`` behind the context word, its share behind both
         words, and the weight left to the shorter context. A word of -1 is
         unknown."""
         pair, gram, rest = np.zeros(len(head)), np.zeros(len(head)), np.ones(len(head))
-        at, hit = self.search(self.following, head * words + np.maximum(after, 0))
+        at, hit = self.following.find(head * words + np.maximum(after, 0))
         hit &= after >= 0
         pair[hit] = DECODED[self.pair_share[at[hit]]]
-        context, seen = self.search(self.contexts, head * words + np.maximum(before, 0))
+        context, seen = self.contexts.find(head * words + np.maximum(before, 0))
         seen &= before >= 0
         rest[seen] = DECODED[self.rest[context[seen]]]
         both = np.flatnonzero(hit & seen)
-        place, found = self.search(self.grams, self.start.get(context[both]) + at[both] - self.first.get(head[both]))
+        place, found = self.grams.find(self.start.get(context[both]) + at[both] - self.first.get(head[both]))
         gram[both[found]] = DECODED[self.gram_share[place[found]]]
         return pair, gram, rest
 

@@ -80,6 +80,6 @@ def test_sequences_keep_their_values(most):
     values = np.unique(np.concatenate((rng.integers(0, most, 3000), np.arange(min(most, 700)) + most // 3)))
     coded = Monotone(Monotone.pack(values, "x"), "x")
     assert (coded.get(np.arange(len(values))) == values).all()
-    asked = np.minimum(rng.integers(0, most, 5000), values[-1])
+    asked = rng.integers(0, most + 9, 5000)
     at, hit = coded.find(asked)
     assert (at == np.searchsorted(values, asked)).all() and (hit == np.isin(asked, values)).all()
