@@ -316,7 +316,8 @@ class Scorer:
             live = np.flatnonzero((context >= 0) & (several > turn))
             slot = first[live] + turn
             part = slot % model.parts
-            order = np.argsort(part, kind="stable")
+            # In the order of the tries, so that neighbours share their pages.
+            order = np.argsort(part * ((1 << 62) // model.parts) + slot // model.parts * model.words + word[live])
             for group in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else ():
                 number, at = int(part[group[0]]), live[group]
                 if number not in self.tries:
