@@ -55,3 +55,11 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     same rows however the table is split, and all of a smaller table."""
     share = min(1.0, rows / max(1, df.count()))
     return df.where(F.pmod(F.xxhash64(F.lit(23), key), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores in front as make it new to ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

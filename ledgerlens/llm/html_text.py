@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 
 import pandas as pd
@@ -23,7 +23,9 @@ from ledgerlens.llm.common import ship_by_value
 
 ship_by_value(__name__)
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S)
+OPENING = re.compile(r"<!--|<[!?]|</?[a-zA-Z]")
+NAME = re.compile(r"[^\s/>]+")
+TAG_STOP = re.compile("[>\"']")
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements whose content is never text of the page.
 RAW = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "title", "textarea", "select", "button"}
@@ -90,6 +92,46 @@ def wrappers(asides: list[Aside], article: int, length: int) -> set[int]:
     return found
 
 
+def tag_end(page: str, at: int, known: dict[int, int]) -> int:
+    """Where a tag ends that is open at ``at``, past a ``>`` outside of quotes;
+    -1 if it never does. ``known`` keeps what was found from each stop on, so
+    that many unfinished tags cost no more than one."""
+    passed, end = [], -1
+    while at < known.get(-1, len(page)):
+        stop = TAG_STOP.search(page, at)
+        if not stop:
+            known[-1] = at  # nothing stops a tag from here on
+            break
+        if stop.start() in known:
+            end = known[stop.start()]
+            break
+        passed.append(stop.start())
+        if stop[0] == ">":
+            end = stop.end()
+            break
+        close = page.find(stop[0], stop.end())
+        if close < 0:
+            break
+        at = close + 1
+    known.update(dict.fromkeys(passed, end))
+    return end
+
+
+def next_tag(page: str, at: int, known: dict[int, int]) -> tuple[int, int, bool, str, str] | None:
+    """Start, end, whether it closes, name and attributes of the next tag.
+    Comments and declarations have no name; what never ends is text."""
+    while mark := OPENING.search(page, at):
+        if mark[0] in ("<!--", "<!", "<?"):
+            close = "-->" if mark[0] == "<!--" else ">"
+            end = page.find(close, mark.end())
+            return mark.start(), end + len(close) if end >= 0 else len(page), False, "", ""
+        at = mark.end()
+        if (end := tag_end(page, at, known)) >= 0:
+            name = NAME.match(page, at - 1, end - 1)
+            return mark.start(), end, mark[0][1] == "/", name[0].lower(), page[name.end() : end - 1]
+    return None
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order. Inline elements don't end a block,
     unclosed elements end with their parent, and a cut-off page is read as far
@@ -105,45 +147,51 @@ def blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            holders = [e for e in stack if e[0] not in INLINE]
             share = min(1.0, linked / len(text))
-            _, evidence, parent, aside, article = holders[-1]
+            _, evidence, parent, aside, article = next(e for e in reversed(stack) if e[0] not in INLINE)
             found.append(Block(text, parent, evidence + min(len(text), 200) / 100 - 1.0 - 4.0 * share))
             within.append(aside)
             asides[aside].own += max(0, len(text) - linked)
             articles[article][1] += max(0, len(text) - linked) if article else 0
         linked = 0
 
+    known: dict[int, int] = {}
+    open_names: Counter[str] = Counter()
+
+    def close_from(depth: int) -> None:
+        nonlocal links
+        closed = Counter(e[0] for e in stack[depth:])
+        links -= closed["a"]
+        open_names.subtract(closed)
+        del stack[depth:]
+
     while at < len(page):
-        match = TOKEN.search(page, at)
-        text = page[at : match.start() if match else len(page)]
+        tag = next_tag(page, at, known)
+        text = page[at : tag[0] if tag else len(page)]
         if text:
             parts.append(text)
             linked += len(text) if links else 0
-        if not match:
+        if not tag:
             break
-        at = match.end()
-        closing, name, attributes = match[1], (match[2] or "").lower(), match[3] or ""
+        _, at, closing, name, attributes = tag
         if not name:
             continue
         if name in RAW and not closing:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            end = re.compile(rf"</{re.escape(name)}\b", re.I).search(page, at)
+            at = page.find(">", end.end()) + 1 if end else 0
+            if not at:
+                break
             continue
         if name == "br":
             parts.append(" ")
         if name not in INLINE:
             flush()
         if closing:
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == name), 0)
-            if depth:
-                links -= sum(e[0] == "a" for e in stack[depth:])
-                del stack[depth:]
+            if open_names[name]:
+                close_from(next(d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == name))
         elif name not in VOID:
             if name in ("p", "li", "tr", "td", "dt", "dd") and any(e[0] == name for e in stack[-3:]):
-                depth = max(d for d in range(len(stack)) if stack[d][0] == name)
-                links -= sum(e[0] == "a" for e in stack[depth:])
-                del stack[depth:]
+                close_from(next(d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == name))
             _, evidence, _, aside, article = stack[-1]
             signs = [ELEMENTS.get(name, 0.0)]
             if attributes and name not in ("body", "html"):
@@ -158,6 +206,7 @@ def blocks(page: str) -> list[Block]:
             number += 1
             stack.append((name, evidence + sum(s for s in signs if s > 0), number, aside, article))
             links += name == "a"
+            open_names[name] += 1
     flush()
     for aside in reversed(asides):
         aside.inside += aside.own
@@ -182,29 +231,43 @@ def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[
         room[b][a] = room[b].get(a, 0.0) + weight
     spare = [max(g, 0.0) for g in gain]  # what still flows from the source
     drain = [max(-g, 0.0) for g in gain]  # what the sink still takes
+    near = [list(r) for r in room]
     while True:
-        came: dict[int, int] = {i: i for i in range(n) if spare[i] > 1e-9}
-        queue, end = deque(came), -1
+        level = {i: 0 for i in range(n) if spare[i] > 1e-9}
+        sources, queue = list(level), deque(level)
         while queue:
             i = queue.popleft()
-            if drain[i] > 1e-9:
-                end = i
-                break
             for j, left in room[i].items():
-                if left > 1e-9 and j not in came:
-                    came[j] = i
+                if left > 1e-9 and j not in level:
+                    level[j] = level[i] + 1
                     queue.append(j)
-        if end < 0:
-            return [i in came for i in range(n)]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(spare[path[-1]], drain[end], *[room[i][j] for j, i in zip(path, path[1:])])
-        spare[path[-1]] -= flow
-        drain[end] -= flow
-        for j, i in zip(path, path[1:]):
-            room[i][j] -= flow
-            room[j][i] += flow
+        if not any(drain[i] > 1e-9 for i in level):
+            return [i in level for i in range(n)]
+        # One search finds the way for many flows, each along rising levels.
+        turn = [0] * n
+        for source in sources:
+            path = [source]
+            while path and spare[source] > 1e-9:
+                i = path[-1]
+                if drain[i] > 1e-9:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(spare[source], drain[i], *[room[a][b] for a, b in steps])
+                    spare[source] -= flow
+                    drain[i] -= flow
+                    for a, b in steps:
+                        room[a][b] -= flow
+                        room[b][a] += flow
+                    full = next((k for k, (a, b) in enumerate(steps) if room[a][b] <= 1e-9), len(steps))
+                    del path[full + 1 :]
+                    continue
+                while turn[i] < len(near[i]) and not (room[i][near[i][turn[i]]] > 1e-9 and level[near[i][turn[i]]] == level[i] + 1):
+                    turn[i] += 1
+                if turn[i] < len(near[i]):
+                    path.append(near[i][turn[i]])
+                else:
+                    path.pop()
+                    if path:
+                        turn[path[-1]] += 1
 
 
 def main_text(page: str | None) -> str:

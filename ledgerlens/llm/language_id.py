@@ -37,7 +37,11 @@ def vocabulary_file(folder: str | None = None) -> str:
 
 
 def text_words(text: str | None) -> list[str]:
-    return LETTERS.findall((text or "").lower())
+    """The runs of letters of a text, in lower case."""
+    text = (text or "").lower()
+    found = LETTERS.findall(text)
+    # The pattern takes signs such as ½ and ² for letters.
+    return found if "".join(found).isalpha() else "".join(c if c.isalpha() else " " for c in text).split()
 
 
 HASH_BASE = 0x9E3779B97F4A7C15
@@ -162,9 +166,9 @@ def train(labelled: DataFrame, text: str, lang: str, vocabulary: str) -> PieceMo
     return PieceModel(pieces, languages, counts, documents)
 
 
-def identify(docs: DataFrame, model: PieceModel | None, text: str = "text") -> DataFrame:
-    """Add a struct column ``language`` with ``name`` and ``score``, the
-    posterior probability of that language. A text that is null or has no
+def identify(docs: DataFrame, model: PieceModel | None, text: str = "text", into: str = "language") -> DataFrame:
+    """Add a struct column ``into``, in place of one of that name, with ``name``
+    and ``score``, the posterior probability of that language. A text that is null or has no
     letter is ``und`` with score 0, as is every text without a model."""
 
     @F.pandas_udf("name string, score double")
@@ -187,4 +191,4 @@ def identify(docs: DataFrame, model: PieceModel | None, text: str = "text") -> D
                     words, places, first = [], [], []
             yield pd.DataFrame({"name": names, "score": sure})
 
-    return docs.withColumn("language", guess(F.col(text)))
+    return docs.withColumn(into, guess(F.col(text)))

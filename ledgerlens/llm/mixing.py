@@ -72,20 +72,23 @@ def fill_up(steps: Column, room: Column) -> Column:
 
 
 def mix_sources(
-    docs: DataFrame, weights, doc_id: str = "doc_id", source: str = "source", text: str = "text", max_epochs: float = 3.0, seed: int = 11
+    docs: DataFrame, weights, doc_id: str = "doc_id", source: str = "source", text: str = "text", max_epochs: float = 3.0, seed: int = 11, into: str = "mix"
 ) -> DataFrame:
     """Add to every document how often the mix takes it.
 
     ``weights`` maps a table of ``source`` and ``source_size`` (words, one row
     per source, null being a source) to the same table with a positive
     ``weight``. The mix is as large as all documents together. Returns the rows
-    and columns of ``docs`` plus one struct column ``mix`` with ``size`` (words
+    and columns of ``docs`` plus one struct column ``into`` with ``size`` (words
     of the text), ``source_size``, ``target`` (words wanted from the source)
     and ``times`` (0 to ``max_epochs``). A document is taken whole or not at
     all in each repetition. The choice depends on ``seed`` and the ids and
     texts alone, so reruns agree; rows that repeat both are chosen together. A
-    column of ``docs`` that is itself called ``mix`` is replaced.
+    column of ``docs`` that is itself called ``into`` is replaced.
     """
+    columns = docs.columns
+    docs = docs.withColumnsRenamed({c: f"_given_{c}" for c in columns})
+    doc_id, source, text = (f"_given_{c}" for c in (doc_id, source, text))
     work_root(docs.sparkSession)
     step = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), F.lit(STEPS)).cast("int")
     sized = docs.select("*", F.struct(F.col(source).alias("source"), word_count(F.col(text)).alias("size"), step.alias("step")).alias("_mix"))
@@ -105,4 +108,5 @@ def mix_sources(
     once_more = (turns % 2 == 1) | F.col("_mix.step").eqNullSafe(F.col("_plan.chosen.last"))
     times = F.col("_plan.whole") + once_more.cast("int")
     mix = F.struct(F.col("_mix.size").alias("size"), "_plan.source_size", "_plan.target", times.alias("times"))
-    return joined.select(*[docs[c] for c in docs.columns if c.lower() != "mix"], mix.alias("mix"))
+    made = joined.withColumn("_made", mix)
+    return made.select(*[F.col(f"`_given_{c}`").alias(c) for c in columns if c.lower() != into.lower()], F.col("_made").alias(into))

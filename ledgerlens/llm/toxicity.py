@@ -33,14 +33,15 @@ LEXICON = (
 )
 #: Lengths of the word beginnings that can become patterns.
 STEMS = range(3, 9)
-#: Labelled documents that training reads at most, and patterns it keeps.
+#: Labelled documents that training reads at most.
 TRAIN_DOCUMENTS = 20_000
-MAX_PATTERNS = 400
 #: Log-likelihood ratio above which a pattern is no accident among all tried.
 SURE = np.log(1e6)
 #: Voters after which a toxic document needs no more patterns.
 ENOUGH = 4
 KNOWN_WORDS = 500_000
+#: Odd numbers that turn one hash into eight.
+MIXES = np.random.default_rng(7).integers(0, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 @dataclass
@@ -81,29 +82,35 @@ class Votes:
 
 def suggest_patterns(labelled: DataFrame) -> list[str]:
     """Word beginnings found in far more toxic documents than chance explains,
-    given how many were tried, the most surprising first. ``labelled`` has
-    ``text`` and ``label``."""
+    given how many were tried, the most surprising first. Of those found in the
+    same documents the longest stands for all. ``labelled`` has ``text`` and
+    ``label``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen = Counter(), Counter()
+            seen: dict[str, list[int]] = {}
             for text, label in zip(batch["text"], batch["label"]):
                 stems = Counter(w[:n] for w in set(text_words(text)) for n in STEMS if n <= len(w))
-                seen[int(label)].update([*stems, *[s + "*" for s, n in stems.items() if n > 1]])
-            for label, stems in enumerate(seen):
-                yield pd.DataFrame({"stem": list(stems), "clean": 0, "toxic": 0} | {("clean", "toxic")[label]: list(stems.values())})
+                mark = xxhash.xxh64_intdigest(text) >> 32
+                for stem in [*stems, *[s + "*" for s, n in stems.items() if n > 1]]:
+                    counts = seen.setdefault(stem, [0, 0, 0])
+                    counts[int(label)] += 1
+                    counts[2] += mark
+            if seen:
+                yield pd.DataFrame([(stem, *counts) for stem, counts in seen.items()], columns=["stem", "clean", "toxic", "marks"])
 
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     toxic, total = sizes.get(1, 0), sum(sizes.values())
     if not toxic or toxic == total:
         return []
     base = F.lit(toxic / total)
-    stems = labelled.mapInPandas(count, "stem string, clean long, toxic long").groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counted = labelled.mapInPandas(count, "stem string, clean long, toxic long, marks long")
+    stems = counted.groupBy("stem").agg(*[F.sum(c).alias(c) for c in ("clean", "toxic", "marks")])
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(share / base) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0.0)
-    found = stems.where("toxic >= 3").select("stem", share.alias("share"), surprise.alias("surprise")).where((F.col("share") >= 0.5) & (F.col("surprise") > SURE))
-    best = found.orderBy(F.desc("surprise"), F.desc(F.length("stem")), "stem").limit(4 * MAX_PATTERNS)
-    return [r.stem for r in best.collect()]
+    found = stems.where("toxic >= 3").select("stem", "marks", share.alias("share"), surprise.alias("surprise")).where((F.col("share") >= 0.5) & (F.col("surprise") > SURE))
+    merged = found.groupBy("marks", "surprise").agg(F.min(F.struct((-F.length("stem")).alias("size"), "stem")).alias("first"))
+    return [r.stem for r in merged.orderBy(F.desc("surprise"), "first").select("first.stem").collect()]
 
 
 def telling_voters(votes: np.ndarray, labels: np.ndarray, given: int) -> list[int]:
@@ -116,7 +123,7 @@ def telling_voters(votes: np.ndarray, labels: np.ndarray, given: int) -> list[in
     left, explained = left[explained < ENOUGH], explained[explained < ENOUGH]
     free = np.arange(votes.shape[1]) >= given
     kept = list(range(given))
-    while len(kept) < given + MAX_PATTERNS and len(left):
+    while len(left):
         toxic = left.sum(axis=0)
         share = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-9, 1 - 1e-9)
         surprise = np.where(free & (toxic >= 3) & (share >= 0.5), toxic * np.log(share / base) + clean * np.log((1 - share) / (1 - base)), 0.0)
@@ -168,17 +175,19 @@ def fit_linear(votes: np.ndarray, chance: np.ndarray, steps: int = 30) -> tuple[
 def one_of_copies(labelled: DataFrame) -> DataFrame:
     """One row for each group of near copies with one label, so that the words
     of a text that was copied a thousand times don't pass for patterns. Texts
-    count as near copies when the same run of five words has the least hash."""
+    count as near copies when eight independent hashes are each least for the
+    same run of five words."""
 
-    @F.pandas_udf("long")
-    def least_hash(texts: pd.Series) -> pd.Series:
-        def least(text: str) -> int:
+    @F.pandas_udf("array<long>")
+    def least_hashes(texts: pd.Series) -> pd.Series:
+        def least(text: str) -> list[int]:
             words = text.lower().split()
-            return min(xxhash.xxh64_intdigest(" ".join(words[i : i + 5])) >> 1 for i in range(max(1, len(words) - 4)))
+            runs = np.array([xxhash.xxh64_intdigest(" ".join(words[i : i + 5])) for i in range(max(1, len(words) - 4))], np.uint64)
+            return [int((runs * mix ^ runs >> np.uint64(31)).min() >> np.uint64(1)) for mix in MIXES]
 
-        return texts.map(least).astype("int64")
+        return texts.map(least)
 
-    return labelled.groupBy(least_hash("text").alias("like"), "label").agg(F.min("text").alias("text")).drop("like")
+    return labelled.groupBy(least_hashes("text").alias("like"), "label").agg(F.min("text").alias("text")).drop("like")
 
 
 def train(labelled: DataFrame, doc_id: str, text: str, label: str, max_documents: int = TRAIN_DOCUMENTS) -> ToxicityModel | None:
@@ -208,8 +217,9 @@ def train(labelled: DataFrame, doc_id: str, text: str, label: str, max_documents
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
-    """Add ``score``, the probability that the whole text is toxic. An empty or
-    null text gets no votes and scores low; without a model all score 0."""
+    """Add ``score``, the probability that the whole text is toxic, in place of
+    a column of that name. An empty or null text gets no votes and scores low;
+    without a model all score 0."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
