@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import new_work_dir
 from ledgerlens.llm import language_id, queries
-from ledgerlens.llm.common import if_small
+from ledgerlens.llm.common import free_name, if_small
 from ledgerlens.llm.decontamination import find_passages
 from ledgerlens.llm.exact_dedup import exact_duplicates
 from ledgerlens.llm.mixing import mix_sources
@@ -39,8 +39,9 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told; those without a letter go."""
     model = language_id.train(docs, "text", "lang", language_id.vocabulary_file())
-    judged = language_id.identify(docs, model)
-    return judged.where(F.col("language.name") != language_id.UNKNOWN_LANGUAGE).select(*docs.columns)
+    found = free_name(docs, "language")
+    judged = language_id.identify(docs, model, into=found)
+    return judged.where(F.col(found)["name"] != language_id.UNKNOWN_LANGUAGE).select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,9 +69,10 @@ def clear_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents as often as the mix takes them; ``repetition`` counts
-    from 1."""
-    mixed = mix_sources(docs, queries.weights_in_turn)
-    return mixed.where("mix.times > 0").select(*docs.columns, F.explode(F.sequence(F.lit(1), "mix.times")).alias("repetition"))
+    from 1, with underscores in front if the documents have such a column."""
+    into = free_name(docs, "mix")
+    mixed, times = mix_sources(docs, queries.weights_in_turn, into=into), F.col(into)["times"]
+    return mixed.where(times > 0).select(*docs.columns, F.explode(F.sequence(F.lit(1), times)).alias(free_name(docs, "repetition")))
 
 
 STAGES = [
