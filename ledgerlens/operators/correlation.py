@@ -2,7 +2,7 @@
 non-null (pairwise-complete).
 
 Text columns enter as 0/1 columns, one per value but the smallest. They are
-never built: a row gives one item for each of its columns, and one aggregation
+never built: a row has one item for each of its columns, and every batch of rows
 adds up counts, sums and products for each pair of items that occur together.
 What a 0/1 column does in all other rows follows from the totals, so neither
 the row nor the plan grows with the number of values, and no list of values
@@ -14,8 +14,10 @@ is constant on them (so the diagonal of a constant column is null too).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,27 +31,49 @@ def pair_sums(df: DataFrame, text: Sequence[int], means: Sequence[float]) -> Dat
     An item is a column's number (``a``, ``b`` with a <= b) and its value
     (``a_level``, ``b_level``; empty for numbers). ``n`` is the number of rows,
     ``sa``, ``qa``, ``lo_a``, ``hi_a`` are sum, sum of squares and extremes of
-    a's number less its mean (1 for text), and ``sab`` sums the products."""
-    count = len(df.columns)
-    # NaN counts as missing.
-    number = lambda i: F.nullif(F.col(f"c{i}").cast("double"), F.lit(float("nan"))) - F.lit(means[i])
-    items = df.select(
-        *[(F.when(F.col(f"c{i}").isNotNull(), 1.0) if i in text else number(i)).alias(f"x{i}") for i in range(count)],
-        *[(F.col(f"c{i}") if i in text else F.lit("")).alias(f"level{i}") for i in range(count)],
-    )
-    pair = lambda i, j: F.struct(
-        F.lit(i).alias("a"), F.col(f"level{i}").alias("a_level"), F.lit(j).alias("b"), F.col(f"level{j}").alias("b_level"),
-        F.col(f"x{i}").alias("x"), F.col(f"x{j}").alias("y"),
-    )
-    pairs = items.select(F.inline(F.array(*[pair(i, j) for i in range(count) for j in range(i, count)])))
-    x, y = F.col("x"), F.col("y")
-    return pairs.where(x.isNotNull() & y.isNotNull()).groupBy("a", "a_level", "b", "b_level").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x * y).alias("sab"),
-        F.sum(x).alias("sa"), F.sum(x * x).alias("qa"), F.min(x).alias("lo_a"), F.max(x).alias("hi_a"),
-        F.sum(y).alias("sb"), F.sum(y * y).alias("qb"), F.min(y).alias("lo_b"), F.max(y).alias("hi_b"),
+    a's number less its mean (1 for text), and ``sab`` sums the products. Each
+    batch of rows is added up where it lies; only the sums are merged."""
+    count, text, means = len(df.columns), set(text), list(means)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            columns = []
+            for i in range(count):
+                column = batch[f"c{i}"]
+                if i in text:
+                    columns.append((np.ones(len(batch)), *pd.factorize(column)))
+                else:
+                    number = column.to_numpy("float64", na_value=np.nan) - means[i]
+                    columns.append((number, np.where(np.isnan(number), -1, 0), np.array([""], object)))
+            sums = []
+            for a, (x, a_code, a_levels) in enumerate(columns):
+                for b, (y, b_code, b_levels) in enumerate(columns[a:], a):
+                    both = np.flatnonzero((a_code >= 0) & (b_code >= 0))
+                    found, at = np.unique(a_code[both] * len(b_levels) + b_code[both], return_inverse=True)
+                    if len(found):
+                        levels = {"a": a, "a_level": a_levels[found // len(b_levels)], "b": b, "b_level": b_levels[found % len(b_levels)]}
+                        sums.append(pd.DataFrame(levels | item_sums(at, x[both], y[both])))
+            if sums:
+                yield pd.concat(sums, ignore_index=True)
+
+    typed = df.select(*[F.col(f"c{i}").cast("string" if i in text else "double") for i in range(count)])
+    totals = ("n", "sab", "sa", "qa", "sb", "qb")
+    figures = ", ".join(f"{name} double" for name in (*totals[1:], "lo_a", "hi_a", "lo_b", "hi_b"))
+    return typed.mapInPandas(add_up, f"a int, a_level string, b int, b_level string, n long, {figures}").groupBy("a", "a_level", "b", "b_level").agg(
+        *[F.sum(name).alias(name) for name in totals], *[f(name).alias(name) for f, name in ((F.min, "lo_a"), (F.max, "hi_a"), (F.min, "lo_b"), (F.max, "hi_b"))]
     )
 
 
+def item_sums(at: np.ndarray, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+    """The figures of ``pair_sums`` for the rows of each pair, numbered ``at``."""
+    order = np.argsort(at, kind="stable")
+    starts = np.flatnonzero(np.diff(at[order], prepend=-1))
+    x, y = x[order], y[order]
+    added = {"n": np.ones(len(x), np.int64), "sab": x * y, "sa": x, "qa": x * x, "sb": y, "qb": y * y}
+    ends = {"lo_a": np.minimum.reduceat(x, starts), "hi_a": np.maximum.reduceat(x, starts), "lo_b": np.minimum.reduceat(y, starts), "hi_b": np.maximum.reduceat(y, starts)}
+    return {name: np.add.reduceat(values, starts) for name, values in added.items()} | ends
+
+
 def matrix_columns(sums: DataFrame, names: Sequence[str], text: Sequence[int]) -> DataFrame:
     """The columns of the matrix with their totals: all numbers, and every
     value of a text column but its smallest in binary order."""

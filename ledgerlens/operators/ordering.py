@@ -17,6 +17,9 @@ keep the work spread out:
 ``running_counts``
     Running totals of a count column within groups, spread out in the same way.
 
+``running_values``
+    Running sums, minima and maxima within groups, spread out in the same way.
+
 ``running_sums``
     Cuts the order key into ranges of about a million rows at quantiles of a
     small random sample, computes in-range running sums with a window
@@ -26,7 +29,7 @@ keep the work spread out:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -129,6 +132,26 @@ def running_counts(df: DataFrame, count: str, order_by: Sequence[str], group_by:
     return joined.withColumn(UPTO, F.col("_offset") + F.col("_local")).drop("_range", "_local", "_offset")
 
 
+def running_values(df: DataFrame, figures: Mapping[str, tuple[str, Column]], order_by: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
+    """Add running figures over each group's rows up to and including this one,
+    in ascending ``order_by`` order, in which no two rows of a group tie.
+    ``figures`` maps new columns to "sum", "min" or "max" and what they take."""
+    work_root(df.sparkSession)
+    kinds = {name: {"sum": F.sum, "min": F.min, "max": F.max}[kind] for name, (kind, _) in figures.items()}
+    merged = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + b, "min": F.least, "max": F.greatest}
+    valued = df.select("*", *[value.alias(f"_v_{name}") for name, (_, value) in figures.items()])
+    # Written once, as two evaluations could cut the ranges differently.
+    ranged = valued.repartitionByRange(*group_by, *order_by).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.unboundedPreceding
+    here = Window.partitionBy("_range", *group_by).orderBy(*order_by).rowsBetween(before, 0)
+    local = ranged.select("*", *[add(f"_v_{name}").over(here).alias(f"_l_{name}") for name, add in kinds.items()])
+    totals = ranged.groupBy("_range", *group_by).agg(*[add(f"_v_{name}").alias(f"_t_{name}") for name, add in kinds.items()])
+    earlier = Window.partitionBy(*group_by).orderBy("_range").rowsBetween(before, -1)
+    offsets = totals.select("_range", *group_by, *[add(f"_t_{name}").over(earlier).alias(f"_o_{name}") for name, add in kinds.items()])
+    joined = _null_safe_join(local, offsets, ["_range", *group_by])
+    return joined.select(*df.columns, *[merged[kind](F.col(f"_o_{name}"), F.col(f"_l_{name}")).alias(name) for name, (kind, _) in figures.items()])
+
+
 ROWS_PER_RANGE = 1_000_000
 SAMPLE_PER_RANGE = 50
 

@@ -23,6 +23,7 @@ from ledgerlens.plans.order_codecs import decode_order_messages
 from ledgerlens.sources import json_codec
 from ledgerlens.sources.tables import ORDER_CLEAN_FEED, ORDER_FEED, ORDER_LINES, order_feed, order_lines, table_pattern
 from ledgerlens.streaming import feed, metrics, stages
+from ledgerlens.streaming.drift import latest_of_each
 from ledgerlens.streaming.topics import FolderTopic, Topic, read_topic, run_available, topic_writer
 
 RAW_TOPIC = "orders.raw"
@@ -181,6 +182,20 @@ def order_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def update_order_table(spark: SparkSession, source: Topic, work_folder: str) -> DataFrame:
+    """Add what a raw order topic holds beyond the last call on ``work_folder``
+    to a table of order lines, and return the table: each line once, as in its
+    latest message. Malformed messages are put aside in the same folder."""
+    f = stages.StageFolders(work_folder)
+    stages.run_versions_stage(spark, source, f)
+    return latest_of_each(stages.read_versions(spark, f), "row_id").drop("timestamp")
+
+
+def order_topic_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The order lines of the raw topic, each in its latest version."""
+    return update_order_table(spark, raw_topic(folder), new_work_dir(spark, "order-table"))
+
+
 def latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Last running MSE and MAE, rounded to two decimals."""
     return metrics.rounded_latest(_run_metrics(spark, folder, "feed-latest"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import new_work_dir
 from ledgerlens.functions.numbers import text_to_double, text_to_int
-from ledgerlens.models import features, forest
+from ledgerlens.models import calibration, features, forest
 from ledgerlens.operators import columns, evaluation, quantiles, sampling
 from ledgerlens.sources.tables import patient_records
 
@@ -253,3 +253,15 @@ def patient_risk_register(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "patient-risk-model")
     forest.fit_risk_model(df, SEED).write().save(path)
     return forest.risks(PipelineModel.load(path), df)
+
+
+def patient_calibrated_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk of diabetes of every patient record as a rate, by forests that
+    have not seen the record and a calibration, all saved and loaded again."""
+    df = patient_records(spark, folder)
+    if not calibration.has_label(df):
+        nothing = F.lit(None).cast("double")
+        return df.select(features.PATIENT_KEY, F.lit(None).cast("int").alias(features.PATIENT_LABEL), nothing.alias("probability"), nothing.alias("risk"))
+    path = new_work_dir(spark, "patient-calibrated-risk")
+    calibration.fit_calibrated(df, path, SEED)
+    return calibration.calibrated_risks(df, path, SEED)

@@ -76,13 +76,15 @@ def decode_object(payload: Column, schema: StructType | str) -> Column:
     return F.from_json(object_text(payload), schema)
 
 
-# A number that is a field's value, after everything since the last such number:
-# either the object's opening brace or where the last match ended, then text
-# that is no number and opens no nested value, strings taken whole.
-_FIELD_NUMBER = (
-    r'((?:^\s*\{|\G(?!^))(?:[^"\d\[{-]|"(?:[^"\\]|\\.)*+")*+)'
-    r'(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+# A number that is a value at any depth, after everything since the last such
+# number: the object's opening brace or the end of the last match, then text that
+# holds no number, strings taken whole.
+_NUMBER = (
+    r'((?:^\s*\{|\G(?!^))(?:[^"\d-]|"(?:[^"\\]|\\.)*+")*+)'
+    r'(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}\]])'
 )
+# Marks a string that was a number, as it is written in JSON.
+_MARK = "\\u0001"
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -91,16 +93,12 @@ def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def object_fields(text: Column, rename: Callable[[Column], Column] = lambda name: name) -> Column:
-    """Parse JSON object text into map<string,string> with renamed fields:
-    string values unquoted, numbers as written, JSON null as null. Of fields
-    with one name the last counts. Null when the text is not exactly one JSON
-    object, so also when more text follows it. Numbers after a nested object
-    or array, and those inside it, are spelled as Spark writes them."""
-    # Quoted numbers keep their spelling (1.50, 12345678.9) through the parser.
-    quoted = F.regexp_replace(text, _FIELD_NUMBER, '$1"$2"')
+def _named_fields(text: Column, value_type: str, rename: Callable[[Column], Column]) -> Column:
+    """Parse JSON object text into a map of renamed fields, of which the last
+    of one name counts. Null when the text is not exactly one JSON object, so
+    also when more text follows it."""
     # As the only element of an array, an object can't be followed by anything.
-    listed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<map<string,string>>")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<map<string,{value_type}>>")
 
     def renamed(objects: Column) -> Column:
         only = F.when(F.size(objects) == 1, F.get(objects, 0))
@@ -112,6 +110,37 @@ def object_fields(text: Column, rename: Callable[[Column], Column] = lambda name
     return F.map_from_entries(_with_value(_with_value(listed, renamed), last_of_each_name))
 
 
+def object_fields(text: Column, rename: Callable[[Column], Column] = lambda name: name) -> Column:
+    """Parse JSON object text into map<string,string> with renamed fields:
+    string values unquoted, numbers as written at any depth, JSON null as null.
+    Of fields with one name the last counts. Null when the text is not exactly
+    one JSON object, so also when more text follows it."""
+    # Numbers keep their spelling (1.50, 12345678.9) through the parser as marked strings.
+    fields = _named_fields(F.regexp_replace(text, _NUMBER, f'$1"\\{_MARK}$2"'), "string", rename)
+    nested = lambda v: F.regexp_replace(v, f'"\\{_MARK}([^"]*)"', "$1")
+    plain = lambda v: F.when(v.startswith("\x01"), F.substr(v, F.lit(2))).when(v.contains(_MARK), nested(v)).otherwise(v)
+    return F.transform_values(fields, lambda _, v: plain(v))
+
+
+def typed_values(payload: Column, rename: Callable[[Column], Column] = lambda name: name) -> Column:
+    """The fields of a plain or wrapped payload with their JSON types, as
+    map<string,variant>; null when it holds no JSON object."""
+    return _named_fields(object_text(payload), "variant", rename)
+
+
+def typed_value(value: Column, data_type: str) -> Column:
+    """A value of ``typed_values`` as text, ``double`` or ``bigint``. Null when
+    it has another JSON type; a whole number may be written as 5.0."""
+    kind = F.schema_of_variant(value)
+    if data_type == "string":
+        return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+    number = F.when(~kind.isin("STRING", "BOOLEAN", "VOID"), F.try_variant_get(value, "$", "double"))
+    if data_type == "double":
+        return number
+    whole = F.coalesce(F.when(kind == "BIGINT", F.try_variant_get(value, "$", "bigint")), number.try_cast("bigint"))
+    return F.when(number == F.floor(number), whole)
+
+
 def decode_fields(payload: Column, rename: Callable[[Column], Column] = lambda name: name) -> Column:
     """``object_fields`` of a plain or wrapped payload."""
     return object_fields(object_text(payload), rename)

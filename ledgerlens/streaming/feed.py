@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.names import normalize_key
+from ledgerlens.functions.names import normalize_key, normalize_name
 from ledgerlens.functions.numbers import text_to_double, text_to_long
 from ledgerlens.operators.columns import ORDER_DENY_LIST
-from ledgerlens.sources.json_codec import decode_fields, object_fields
+from ledgerlens.sources.json_codec import ORDER_EXPORT_HEADERS, decode_fields, object_fields, typed_value, typed_values
 
 # Fields the clean stage keeps as typed columns; every other surviving field
 # goes to ``extra`` as text.
@@ -71,3 +71,20 @@ def stage_rows(decoded: DataFrame) -> DataFrame:
         F.when(F.col("_ok"), message).alias("message"),
         F.when(F.col("_ok"), F.lit("clean")).otherwise(F.lit("quarantine")).alias("kind"),
     )
+
+
+NUMBERS = {"row_id": "bigint", "postal_code": "double", "sales": "double", "unnamed_0": "bigint"}
+LINE_SCHEMA = ", ".join(f"{c} {NUMBERS.get(c, 'string')}" for c in ORDER_EXPORT_HEADERS)
+
+
+def order_line_versions(messages: DataFrame) -> DataFrame:
+    """Every message as one version of an order line: all columns of the export,
+    null where the field is missing or of another JSON type, with the message's
+    place and timestamp. Malformed messages keep their ``value`` instead."""
+    decoded = messages.withColumn("_values", typed_values(F.col("value"), normalize_key))
+    values = F.col("_values")
+    columns = [typed_value(values[normalize_name(header)], NUMBERS.get(c, "string")).alias(c) for c, header in ORDER_EXPORT_HEADERS.items()]
+    return decoded.select(
+        *columns, "partition", "offset", "timestamp", F.when(values.isNull(), F.col("value")).alias("value"),
+        F.when(values.isNull(), "quarantine").otherwise("clean").alias("kind"),
+    )

@@ -117,6 +117,13 @@ def read_clean(spark: SparkSession, folders: StageFolders) -> DataFrame:
     return _records(spark, folders, "clean").select("partition", "offset", "row_id", "postal_code", "sales", "extra")
 
 
+def read_messages(spark: SparkSession, folders: StageFolders) -> DataFrame:
+    """Every message that the clean stage has read, malformed ones too: ``kind``
+    is clean or quarantine."""
+    both = [_records(spark, folders, kind) for kind in ("clean", "quarantine")]
+    return both[0].unionByName(both[1]).select("partition", "offset", "timestamp", "kind", "row_id", "postal_code", "sales")
+
+
 def read_quarantine(spark: SparkSession, folders: StageFolders) -> DataFrame:
     return _records(spark, folders, "quarantine").select("partition", "offset", "timestamp", "value")
 
@@ -195,3 +202,22 @@ def read_history(spark: SparkSession, folders: StageFolders) -> DataFrame:
     """Every record of the history table with the running errors up to it, in
     (partition, offset) order over all micro-batches and runs."""
     return metrics.running_errors(read_scored_history(spark, folders))
+
+
+VERSIONS_SCHEMA = f"{feed.LINE_SCHEMA}, partition int, offset bigint, timestamp timestamp_ntz, value string, kind string"
+
+
+def run_versions_stage(spark: SparkSession, source: Topic, folders: StageFolders) -> None:
+    """Append every message of a raw order topic as a version of its order line,
+    malformed ones apart, through Spark's exactly-once file sink."""
+    versions = feed.order_line_versions(read_topic(spark, source))
+    writer = versions.writeStream.format("parquet").partitionBy("kind").option("path", folders.table("versions"))
+    run_available(writer.option("checkpointLocation", folders.checkpoint("versions")).outputMode("append"))
+
+
+def read_versions(spark: SparkSession, folders: StageFolders, kind: str = "clean") -> DataFrame:
+    """All versions stored so far, or the messages put aside (``quarantine``)."""
+    path = folders.table("versions")
+    stored = spark.read.schema(VERSIONS_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], VERSIONS_SCHEMA)
+    unused = "value" if kind == "clean" else "row_id"
+    return stored.where(F.col("kind") == kind).drop("kind", unused)
