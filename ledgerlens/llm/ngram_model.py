@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -355,10 +356,9 @@ def train(docs: DataFrame, text: str = "text") -> NgramModel:
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for some in split_batches(batch["text"], COUNTED_TOKENS):
-                counts: dict[bytes, int] = {END: len(some)}
+                counts = Counter({END: len(some)})
                 for split in some:
-                    for word in split:
-                        counts[word] = counts.get(word, 0) + 1
+                    counts.update(split)
                 yield pd.DataFrame({"hash": map(word_hash, counts), "n": counts.values()}, dtype="int64")
 
     part = F.floor((F.col("hash") / 2.0**63 + 1) * (WORD_PARTS / 2)).cast("int")
