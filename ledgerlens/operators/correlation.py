@@ -21,7 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.config import work_root
+from ledgerlens.config import ship_by_value, work_root
+
+ship_by_value(__name__)
 
 
 def pair_sums(df: DataFrame, text: Sequence[int], means: Sequence[float]) -> DataFrame:
