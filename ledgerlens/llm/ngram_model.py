@@ -22,10 +22,10 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count, islice
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -48,10 +48,12 @@ WEIGHTS = (4.0, 4.0)
 END = b""
 #: Tokens of a part of the model, and occurrences of a context word in one part.
 PART_TOKENS, SPREAD_COUNT = 1 << 21, 1 << 20
-COUNTED_TOKENS, SCORED_TOKENS = 1 << 20, 1 << 17
+COUNTED_TOKENS, SCORED_TOKENS = 1 << 20, 1 << 18
 WORD_PARTS = 64
 #: Codes 1 to 255 stand for 1e-9 to 1 in equal steps of the logarithm.
 DECADES = 9.0
+#: Guesses by proportion before a search halves what is left.
+GUESSES = 6
 DECODED = np.concatenate(([0.0], 10.0 ** (DECADES * (np.arange(1, 256) / 255 - 1))))
 
 
@@ -133,18 +135,28 @@ class Monotone:
         end = start + np.bitwise_count((ahead ^ (ahead + np.uint64(1))) >> np.uint64(1))
         many = np.flatnonzero(end - start >= 56)
         end[many] = select(self.high, self.zeros, step[many], (1 << 64) - 1) - step[many]
-        stop, live = end.copy(), np.flatnonzero(start < end)
-        low, high, tails = start[live], end[live], tail[live]
+        live = np.flatnonzero(start < end)
+        hit, low, high, tails = np.zeros(len(values), bool), start[live], end[live], tail[live]
+        # Numbers of words are ranks by hash, so the entries of a step lie evenly
+        # and a guess by proportion is close. Later rounds halve what is left.
+        middle, turn = low + ((high - low) * (tails / (self.mask + 1))).astype(np.int64), 0
+        slope = (high - low) / (self.mask + 1)
         while len(live):
-            middle = (low + high) >> 1
-            below = self.tail(middle) < tails
-            low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
-            done = low >= high
-            start[live[done]] = low[done]
-            live, low, high, tails = live[~done], low[~done], high[~done], tails[~done]
-        hit = (start < stop) & (asked == values)
-        hit[hit] = self.tail(start[hit]) == tail[hit]
-        return start + (asked > values), hit
+            ahead = tails - self.tail(middle)
+            low, high = np.where(ahead > 0, middle + 1, low), np.where(ahead > 0, high, middle)
+            same = ahead == 0
+            done = same | (low >= high)
+            ended = live[done]
+            start[ended], hit[ended] = np.where(same, middle, low)[done], same[done]
+            left, turn = np.flatnonzero(~done), turn + 1
+            live, low, high, tails = live[left], low[left], high[left], tails[left]
+            if turn < GUESSES:
+                slope = slope[left]
+                middle = np.clip(middle[left] + (ahead[left] * slope).astype(np.int64), low, high - 1)
+            else:
+                middle = (low + high) >> 1
+        over = asked > values
+        return start + over, hit & ~over
 
 
 def write_flat(path: str, parts: dict[str, np.ndarray]) -> None:
@@ -175,21 +187,27 @@ class Vocabulary:
 
     def __init__(self, folder: str) -> None:
         self.hashes, self.counts = (np.memmap(f"{folder}/{name}", np.int64, "r") for name in ("hashes", "counts"))
-        self.known: dict[bytes, int] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no word met. Each gets the next place in ``met``, whose
+        number then stands in ``known``."""
+        self.met: defaultdict[bytes, int] = defaultdict(count().__next__)
+        self.known = np.zeros(0, np.int64)
 
     def numbers(self, texts: list[list[bytes]]) -> np.ndarray:
         """The words of all texts by number, -1 if unknown. Each text begins
         with two ends of a text and ends with one."""
-        if len(self.known) > 1 << 19:
-            self.known.clear()
-        new = list({END}.union(*texts).difference(self.known))
-        hashes = np.array([word_hash(w) for w in new], np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        self.known.update(zip(new, np.where(self.hashes[at] == hashes, at, -1).tolist()))
-        known, end = self.known, self.known[END]
+        if len(self.met) > 1 << 19:
+            self.forget()
+        met, end = self.met, self.met[END]
         size = sum(map(len, texts)) + 3 * len(texts)
-        each = (part for words in texts for part in ((end, end), map(known.__getitem__, words), (end,)))
-        return np.fromiter(chain.from_iterable(each), np.int64, size)
+        each = (part for words in texts for part in ((end, end), map(met.__getitem__, words), (end,)))
+        places = np.fromiter(chain.from_iterable(each), np.int64, size)
+        hashes = np.fromiter(map(word_hash, islice(met, len(self.known), None)), np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        self.known = np.concatenate((self.known, np.where(self.hashes[at] == hashes, at, -1)))
+        return self.known[places]
 
 
 def word_hash(word: bytes) -> int:
