@@ -32,6 +32,8 @@ def _qname(p: float) -> str:
 # half-width of each bracket in multiples of the sketch's rank error.
 BRACKET_ACCURACY = 10_000
 BRACKET_WIDTH = 4
+# Ends of a band that holds every value.
+WHOLE_GROUP = (("_low", float("-inf")), ("_high", float("nan")))
 
 
 def exact_quantiles(
@@ -49,23 +51,29 @@ def exact_quantiles(
     A mergeable sketch per group brackets each target position in a narrow band
     of values. One partially aggregated pass then counts the rows of every
     value inside a band and of each gap between bands, and the running counts
-    tell which value holds the position. A group whose bands miss a position is
-    counted again with all its values, so the result is always exact."""
+    tell which value holds the position. Small groups are counted whole. A large
+    one whose bands miss a position is counted again with all its values, so the
+    result is always exact."""
     values = df.where(F.col(value_col).isNotNull()).select(*group_by, F.col(value_col).cast("double").alias("_v"))
     eps = BRACKET_WIDTH / BRACKET_ACCURACY
     fractions = [f for p in probs for f in (max(0.0, p - eps), min(1.0, p + eps))]
     sketch = F.percentile_approx("_v", fractions, BRACKET_ACCURACY)
-    edges = [F.col("_edges")[i].alias(f"_{side}{i // 2}") for i, side in enumerate(["low", "high"] * len(probs))]
+    # In a small group a band would be narrower than one rank, so all its values
+    # are counted. NaN sorts above every number.
+    small = F.col("n") <= BRACKET_ACCURACY
+    edges = [
+        F.when(small, F.lit(end)).otherwise(F.col("_edges")[2 * i + at]).alias(f"{side}{i}")
+        for i in range(len(probs)) for at, (side, end) in enumerate(WHOLE_GROUP)
+    ]
     # Sketches depend on merge order, so every later step reads one copy.
     bands = _stored(values.groupBy(*group_by).agg(F.count("_v").alias("n"), sketch.alias("_edges")).select(*group_by, "n", *edges))
     while True:
         found = _stored(_quantiles_in_bands(values, bands, probs, group_by))
         if found.where("_missed").isEmpty():
             return found.drop("_missed")
-        # NaN sorts above every number, so these bands hold the whole group.
         edges = [
             F.when(F.col("_missed"), F.lit(end)).otherwise(F.col(f"{side}{i}")).alias(f"{side}{i}")
-            for i in range(len(probs)) for side, end in (("_low", float("-inf")), ("_high", float("nan")))
+            for i in range(len(probs)) for side, end in WHOLE_GROUP
         ]
         bands = _stored(_join_groups(bands, found.select(*group_by, "_missed"), group_by).select(*group_by, "n", *edges))
 

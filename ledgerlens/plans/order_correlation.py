@@ -55,23 +55,27 @@ def positive_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return correlation.positive_only(_matrix(spark, folder))
 
 
-def _describe_matrix(matrix: DataFrame) -> DataFrame:
-    # The matrix has k*k rows; it is written once so the column list and the
-    # summaries read the same copy instead of recomputing the correlation.
-    work_root(matrix.sparkSession)
-    fixed = matrix.checkpoint(eager=True)
+def stored_matrix(df: DataFrame, fences: tuple[float | None, float | None] | None = None) -> DataFrame:
+    """The correlation matrix of order lines, written once. It has k*k rows for
+    k columns; all that read it share this copy."""
+    work_root(df.sparkSession)
+    return encoded_correlation(correlation_input(df, fences)).checkpoint()
+
+
+def describe_matrix(fixed: DataFrame) -> DataFrame:
+    """Summary statistics of each column of a stored matrix."""
     cols = [r[0] for r in fixed.select("col_b").distinct().collect()]
     return quantiles.describe_long(fixed, "col_b", "corr", sorted(cols))
 
 
 def describe_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of each column of the correlation matrix."""
-    return _describe_matrix(_matrix(spark, folder))
+    return describe_matrix(stored_matrix(order_lines(spark, folder)))
 
 
 def describe_positive_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of each column after non-positive cells are blanked."""
-    return _describe_matrix(correlation.positive_only(_matrix(spark, folder)))
+    return describe_matrix(correlation.positive_only(stored_matrix(order_lines(spark, folder))))
 
 
 def _metric_rows(df: DataFrame, section: str, item_col: str | None, metrics: list[str]) -> DataFrame:

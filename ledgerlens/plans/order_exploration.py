@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import correlation
 from ledgerlens.plans import order_correlation, order_outliers, order_reports
+from ledgerlens.sources.tables import order_lines
 
 SECTIONS = (
     order_reports.value_counts,
@@ -37,5 +39,17 @@ def long_figures(df: DataFrame, section: str) -> DataFrame:
 
 def exploration_report_sections(spark: SparkSession, folder: str) -> DataFrame:
     """Every figure of the exploratory report, in sections named after the
-    jobs that compute them."""
-    return reduce(DataFrame.unionByName, [long_figures(job(spark, folder), job.__name__) for job in SECTIONS])
+    jobs that compute them. The sales fences and the correlation matrix are
+    computed once for all sections."""
+    lines, fences = order_lines(spark, folder), order_outliers.iqr_fences(spark, folder)
+    limits = tuple(fences.select("lo", "hi").first())
+    matrix = order_correlation.stored_matrix(lines, limits)
+    shared = {
+        order_outliers.iqr_fences: fences,
+        order_outliers.box_stats_after_filter: order_outliers.box_stats_after_filter(spark, folder, limits),
+        order_outliers.distinct_per_column: order_outliers.distinct_per_column(spark, folder, limits),
+        order_correlation.describe_correlations: order_correlation.describe_matrix(matrix),
+        order_correlation.describe_positive_correlations: order_correlation.describe_matrix(correlation.positive_only(matrix)),
+    }
+    sections = [(job.__name__, shared[job] if job in shared else job(spark, folder)) for job in SECTIONS]
+    return reduce(DataFrame.unionByName, [long_figures(df, name) for name, df in sections])

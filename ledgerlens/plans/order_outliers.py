@@ -72,9 +72,10 @@ def box_stats(spark: SparkSession, folder: str) -> DataFrame:
 BOX_STATS_SQL = _box_sql("SELECT category, sales FROM order_lines")
 
 
-def box_stats_after_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-category box-plot figures after table-wide outliers are removed."""
-    kept = quantiles.iqr_filter(order_lines(spark, folder), "sales")
+def box_stats_after_filter(spark: SparkSession, folder: str, fences: tuple[float | None, float | None] | None = None) -> DataFrame:
+    """Per-category box-plot figures after table-wide outliers are removed.
+    ``fences`` saves computing the sales fences again."""
+    kept = quantiles.iqr_filter(order_lines(spark, folder), "sales", fences)
     return quantiles.box_stats(kept, "category", "sales")
 
 
@@ -160,9 +161,10 @@ def outlier_free_profile_table(df: DataFrame, fences: tuple[float | None, float
     )
 
 
-def distinct_per_column(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact distinct values per column of the outlier-free table."""
-    return reports.distinct_per_column(outlier_free_profile_table(order_lines(spark, folder)))
+def distinct_per_column(spark: SparkSession, folder: str, fences: tuple[float | None, float | None] | None = None) -> DataFrame:
+    """Exact distinct values per column of the outlier-free table. ``fences``
+    saves computing the sales fences again."""
+    return reports.distinct_per_column(outlier_free_profile_table(order_lines(spark, folder), fences))
 
 
 _PROFILE = f"""
