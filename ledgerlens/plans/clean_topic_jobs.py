@@ -51,6 +51,21 @@ def clean_topic_drift_alarm(spark: SparkSession, folder: str) -> DataFrame:
     return drift.drift(scored(read_clean_topic(spark, clean_topic(folder), new_work_dir(spark, "clean-topic-drift"))))
 
 
+def follow_clean_topic(spark: SparkSession, source: Topic, work_folder: str) -> DataFrame:
+    """Score what the topic holds beyond the last call on ``work_folder``. Returns
+    all records scored so far, each with the errors of its partition at the time
+    it left the stream."""
+    f = stages.StageFolders(work_folder)
+    stages.run_clean_stage(spark, source, f, decode=feed.with_clean_fields)
+    stages.run_live_errors_stage(spark, f, f)
+    return stages.read_live_errors(spark, f)
+
+
+def clean_topic_live_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored records of the cleaned topic with their partition's errors so far."""
+    return follow_clean_topic(spark, clean_topic(folder), new_work_dir(spark, "clean-topic-live"))
+
+
 def clean_topic_error_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """Prediction errors by attributes of the order line."""
     messages = read_clean_topic(spark, clean_topic(folder), new_work_dir(spark, "clean-topic-drilldown"))

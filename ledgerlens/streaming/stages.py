@@ -14,6 +14,8 @@ running a stage again on the same work folder resumes where it stopped.
 - ``run_history_stage``: keep every scored record that has a target; the
   running MSE and MAE after each are worked out on reading, so they follow
   (partition, offset) whatever order messages arrived in.
+- ``run_live_errors_stage``: send every scored record on with the running errors
+  of its partition, kept in Spark's state store.
 
 The scoring stages read a topic, or the records that ``run_clean_stage`` left
 in a work folder, which saves decoding the topic again.
@@ -33,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import path_exists
-from ledgerlens.streaming import feed, metrics, scoring
+from ledgerlens.streaming import feed, live_errors, metrics, scoring
 from ledgerlens.streaming.topics import (
     FolderTopic,
     KafkaTopic,
@@ -204,6 +206,19 @@ def read_history(spark: SparkSession, folders: StageFolders) -> DataFrame:
     return metrics.running_errors(read_scored_history(spark, folders))
 
 
+def run_live_errors_stage(
+    spark: SparkSession, source: Topic | StageFolders, folders: StageFolders, model: Transformer | None = None
+) -> None:
+    """Score the stream and send each record on with the running errors of its
+    partition, through Spark's exactly-once file sink."""
+    live = live_errors.with_running_errors(scored_stream(spark, source, model))
+    run_available(topic_writer(live, FolderTopic(folders.table("live")), folders.checkpoint("live")))
+
+
+def read_live_errors(spark: SparkSession, folders: StageFolders) -> DataFrame:
+    return spark.read.schema(f"{live_errors.COLUMNS}, {live_errors.FIGURES}").parquet(folders.table("live"))
+
+
 VERSIONS_SCHEMA = f"{feed.LINE_SCHEMA}, partition int, offset bigint, timestamp timestamp_ntz, value string, kind string"
 
 

@@ -131,6 +131,26 @@ def test_learning_goes_on_after_a_restart(spark):
     assert spark.read.parquet(f"{work}/models").select("read").distinct().count() == 2
 
 
+def test_each_record_carries_the_errors_so_far_also_after_a_restart(spark):
+    topic, work = new_work_dir(spark, "topic"), new_work_dir(spark, "live")
+    feed = spark.read.parquet(os.path.join(odd_dir(), "order_clean_feed.parquet"))
+    for part in ("offset % 3 = 1", "offset % 3 <> 1"):
+        feed.where(part).repartition(3).write.mode("append").parquet(topic)
+        rows = jobs.follow_clean_topic(spark, FolderTopic(topic, name="orders.clean", max_files_per_batch=1), work).collect()
+        if "<>" not in part:
+            before = {(r.partition, r.offset): r for r in rows}
+    errors = {(partition, offset): _error(value) for partition, offset, _, value in SCORED}
+    assert sorted((r.partition, r.offset) for r in rows) == sorted(errors)
+    assert 0 < len(before) < len(rows)
+    # What has left the stream stays as it was.
+    assert all(before.get((r.partition, r.offset), r) == r for r in rows)
+    so_far = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r.partition, r.n)):
+        so_far[r.partition].append(errors[r.partition, r.offset])
+        assert r.n == len(so_far[r.partition])
+        assert (r.mse, r.mae) == pytest.approx(_means(so_far[r.partition]))
+
+
 def test_equally_good_functions_give_the_mean():
     sums = lambda rows: ([Fraction(sum(c)) for c in zip(*rows)], [[Fraction(sum(a * b for a, b in zip(c, d))) for d in zip(*rows)] for c in zip(*rows)])
     assert drift.least_squares(3, *sums([(1, 2, 5), (2, 4, 6), (3, 6, 10)])) == [7.0, 0.0, 0.0]
