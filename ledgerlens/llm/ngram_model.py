@@ -205,8 +205,12 @@ class Vocabulary:
         each = (part for words in texts for part in ((end, end), map(met.__getitem__, words), (end,)))
         places = np.fromiter(chain.from_iterable(each), np.int64, size)
         hashes = np.fromiter(map(word_hash, islice(met, len(self.known), None)), np.int64)
+        # In order, so that neighbours share their pages.
+        order = np.argsort(hashes)
+        hashes, new = hashes[order], np.empty_like(hashes)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        self.known = np.concatenate((self.known, np.where(self.hashes[at] == hashes, at, -1)))
+        new[order] = np.where(self.hashes[at] == hashes, at, -1)
+        self.known = np.concatenate((self.known, new))
         return self.known[places]
 
 
