@@ -16,7 +16,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (
     ("org/", "allow"),
     ("example.org/es/", "block"),
-    ("example.org/en/1", "allow"),
+    ("example.org/en/1", "block"),
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 )
