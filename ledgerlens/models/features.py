@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.config import work_root
 from ledgerlens.operators.columns import cast_columns, feature_names, fill_numeric_nulls, keep_labeled
 
 # The patient file: text columns cast to ints and floats, two categories, the
@@ -27,6 +28,20 @@ PATIENT_CATEGORIES = ("gender", "smoking_history")
 PATIENT_LABEL = "diabetes"
 PATIENT_KEY = "record_id"
 
+#: Rows that one task of a fit holds. Trees keep some hundred bytes for each.
+TASK_ROWS = 1 << 18
+
+
+def training_table(rows: DataFrame) -> DataFrame:
+    """Training rows for a fit's many passes: one materialised copy with a cut
+    lineage, partitioned by adaptive execution. Parts that would hold more than
+    ``TASK_ROWS`` rows on average are dealt into more, as trees need several
+    times the space that adaptive execution sees."""
+    work_root(rows.sparkSession)
+    kept = rows.checkpoint()
+    parts = -(-kept.count() // TASK_ROWS)
+    return kept.repartition(parts) if parts > kept.rdd.getNumPartitions() else kept
+
 
 def string_indexer(cols: Sequence[str]) -> StringIndexer:
     return StringIndexer(

@@ -35,11 +35,8 @@ def forest(label: str = features.PATIENT_LABEL, seed: int = SEED) -> RandomFores
 
 
 def fit_forest(train: DataFrame, label: str = features.PATIENT_LABEL, seed: int = SEED) -> RandomForestClassificationModel:
-    """Fit on rows holding ``features`` and ``label``. The training rows are
-    checkpointed first, so the fit's many passes read one materialised copy
-    with a cut lineage, partitioned by adaptive execution to the data's size."""
-    work_root(train.sparkSession)
-    return forest(label, seed).fit(train.select("features", label).checkpoint(eager=True))
+    """Fit on rows holding ``features`` and ``label``."""
+    return forest(label, seed).fit(features.training_table(train.select("features", label)))
 
 
 def predictions(model: RandomForestClassificationModel, rows: DataFrame, key: str = features.PATIENT_KEY,
@@ -91,14 +88,13 @@ def classify(df: DataFrame, seed: int = SEED) -> DataFrame:
 def fit_risk_model(df: DataFrame, seed: int = SEED) -> PipelineModel:
     """Category encoders and forest as one model, fitted on every record of the
     raw patient table that has a usable label."""
-    work_root(df.sparkSession)
     cats = features.PATIENT_CATEGORIES
     inputs = [*features.PATIENT_INTS, *features.PATIENT_FLOATS, *[f"{c}_encoded" for c in cats]]
     stages = [
         features.string_indexer(cats), features.one_hot_encoder(cats),
         VectorAssembler(inputCols=inputs, outputCol="features"), forest(seed=seed),
     ]
-    return Pipeline(stages=stages).fit(features.clean_patients(df).checkpoint())
+    return Pipeline(stages=stages).fit(features.training_table(features.clean_patients(df)))
 
 
 def risks(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -18,8 +18,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.config import work_root
-from ledgerlens.models.features import one_hot_encoder, string_indexer
+from ledgerlens.models.features import one_hot_encoder, string_indexer, training_table
 
 SEED = 42
 FEATURES = ("row_id", "postal_code")
@@ -44,23 +43,19 @@ def regressor_pipeline(seed: int = SEED) -> Pipeline:
 
 
 def fit(rows: DataFrame, seed: int = SEED) -> PipelineModel:
-    """Fit on prepared rows. The rows are checkpointed first: the boosting
-    passes read one materialised copy with a cut lineage, partitioned by
-    adaptive execution to the data's size."""
-    work_root(rows.sparkSession)
-    return regressor_pipeline(seed).fit(rows.checkpoint(eager=True))
+    """Fit on prepared rows."""
+    return regressor_pipeline(seed).fit(training_table(rows))
 
 
 def fit_forecast(lines: DataFrame, seed: int = SEED) -> PipelineModel:
     """Fit the forecast model on order lines with sales."""
-    work_root(lines.sparkSession)
     pipeline = Pipeline(stages=[
         string_indexer(FORECAST_CATEGORIES),
         one_hot_encoder(FORECAST_CATEGORIES),
         VectorAssembler(inputCols=[f"{c}_encoded" for c in FORECAST_CATEGORIES], outputCol="_features"),
         GBTRegressor(featuresCol="_features", labelCol=TARGET, predictionCol="prediction", seed=seed),
     ])
-    return pipeline.fit(lines.select(*FORECAST_CATEGORIES, TARGET).checkpoint())
+    return pipeline.fit(training_table(lines.select(*FORECAST_CATEGORIES, TARGET)))
 
 
 def save(model: PipelineModel, path: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from conftest import data_dir, odd_dir
-from ledgerlens.models import forest
+from ledgerlens.models import features, forest, regressor
 from ledgerlens.operators.evaluation import roc_auc
 from ledgerlens.plans import feed_jobs, order_forecast, patient_jobs
 from ledgerlens.sources.json_codec import object_fields
@@ -134,6 +134,14 @@ def test_forecast_beats_the_mean_and_ignores_later_sales(spark):
     assert predicted.join(again.select("row_id", F.col("prediction").alias("p")), "row_id").where("abs(prediction - p) > 1e-6").count() == 0
 
 
+def test_no_training_task_holds_too_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(features, "TASK_ROWS", 100, raising=False)
+    monkeypatch.setattr(regressor.Pipeline, "fit", lambda self, rows: rows)
+    lines = order_lines(spark, data_dir()).where("sales IS NOT NULL").limit(1000).coalesce(1)
+    rows = regressor.fit_forecast(lines)
+    assert rows.count() == 1000 and rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200
+
+
 def test_risk_register_covers_every_record(spark):
     patients = patient_records(spark, data_dir())
     got = patient_jobs.patient_risk_register(spark, data_dir())
