@@ -6,7 +6,8 @@ each part becomes a trie in one flat file: the words that follow a context
 word, the words before it, and for each pair of these the words that follow.
 The last are stored as ranks among all words that follow the context word, so
 their numbers stay small. All levels are monotone sequences in Elias-Fano
-coding and hold a quantised smoothed probability for each entry.
+coding and hold a quantised smoothed probability for each entry. The pairs'
+keys are spaced evenly, so that a search takes few steps.
 
 Scoring maps the files. Only the pages that a text needs are read, and the
 system may drop them at any time, so the model may outgrow the memory. A
@@ -22,14 +23,14 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, count, islice
 from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -48,8 +49,10 @@ WEIGHTS = (4.0, 4.0)
 END = b""
 #: Tokens of a part of the model, and occurrences of a context word in one part.
 PART_TOKENS, SPREAD_COUNT = 1 << 21, 1 << 20
-COUNTED_TOKENS, SCORED_TOKENS = 1 << 20, 1 << 18
+COUNTED_TOKENS, SCORED_TOKENS = 1 << 20, 1 << 20
 WORD_PARTS = 64
+#: Letters of a word and the space behind it, about.
+WORD_LETTERS = 6
 #: Codes 1 to 255 stand for 1e-9 to 1 in equal steps of the logarithm.
 DECADES = 9.0
 #: Guesses by proportion before a search halves what is left.
@@ -124,6 +127,12 @@ class Monotone:
     def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first entry that is not below each value, and
         whether it is equal."""
+        # Each value once and in order, so that neighbours share their pages.
+        values, back = np.unique(values, return_inverse=True)
+        start, hit = self.find_ordered(values)
+        return start[back], hit[back]
+
+    def find_ordered(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not self.size:
             return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
         asked, values = values, np.minimum(values, self.last)
@@ -137,8 +146,8 @@ class Monotone:
         end[many] = select(self.high, self.zeros, step[many], (1 << 64) - 1) - step[many]
         live = np.flatnonzero(start < end)
         hit, low, high, tails = np.zeros(len(values), bool), start[live], end[live], tail[live]
-        # Numbers of words are ranks by hash, so the entries of a step lie evenly
-        # and a guess by proportion is close. Later rounds halve what is left.
+        # The entries of a step mostly lie evenly, so a guess by proportion is
+        # close. Later rounds halve what is left.
         middle, turn = low + ((high - low) * (tails / (self.mask + 1))).astype(np.int64), 0
         slope = (high - low) / (self.mask + 1)
         while len(live):
@@ -182,55 +191,59 @@ def map_flat(path: str) -> dict[str, np.ndarray]:
     return {name: np.ndarray(size, kind, data, start + at) for name, (kind, size, at) in about.items()}
 
 
+@dataclass(frozen=True)
+class Words:
+    """The words of some texts: the distinct ones and, last, the end of a text;
+    the place of each word among them; and how many words each text has."""
+
+    distinct: list[bytes]
+    places: np.ndarray
+    sizes: np.ndarray
+
+
 class Vocabulary:
     """Numbers and counts of the words of a model."""
 
     def __init__(self, folder: str) -> None:
         self.hashes, self.counts = (np.memmap(f"{folder}/{name}", np.int64, "r") for name in ("hashes", "counts"))
-        self.forget()
 
-    def forget(self) -> None:
-        """Start with no word met. Each gets the next place in ``met``, whose
-        number then stands in ``known``."""
-        self.met: defaultdict[bytes, int] = defaultdict(count().__next__)
-        self.known = np.zeros(0, np.int64)
-
-    def numbers(self, texts: list[list[bytes]]) -> np.ndarray:
+    def numbers(self, some: Words) -> np.ndarray:
         """The words of all texts by number, -1 if unknown. Each text begins
         with two ends of a text and ends with one."""
-        if len(self.met) > 1 << 19:
-            self.forget()
-        met, end = self.met, self.met[END]
-        size = sum(map(len, texts)) + 3 * len(texts)
-        each = (part for words in texts for part in ((end, end), map(met.__getitem__, words), (end,)))
-        places = np.fromiter(chain.from_iterable(each), np.int64, size)
-        hashes = np.fromiter(map(word_hash, islice(met, len(self.known), None)), np.int64)
+        hashes = np.fromiter(map(word_hash, some.distinct), np.int64, len(some.distinct))
         # In order, so that neighbours share their pages.
         order = np.argsort(hashes)
-        hashes, new = hashes[order], np.empty_like(hashes)
+        hashes, known = hashes[order], np.empty_like(hashes)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        new[order] = np.where(self.hashes[at] == hashes, at, -1)
-        self.known = np.concatenate((self.known, new))
-        return self.known[places]
+        known[order] = np.where(self.hashes[at] == hashes, at, -1)
+        found = np.full(len(some.places) + 3 * len(some.sizes), known[-1])
+        found[np.arange(len(some.places)) + np.repeat(3 * np.arange(len(some.sizes)) + 2, some.sizes)] = known[some.places]
+        return found
 
 
 def word_hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
-def split_batches(texts: pd.Series, tokens: int) -> Iterator[list[list[bytes]]]:
-    """The words of the texts, in batches of about ``tokens`` words; a longer
-    text is a batch of its own. Null has no words."""
-    batch, size = [], 0
-    for text in texts:
-        words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-        if batch and size + len(words) > tokens:
-            yield batch
-            batch, size = [], 0
-        batch.append(words)
-        size += len(words) + 1
-    if batch:
-        yield batch
+def split_words(texts: pd.Series) -> Words:
+    """The words of texts, A-Z lower-cased. Null has none."""
+    lower = pc.ascii_lower(pa.array(texts, pa.large_string(), from_pandas=True).fill_null(""))
+    split = pc.ascii_split_whitespace(lower)
+    coded = split.flatten().dictionary_encode()
+    # White space at either end of a text leaves an empty word there.
+    distinct, places = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+    full = np.array([word != b"" for word in distinct], bool)[places]
+    upto = np.concatenate(([0], np.cumsum(full)))
+    ends = np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))
+    return Words([*distinct, END], places[full], np.diff(upto[ends]))
+
+
+def split_batches(texts: pd.Series, tokens: int) -> Iterator[Words]:
+    """The words of the texts, in batches of about ``tokens`` words; no
+    text is split between two."""
+    letters = np.fromiter((len(text or "") + 1 for text in texts), np.int64, len(texts))
+    for _, some in texts.groupby(np.cumsum(letters) // (WORD_LETTERS * tokens), sort=False):
+        yield split_words(some)
 
 
 def triples(numbers: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -273,6 +286,15 @@ class NgramModel:
         return np.maximum(np.concatenate(([-1], spread))[at], slot - upto[at])
 
 
+def even_keys(first: np.ndarray, head: np.ndarray, word: np.ndarray, words: int) -> np.ndarray:
+    """A number for each pair of a context word and another word, rising as the
+    pairs do. The entries of context word ``h`` begin at ``first[h]``, and each
+    gets as much room as any other. As words are numbered by hash, the keys lie
+    evenly, however many entries a context word has."""
+    start = first[head].astype(np.int64)
+    return start * words + word * (first[head + 1] - start)
+
+
 def build_part(model: NgramModel, part: int, rows: np.ndarray) -> None:
     """Write the trie of one part. ``rows``: slot, word before, word after, count."""
     slot, before, after, count = rows
@@ -280,18 +302,19 @@ def build_part(model: NgramModel, part: int, rows: np.ndarray) -> None:
     head = slot // model.parts
     following, after_at = np.unique(head * model.words + after, return_inverse=True)
     contexts, before_at = np.unique(head * model.words + before, return_inverse=True)
-    first = np.searchsorted(following, np.arange(heads + 1) * model.words)
+    first, first_context = (np.searchsorted(x, np.arange(heads + 1) * model.words).astype(np.int32) for x in (following, contexts))
     start = np.concatenate(([0], np.cumsum(np.diff(first)[contexts // model.words])))
     grams, gram_at = np.unique(start[before_at] + after_at - first[head], return_inverse=True)
     context_of = np.searchsorted(start, grams, side="right") - 1
     n_pair, n_context, n_gram = (np.bincount(at, count) for at in (after_at, before_at, gram_at))
     totals = np.memmap(f"{model.folder}/counts", np.int64, "r")[model.word_of(following // model.words * model.parts + part)]
-    levels = {"following": following, "contexts": contexts, "first": first, "start": start, "grams": grams}
+    keys = [even_keys(at, *np.divmod(x, model.words), model.words) for at, x in ((first, following), (first_context, contexts))]
+    levels = {"following": keys[0], "contexts": keys[1], "start": start, "grams": grams}
     shares = {
         "pair_share": encoded(n_pair / (totals + WEIGHTS[0])), "gram_share": encoded(n_gram / (n_context[context_of] + WEIGHTS[1])),
         "rest": encoded(WEIGHTS[1] / (n_context + WEIGHTS[1])),
     }
-    write_flat(f"{model.folder}/part-{part}", {k: v for name, values in levels.items() for k, v in Monotone.pack(values, name).items()} | shares)
+    write_flat(f"{model.folder}/part-{part}", {k: v for name, values in levels.items() for k, v in Monotone.pack(values, name).items()} | shares | {"first": first, "first_context": first_context})
 
 
 class Trie:
@@ -299,22 +322,22 @@ class Trie:
 
     def __init__(self, path: str) -> None:
         parts = map_flat(path)
-        self.following, self.contexts, self.first, self.start, self.grams = (Monotone(parts, x) for x in ("following", "contexts", "first", "start", "grams"))
-        self.pair_share, self.gram_share, self.rest = (parts[x] for x in ("pair_share", "gram_share", "rest"))
+        self.following, self.contexts, self.start, self.grams = (Monotone(parts, x) for x in ("following", "contexts", "start", "grams"))
+        self.first, self.first_context, self.pair_share, self.gram_share, self.rest = (parts[x] for x in ("first", "first_context", "pair_share", "gram_share", "rest"))
 
     def shares(self, head: np.ndarray, words: int, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The share of ``after`` behind the context word, its share behind both
         words, and the weight left to the shorter context. A word of -1 is
         unknown."""
         pair, gram, rest = np.zeros(len(head)), np.zeros(len(head)), np.ones(len(head))
-        at, hit = self.following.find(head * words + np.maximum(after, 0))
-        hit &= after >= 0
+        at, hit = self.following.find(even_keys(self.first, head, np.maximum(after, 0), words))
+        hit &= (after >= 0) & (self.first[head] < self.first[head + 1])
         pair[hit] = DECODED[self.pair_share[at[hit]]]
-        context, seen = self.contexts.find(head * words + np.maximum(before, 0))
-        seen &= before >= 0
+        context, seen = self.contexts.find(even_keys(self.first_context, head, np.maximum(before, 0), words))
+        seen &= (before >= 0) & (self.first_context[head] < self.first_context[head + 1])
         rest[seen] = DECODED[self.rest[context[seen]]]
         both = np.flatnonzero(hit & seen)
-        place, found = self.grams.find(self.start.get(context[both]) + at[both] - self.first.get(head[both]))
+        place, found = self.grams.find(self.start.get(context[both]) + at[both] - self.first[head[both]])
         gram[both[found]] = DECODED[self.gram_share[place[found]]]
         return pair, gram, rest
 
@@ -352,9 +375,9 @@ class Scorer:
         total = np.where(context >= 0, self.vocabulary.counts[context], 0)
         return gram + rest * (pair + WEIGHTS[0] / (total + WEIGHTS[0]) * base)
 
-    def score(self, texts: list[list[bytes]]) -> pd.DataFrame:
-        sizes = np.array([len(words) for words in texts])
-        before, context, word = triples(self.vocabulary.numbers(texts), sizes)
+    def score(self, some: Words) -> pd.DataFrame:
+        sizes = some.sizes
+        before, context, word = triples(self.vocabulary.numbers(some), sizes)
         base = self.base(word)
         chosen = [self.probability(*(x[at : at + SCORED_TOKENS] for x in (before, context, word, base))) for at in range(0, len(word), SCORED_TOKENS)]
         starts = np.cumsum(sizes + 1) - sizes - 1
@@ -378,10 +401,10 @@ def train(docs: DataFrame, text: str = "text") -> NgramModel:
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for some in split_batches(batch["text"], COUNTED_TOKENS):
-                counts = Counter({END: len(some)})
-                for split in some:
-                    counts.update(split)
-                yield pd.DataFrame({"hash": map(word_hash, counts), "n": counts.values()}, dtype="int64")
+                counts = np.bincount(some.places, minlength=len(some.distinct))
+                counts[-1] = len(some.sizes)
+                found = pd.DataFrame({"hash": map(word_hash, some.distinct), "n": counts}, dtype="int64")
+                yield found[found["n"] > 0]
 
     part = F.floor((F.col("hash") / 2.0**63 + 1) * (WORD_PARTS / 2)).cast("int")
     counted = texts.mapInPandas(words, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).withColumn("part", F.least(part, F.lit(WORD_PARTS - 1))).checkpoint()
@@ -408,7 +431,7 @@ def train(docs: DataFrame, text: str = "text") -> NgramModel:
         vocabulary = Vocabulary(folder)
         for batch in batches:
             for some in split_batches(batch["text"], COUNTED_TOKENS):
-                before, context, word = triples(vocabulary.numbers(some), np.array([len(w) for w in some]))
+                before, context, word = triples(vocabulary.numbers(some), some.sizes)
                 first, several = model.slot(context)
                 pairs, pair = np.unique((first + before % several) * total + before, return_inverse=True)
                 found, count = np.unique(pair * total + word, return_counts=True)

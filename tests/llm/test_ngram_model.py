@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerlens.llm import ngram_model
@@ -83,3 +84,26 @@ def test_sequences_keep_their_values(most):
     asked = rng.integers(0, most + 9, 5000)
     at, hit = coded.find(asked)
     assert (at == np.searchsorted(values, asked)).all() and (hit == np.isin(asked, values)).all()
+
+
+def test_pairs_are_found_in_few_steps(monkeypatch):
+    # One context word has most of the entries and the others have one each.
+    words, often = 100_000, 20_000
+    rng = np.random.default_rng(4)
+    head = np.concatenate((np.zeros(often, np.int64), np.arange(1, 20_001)))
+    word = np.concatenate((np.sort(rng.choice(words, often, replace=False)), rng.integers(0, words, 20_000)))
+    first = np.searchsorted(head, np.arange(20_002))
+    keys = ngram_model.even_keys(first, head, word, words)
+    assert (np.diff(keys) > 0).all()
+    coded, looked = Monotone(Monotone.pack(keys, "x"), "x"), []
+    tail = coded.tail
+    monkeypatch.setattr(coded, "tail", lambda i: looked.append(len(i)) or tail(i))
+    at, hit = coded.find(np.concatenate((keys, keys[::-1])))
+    assert hit.all() and (at[: len(keys)] == np.arange(len(keys))).all() and sum(looked) < 2 * len(keys)
+
+
+def test_words_are_parted_by_ascii_white_space():
+    cases = [" Ab  c\x0b\x1cD\x85\u00a0É\n", "", None, "\t ", "c", "İ \x00 ab\r\x0cC"]
+    some = ngram_model.split_words(pd.Series(cases))
+    assert [some.distinct[i] for i in some.places] == [w for c in cases for w in tokens(c)[:-1]]
+    assert some.sizes.tolist() == [len(tokens(c)) - 1 for c in cases] and some.distinct[-1] == b""
